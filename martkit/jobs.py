@@ -9,18 +9,29 @@ runs never see each other's tables.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.operators.chains import resolve_roots
 from martkit.plans import mart as mart_plans
+from martkit.plans import order_lines as lines
+from martkit.plans import students as students_plans
+from martkit.plans import uploads
+from martkit.schemas import ORDER_LINES, PROJECTS
 from martkit.session import new_work_dir
 from martkit.snapshots import SnapshotTable
+from martkit.sources import files
+from martkit.sources.files import read_monthly_folders, write_monthly_folders
 from martkit.sources.tables import read_table
 
 # Run date of the mart jobs when the caller gives none.
 DEFAULT_AS_OF = dt.date(2025, 1, 31)
 
+# Run dates of the backfill: the last day of each month of 2024.
+MONTH_ENDS_2024 = [dt.date(2024, m, calendar.monthrange(2024, m)[1]) for m in range(1, 13)]
+
 
 def _mart_inputs(spark: SparkSession, folder: str):
     return (read_table(spark, folder, "employees"), read_table(spark, folder, "departments"),
@@ -69,3 +80,235 @@ def mart_dropped_employees(spark: SparkSession, folder: str) -> DataFrame:
 def department_headcount(spark: SparkSession, folder: str) -> DataFrame:
     return mart_plans.department_headcount(read_table(spark, folder, "employees"),
                                            read_table(spark, folder, "departments"))
+
+
+# -- checks of the uploaded tables --------------------------------------------
+
+def editor_project_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.editor_project_counts(read_table(spark, folder, "projects"))
+
+
+def employee_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.employee_duplicate_keys(read_table(spark, folder, "employees"))
+
+
+def project_code_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.project_code_collisions(read_table(spark, folder, "projects"))
+
+
+def project_date_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.project_date_checks(read_table(spark, folder, "projects"))
+
+
+def generate_projects(spark: SparkSession, folder: str, seed: int = 7,
+                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Append as many generated projects as the table holds, and return them."""
+    projects = read_table(spark, folder, "projects")
+    table = _table(spark, new_work_dir(spark, "generate"), "projects")
+    table.create(PROJECTS, if_absent=True)
+    table.append(projects)
+    n = table.version().num_rows
+    added = table.append(uploads.generate_projects(spark, n, seed, as_of), params={"seed": seed})
+    return table.read_written(added)
+
+
+# -- mart versions --------------------------------------------------------------
+
+def mart_restore_previous(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = _mart_inputs(spark, folder)
+    table = _table(spark, new_work_dir(spark, "mart-restore"), "emp_detail")
+    good = mart_plans.refresh_mart(table, *inputs, dt.date(2025, 1, 30))
+    mart_plans.refresh_mart(table, *inputs, dt.date(2025, 1, 31))
+    table.restore(good)
+    return table.read()
+
+
+def mart_backfill(spark: SparkSession, folder: str,
+                  run_dates: list[dt.date] | None = None) -> DataFrame:
+    """The mart for every month end of 2024, stored per run date."""
+    if run_dates is None:
+        run_dates = MONTH_ENDS_2024
+    path = f"{new_work_dir(spark, 'mart-backfill')}/emp_detail_history"
+    history = mart_plans.employee_mart_history(*_mart_inputs(spark, folder), run_dates)
+    mart_plans.store_mart_history(history, path)
+    return mart_plans.read_mart_history(spark, path)
+
+
+# -- order lines ------------------------------------------------------------------
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "order_lines")
+
+
+def _accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "customer_accounts")
+
+
+def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.orphan_lines(_lines(spark, folder), _accounts(spark, folder))
+
+
+def order_lines_picking_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.picking_backlog(_lines(spark, folder))
+
+
+def revenue_by_customer_category(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.revenue_by_customer_category(_lines(spark, folder), _accounts(spark, folder))
+
+
+def customer_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.customer_monthly_revenue(_lines(spark, folder))
+
+
+def stock_item_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.stock_item_totals(_lines(spark, folder))
+
+
+def customer_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.customer_order_counts(_lines(spark, folder), _accounts(spark, folder))
+
+
+def bill_to_root_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return resolve_roots(_accounts(spark, folder), "customer_id", "bill_to_customer_id")
+
+
+def revenue_by_billing_root(spark: SparkSession, folder: str) -> DataFrame:
+    roots = resolve_roots(_accounts(spark, folder), "customer_id", "bill_to_customer_id")
+    return lines.revenue_by_billing_root(_lines(spark, folder), roots)
+
+
+def approx_distinct_customers_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.approx_distinct_customers_per_item(_lines(spark, folder))
+
+
+def approx_quantity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.approx_quantity_quantiles(_lines(spark, folder))
+
+
+def approx_top_stock_items(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.top_stock_items(_lines(spark, folder), 10)
+
+
+def sample_order_lines(spark: SparkSession, folder: str, fraction: float = 0.01,
+                       seed: int = 11) -> DataFrame:
+    return lines.sample_rows(_lines(spark, folder), fraction, seed)
+
+
+def order_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.dedup(_lines(spark, folder))
+
+
+def order_lines_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the lines into clean and rejected folders; return every row's verdict."""
+    path = f"{new_work_dir(spark, 'validate')}/order_lines_checked"
+    checked = lines.store_checked(_lines(spark, folder), path)
+    return checked.select("order_line_id", "last_edited_when", "price", "reason")
+
+
+def order_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the landed lines into ``order_lines_current``, then merge them again."""
+    table = _table(spark, new_work_dir(spark, "upsert"), "order_lines_current")
+    order_lines = _lines(spark, folder)
+    lines.upsert_load(table, order_lines, load_id="all-rows")
+    lines.upsert_load(table, order_lines, load_id="all-rows")
+    return table.read()
+
+
+def order_lines_monthly_folders(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'monthly')}/order_lines_by_month"
+    write_monthly_folders(_lines(spark, folder), path, "last_edited_when")
+    return read_monthly_folders(spark, path, ORDER_LINES)
+
+
+def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """List the files of the month-partitioned order line folder."""
+    path = f"{new_work_dir(spark, 'inventory')}/order_lines_by_month"
+    write_monthly_folders(_lines(spark, folder), path, "last_edited_when")
+    return files.file_inventory(spark, path)
+
+
+# -- the student change demo ---------------------------------------------------------
+
+def _students(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "students")
+
+
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "student_changes")
+
+
+def _loaded_students(spark: SparkSession, folder: str, label: str) -> SnapshotTable:
+    table = _table(spark, new_work_dir(spark, label), "students")
+    students_plans.load_students(table, _students(spark, folder))
+    return table
+
+
+def update_where(spark: SparkSession, folder: str) -> DataFrame:
+    table = _loaded_students(spark, folder, "update")
+    table.overwrite(students_plans.raise_t_names(table.read()), operation="UPDATE")
+    return table.read()
+
+
+def delete_where(spark: SparkSession, folder: str) -> DataFrame:
+    table = _loaded_students(spark, folder, "delete")
+    table.overwrite(students_plans.drop_high_values(table.read()), operation="DELETE")
+    return table.read()
+
+
+def merge_changes(spark: SparkSession, folder: str) -> DataFrame:
+    table = _loaded_students(spark, folder, "merge")
+    merged = students_plans.merge_batch(table.read(), _changes(spark, folder), 1)
+    table.overwrite(merged, operation="MERGE", params={"batch_id": 1})
+    return table.read()
+
+
+def snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
+    return _loaded_students(spark, folder, "snapshot").read()
+
+
+def _three_versions(spark: SparkSession, folder: str, label: str) -> SnapshotTable:
+    table = _loaded_students(spark, folder, label)
+    table.overwrite(students_plans.raise_t_names(table.read()), operation="UPDATE")
+    table.overwrite(students_plans.drop_high_values(table.read()), operation="DELETE")
+    return table
+
+
+def read_as_of_version(spark: SparkSession, folder: str, version: int = 2) -> DataFrame:
+    return _three_versions(spark, folder, "as-of").read(version)
+
+
+def restore_version(spark: SparkSession, folder: str, version: int = 2) -> DataFrame:
+    table = _three_versions(spark, folder, "restore")
+    table.delete_all()
+    table.restore(version)
+    return table.read()
+
+
+def delete_all(spark: SparkSession, folder: str) -> DataFrame:
+    table = _loaded_students(spark, folder, "delete-all")
+    table.delete_all()
+    return table.read()
+
+
+def _demo_table(spark: SparkSession, folder: str, label: str) -> SnapshotTable:
+    table = _table(spark, new_work_dir(spark, label), "students")
+    students_plans.change_and_recover(table, _students(spark, folder), _changes(spark, folder))
+    return table
+
+
+def students_change_and_recover(spark: SparkSession, folder: str) -> DataFrame:
+    return _demo_table(spark, folder, "change-demo").read()
+
+
+def table_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _demo_table(spark, folder, "history").history()
+
+
+def table_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return _demo_table(spark, folder, "detail").detail()
+
+
+def apply_change_batches(spark: SparkSession, folder: str) -> DataFrame:
+    table = _table(spark, new_work_dir(spark, "batches"), "students")
+    return students_plans.apply_change_batches(table, _students(spark, folder),
+                                               _changes(spark, folder))

@@ -21,8 +21,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.functions.casting import conform
 from martkit.schemas import EMP_DETAIL
@@ -226,6 +227,31 @@ def employee_mart_history(employees: DataFrame, departments: DataFrame,
         F.lit(OPEN_END_DATE).alias("last_bonus_date"))
 
 
+def store_mart_history(history: DataFrame, path: str) -> None:
+    """Write mart rows under one folder per run date, replacing only those dates.
+
+    Dynamic partition overwrite swaps the folders of the dates present in
+    ``history`` and leaves every other date's rows alone.
+    """
+    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("refreshed_on").parquet(path))
+
+
+def read_mart_history(spark: SparkSession, path: str) -> DataFrame:
+    """The stored mart history, run date first."""
+    schema = T.StructType([
+        T.StructField("emp_id", T.StringType()), T.StructField("emp_name", T.StringType()),
+        T.StructField("job", T.StringType()), T.StructField("hire_date", T.DateType()),
+        T.StructField("days_employed", T.IntegerType()),
+        T.StructField("dept_id", T.IntegerType()), T.StructField("dept_name", T.StringType()),
+        T.StructField("dept_location", T.StringType()),
+        T.StructField("project_count", T.LongType()), T.StructField("bonus", T.IntegerType()),
+        T.StructField("last_bonus_date", T.StringType()),
+        T.StructField("refreshed_on", T.DateType())])
+    df = spark.read.schema(schema).parquet(path)
+    return df.select("refreshed_on", *[c for c in df.columns if c != "refreshed_on"])
+
+
 EMPLOYEE_MART_SQL = """
 SELECT e.emp_id,
        max(e.emp_name) AS emp_name,
@@ -294,3 +320,24 @@ def stored_mart_sql(as_of: str) -> str:
 
 def projects_by_department_sql(as_of: str) -> str:
     return PROJECTS_BY_DEPARTMENT_SQL.format(stored=stored_mart_sql(as_of))
+
+
+MART_HISTORY_SQL = """
+SELECT d.refreshed_on, m.emp_id, m.emp_name, m.job, m.hire_date,
+       CAST(d.refreshed_on - m.first_hired AS INTEGER) AS days_employed,
+       m.dept_id, m.dept_name, m.dept_location, m.project_count, m.bonus, m.last_bonus_date
+FROM (SELECT e.emp_id, max(e.emp_name) AS emp_name, max(e.job) AS job,
+             max(e.hire_date) AS hire_date, min(e.hire_date) AS first_hired,
+             max(d.dept_id) AS dept_id, max(d.dept_name) AS dept_name,
+             max(d.location) AS dept_location, count(p.proj_code) AS project_count,
+             max(e.comm) AS bonus, '9999-12-31' AS last_bonus_date
+      FROM employees e
+      JOIN departments d ON e.dept_id = d.dept_id
+      LEFT JOIN projects p ON e.emp_id = p.last_edited_by
+      GROUP BY e.emp_id) m,
+     (SELECT CAST(unnest([{dates}]) AS DATE) AS refreshed_on) d
+"""
+
+
+def mart_history_sql(run_dates: list[str]) -> str:
+    return MART_HISTORY_SQL.format(dates=", ".join(f"'{d}'" for d in run_dates))

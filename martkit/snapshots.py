@@ -86,6 +86,7 @@ class SnapshotTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.name = name or self.location.rsplit("/", 1)[-1]
+        self._log: list[Version] | None = None
 
     # -- log ---------------------------------------------------------------
 
@@ -97,7 +98,20 @@ class SnapshotTable:
         return f"{self.location}/data/_version={version}"
 
     def versions(self) -> list[Version]:
-        """All committed versions, oldest first."""
+        """All committed versions, oldest first.
+
+        The log is read once per table object and then kept up to date by its
+        own writes (one writer per table); ``refresh`` re-reads it.
+        """
+        if self._log is None:
+            self._log = self._read_log()
+        return list(self._log)
+
+    def refresh(self) -> None:
+        """Forget the cached log, so the next call reads it again."""
+        self._log = None
+
+    def _read_log(self) -> list[Version]:
         try:
             rows = (self.spark.read.schema(LOG_SCHEMA).json(self._log_dir)
                     .select(*LOG_SCHEMA.names).collect())
@@ -143,8 +157,14 @@ class SnapshotTable:
             now = entries[-1].written_at
         line = (number, operation, now, data_versions, rows_added, num_rows,
                 schema.json(), json.dumps(params or {}, sort_keys=True))
-        (self.spark.createDataFrame([line], LOG_SCHEMA).coalesce(1)
+        # Built from literals, so writing it needs no Python worker.
+        values = [F.lit(v) if not isinstance(v, list)
+                  else F.array(*[F.lit(x) for x in v]) for v in line]
+        (self.spark.range(1).select([v.cast(f.dataType).alias(f.name)
+                                     for v, f in zip(values, LOG_SCHEMA.fields)])
          .write.mode("overwrite").json(f"{self._log_dir}/v={number}"))
+        self._log = entries + [Version(number, operation, now, list(data_versions), rows_added,
+                                       num_rows, schema, dict(params or {}))]
         return number
 
     # -- writes ------------------------------------------------------------
@@ -156,6 +176,7 @@ class SnapshotTable:
         Fails when the table exists, unless ``if_absent``, which then leaves the
         table and its rows alone.
         """
+        self.refresh()
         entries = self.versions()
         if entries:
             if if_absent:
@@ -221,9 +242,13 @@ class SnapshotTable:
 
     # -- reads -------------------------------------------------------------
 
+    def _empty(self, schema: T.StructType) -> DataFrame:
+        return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name)
+                                           for f in schema.fields])
+
     def _read_entry(self, entry: Version) -> DataFrame:
         if not entry.data_versions:
-            return self.spark.createDataFrame([], entry.schema)
+            return self._empty(entry.schema)
         paths = [self._data_dir(v) for v in entry.data_versions]
         return self.spark.read.schema(entry.schema).parquet(*paths)
 
@@ -231,6 +256,13 @@ class SnapshotTable:
         """The table as of ``version`` (default: the current version)."""
         return self._read_entry(self.version(version))
 
+    def read_written(self, version: int) -> DataFrame:
+        """Only the rows that ``version`` itself wrote (empty for wipes and restores)."""
+        entry = self.version(version)
+        if version not in entry.data_versions:
+            return self._empty(entry.schema)
+        return self.spark.read.schema(entry.schema).parquet(self._data_dir(version))
+
     def history(self) -> DataFrame:
         """One row per version, newest first."""
         rows = [(e.version, e.operation, e.num_rows, e.written_at)
