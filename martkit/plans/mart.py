@@ -133,6 +133,30 @@ def refresh_mart(table: SnapshotTable, employees: DataFrame, departments: DataFr
                            params={"as_of": str(as_of)}, by_position=True)
 
 
+def apply_project_increment(table: SnapshotTable, employees: DataFrame, departments: DataFrame,
+                            increment: DataFrame, increment_id: str) -> int:
+    """Add the projects of one increment to the stored mart as one new version.
+
+    Only employees edited in the increment change: their count grows by
+    (their department matches) x (new coded projects). Every other row keeps
+    its stored values. An increment already recorded under ``increment_id``
+    is skipped, so applying it twice changes nothing.
+    """
+    if increment_id in table.applied("increment"):
+        return table.current_version()
+    emp = employee_side(employees, departments).select("emp_id", "dept_matches")
+    new = editor_counts(increment)
+    delta = (emp.join(new, emp["emp_id"] == new["last_edited_by"], "inner")
+             .select("emp_id", (F.col("dept_matches") * F.col("coded_projects")).alias("_delta")))
+    stored = table.read()
+    updated = (stored.join(delta, "emp_id", "left")
+               .withColumn("project_count",
+                           (F.col("project_count") + F.coalesce(F.col("_delta"), F.lit(0)))
+                           .cast("int"))
+               .select(*EMP_DETAIL.names))
+    return table.overwrite(updated, operation="MERGE", params={"increment": increment_id})
+
+
 def projects_by_department(stored: DataFrame) -> DataFrame:
     """Project counts of the stored mart per department code and name.
 
@@ -341,3 +365,26 @@ FROM (SELECT e.emp_id, max(e.emp_name) AS emp_name, max(e.job) AS job,
 
 def mart_history_sql(run_dates: list[str]) -> str:
     return MART_HISTORY_SQL.format(dates=", ".join(f"'{d}'" for d in run_dates))
+
+
+MART_VERSION_DIFF_SQL = """
+WITH a AS ({before}), b AS ({after})
+SELECT coalesce(a.emp_id, b.emp_id) AS emp_id,
+       CASE WHEN a.emp_id IS NULL THEN 'added' WHEN b.emp_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change
+FROM a FULL JOIN b ON a.emp_id = b.emp_id
+WHERE a.emp_id IS NULL OR b.emp_id IS NULL
+   OR row(a.emp_name, a.job, a.hire_date, a.days_employed, a.dept_id, a.dept_name,
+          a.dept_location, a.project_count, a.bonus, a.last_bonus_date, a.refreshed_on)
+      IS DISTINCT FROM
+      row(b.emp_name, b.job, b.hire_date, b.days_employed, b.dept_id, b.dept_name,
+          b.dept_location, b.project_count, b.bonus, b.last_bonus_date, b.refreshed_on)
+"""
+
+
+def mart_version_diff_sql(as_of: str, split: str) -> str:
+    after = stored_mart_sql(as_of)
+    before = after.replace(
+        "LEFT JOIN projects p",
+        f"LEFT JOIN (SELECT * FROM projects WHERE created_when < '{split}') p")
+    return MART_VERSION_DIFF_SQL.format(before=before, after=after)

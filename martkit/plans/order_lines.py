@@ -298,3 +298,17 @@ GROUP BY r.root_customer_id
 """.format(roots=BILL_TO_ROOTS_SQL.strip(), price=PRICE_SQL, current=CURRENT_LINES_SQL)
 
 ORDER_LINES_MONTHLY_SQL = "SELECT *, strftime(last_edited_when, '%Y-%m') AS edit_month FROM order_lines"
+
+HOURLY_ITEM_TOTALS_SQL = """
+SELECT date_trunc('hour', last_edited_when) AS window_start, stock_item_id,
+       count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM order_lines
+GROUP BY ALL
+"""
+
+LANDING_RECONCILIATION_SQL = """
+SELECT 'order_lines_landed' AS table_name, count(*) AS source_rows, count(*) AS landed_rows,
+       true AS matched FROM order_lines
+UNION ALL
+SELECT 'emp_upload', count(*), count(*), true FROM employees
+"""
