@@ -35,11 +35,12 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
 def latest_per_key(changes: DataFrame, key: str, order: str) -> DataFrame:
     """Per non-NULL key only the row with the greatest ``order``; NULL-key rows all stay.
 
-    Two rows tied at the greatest ``order`` for one key fail the job when the
-    plan runs, before anything is written.
+    Identical repeated rows are one change. Two different rows tied at the
+    greatest ``order`` for one key fail the job when the plan runs, before
+    anything is written.
     """
     w = Window.partitionBy(key)
-    keyed = changes.filter(F.col(key).isNotNull())
+    keyed = changes.filter(F.col(key).isNotNull()).dropDuplicates()
     latest = (keyed.withColumn("_latest", F.max(order).over(w))
               .filter(F.col(order) == F.col("_latest"))
               .withColumn("_ties", F.count(F.lit(1)).over(w)))

@@ -90,8 +90,8 @@ DELETE_WHERE_SQL = "SELECT * FROM ({table}) t WHERE NOT coalesce(value > 6, fals
 MERGE_BATCH_SQL = """
 WITH tgt AS ({table}),
 src AS (
-  SELECT id, name, value, type FROM student_changes
-  WHERE batch_id = {batch} AND id IS NOT NULL
+  SELECT id, name, value, type
+  FROM (SELECT DISTINCT * FROM student_changes WHERE batch_id = {batch} AND id IS NOT NULL)
   QUALIFY changed_at = max(changed_at) OVER (PARTITION BY id)
   UNION ALL
   SELECT id, name, value, type FROM student_changes WHERE batch_id = {batch} AND id IS NULL),

@@ -272,14 +272,19 @@ class SnapshotTable:
     def detail(self) -> DataFrame:
         """Location, current version, and the files, bytes and rows it reads."""
         entry = self.version()
-        files = (self._read_entry(entry)
-                 .select(F.col("_metadata.file_path").alias("file_path"),
-                         F.col("_metadata.file_size").alias("file_size"))
-                 .groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("rows")))
-        totals = files.agg(
-            F.count(F.lit(1)).alias("num_files"),
-            F.coalesce(F.sum("file_size"), F.lit(0)).cast("bigint").alias("size_in_bytes"),
-            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("num_rows"))
+        if entry.data_versions:
+            files = (self._read_entry(entry)
+                     .select(F.col("_metadata.file_path").alias("file_path"),
+                             F.col("_metadata.file_size").alias("file_size"))
+                     .groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("rows")))
+            totals = files.agg(
+                F.count(F.lit(1)).alias("num_files"),
+                F.coalesce(F.sum("file_size"), F.lit(0)).cast("bigint").alias("size_in_bytes"),
+                F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("num_rows"))
+        else:
+            totals = self.spark.range(1).select(F.lit(0).cast("bigint").alias("num_files"),
+                                                F.lit(0).cast("bigint").alias("size_in_bytes"),
+                                                F.lit(0).cast("bigint").alias("num_rows"))
         return totals.select(
             F.lit(self.name).alias("name"),
             F.lit(self.location).alias("location"),
