@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.changes import delete_where, latest_per_key, merge_changes, update_where
+from martkit.operators.changes import (BROADCAST_CHANGE_ROWS, delete_where, latest_per_key,
+                                      merge_changes, update_where)
 from martkit.schemas import STUDENTS
 from martkit.snapshots import SnapshotTable
 
@@ -33,11 +34,12 @@ def change_batch(changes: DataFrame, batch_id: int) -> DataFrame:
     return latest_per_key(rows, "id", "changed_at")
 
 
-def merge_batch(students: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+def merge_batch(students: DataFrame, changes: DataFrame, batch_id: int,
+                small_changes: bool | None = None) -> DataFrame:
     """The student table after merging change batch ``batch_id``."""
     return merge_changes(students.select(*STUDENT_COLUMNS),
                          change_batch(changes, batch_id).select(*STUDENT_COLUMNS, "type"),
-                         key="id", tag="type")
+                         key="id", tag="type", small_changes=small_changes)
 
 
 def load_students(table: SnapshotTable, students: DataFrame) -> None:
@@ -69,13 +71,18 @@ def apply_change_batches(table: SnapshotTable, students: DataFrame, changes: Dat
     if not table.exists():
         table.create(STUDENTS)
         table.overwrite(students.select(*STUDENT_COLUMNS), params={"batch_id": 0})
+    # One small job sizes every batch: the batch ids and row counts are all
+    # that is collected, and they decide per batch whether the change set is
+    # broadcast.
+    sizes = {r.batch_id: r["count"] for r in changes.groupBy("batch_id").count().collect()}
     if batch_ids is None:
-        batch_ids = sorted(r.batch_id for r in changes.select("batch_id").distinct().collect())
+        batch_ids = sorted(b for b in sizes if b is not None)
     done = table.applied("batch_id")
     for batch_id in batch_ids:
         if batch_id in done:
             continue
-        table.overwrite(merge_batch(table.read(), changes, batch_id), operation="MERGE",
+        small = sizes.get(batch_id, 0) <= BROADCAST_CHANGE_ROWS
+        table.overwrite(merge_batch(table.read(), changes, batch_id, small), operation="MERGE",
                         params={"batch_id": batch_id})
     return table.read()
 

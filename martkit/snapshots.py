@@ -23,7 +23,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,7 +160,7 @@ class SnapshotTable:
         # Built from literals, so writing it needs no Python worker.
         values = [F.lit(v) if not isinstance(v, list)
                   else F.array(*[F.lit(x) for x in v]) for v in line]
-        (self.spark.range(1).select([v.cast(f.dataType).alias(f.name)
+        (self.spark.range(0, 1, 1, 1).select([v.cast(f.dataType).alias(f.name)
                                      for v, f in zip(values, LOG_SCHEMA.fields)])
          .write.mode("overwrite").json(f"{self._log_dir}/v={number}"))
         self._log = entries + [Version(number, operation, now, list(data_versions), rows_added,
@@ -184,11 +184,12 @@ class SnapshotTable:
             raise TableExistsError(f"table {self.name} already exists at {self.location}")
         return self._commit([], "CREATE TABLE", [], 0, 0, nullable(schema), params)
 
-    def _write_data(self, number: int, df: DataFrame, schema: T.StructType) -> int:
-        path = self._data_dir(number)
-        df.write.mode("overwrite").parquet(path)
-        # Row counts come from the Parquet footers; no data page is read.
-        return self.spark.read.schema(schema).parquet(path).count()
+    def _write_data(self, number: int, df: DataFrame) -> int:
+        # The row count is observed while the files are written: no second pass.
+        observed = Observation()
+        (df.observe(observed, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(self._data_dir(number)))
+        return int(observed.get["rows"])
 
     def _conform(self, df: DataFrame, schema: T.StructType, by_position: bool) -> DataFrame:
         return conform(df, schema, by_position=by_position)
@@ -201,7 +202,7 @@ class SnapshotTable:
             raise TableNotFoundError(f"table {self.name} does not exist")
         last = entries[-1]
         number = last.version + 1
-        rows = self._write_data(number, self._conform(df, last.schema, by_position), last.schema)
+        rows = self._write_data(number, self._conform(df, last.schema, by_position))
         folders = last.data_versions + ([number] if rows else [])
         return self._commit(entries, operation, folders, rows, last.num_rows + rows,
                             last.schema, params)
@@ -218,7 +219,7 @@ class SnapshotTable:
             raise TableNotFoundError(f"table {self.name} does not exist")
         number = entries[-1].version + 1
         schema = entries[-1].schema if keep_schema else nullable(df.schema)
-        rows = self._write_data(number, self._conform(df, schema, by_position), schema)
+        rows = self._write_data(number, self._conform(df, schema, by_position))
         return self._commit(entries, operation, [number] if rows else [], rows, rows,
                             schema, params)
 

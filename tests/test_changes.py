@@ -83,3 +83,58 @@ def test_merge_matches_duckdb(spark, target, source, small):
     s = spark.createDataFrame(source, SOURCE)
     got = [tuple(r) for r in merge_changes(t, s, "id", "type", small_changes=small).collect()]
     assert same_bag(got, oracle_merge(target, source))
+
+
+def brute_batches(students, changes):
+    """Apply change batches one by one in plain Python."""
+    table = [tuple(r) for r in students]
+    for b in sorted({c[0] for c in changes}):
+        rows = [c for c in changes if c[0] == b]
+        latest = {}
+        for c in rows:
+            if c[1] is not None:
+                latest.setdefault(c[1], []).append(c)
+        src = []
+        for cid, cs in latest.items():
+            top = max(c[5] for c in cs)
+            src.append([c for c in cs if c[5] == top][0])
+        src += [c for c in rows if c[1] is None]
+        by_id = {c[1]: c for c in src if c[1] is not None}
+        out = []
+        for t in table:
+            c = by_id.get(t[0]) if t[0] is not None else None
+            if c is None:
+                out.append(t)
+            elif c[4] == "update":
+                out.append((c[1], c[2], c[3]))
+            elif c[4] != "delete":
+                out.append(t)
+        ids = {t[0] for t in table if t[0] is not None}
+        out += [(c[1], c[2], c[3]) for c in src if c[4] == "insert" and c[1] not in ids]
+        table = out
+    return table
+
+
+def test_apply_change_batches_matches_python(spark, sf01):
+    students = spark.read.parquet(f"{sf01}/students.parquet")
+    changes = spark.read.parquet(f"{sf01}/student_changes.parquet").dropDuplicates()
+    expected = brute_batches([tuple(r) for r in students.collect()],
+                             [tuple(r) for r in changes.collect()])
+    got = rows(jobs.apply_change_batches(spark, sf01))
+    assert same_bag(got, [tuple(round(x, 9) if isinstance(x, float) else x for x in r)
+                          for r in expected])
+
+
+def test_apply_change_batches_resumes(spark, sf01, scratch):
+    from martkit.snapshots import SnapshotTable
+    students = spark.read.parquet(f"{sf01}/students.parquet")
+    changes = spark.read.parquet(f"{sf01}/student_changes.parquet")
+    table = SnapshotTable(spark, f"{scratch}/s")
+    sp.apply_change_batches(table, students, changes, [1, 2, 3])
+    assert table.current_version() == 4
+    resumed = SnapshotTable(spark, f"{scratch}/s")
+    out = sp.apply_change_batches(resumed, students, changes, [1, 2, 3, 4, 5])
+    assert [e.params.get("batch_id") for e in resumed.versions()] == [None, 0, 1, 2, 3, 4, 5]
+    fresh = sp.apply_change_batches(SnapshotTable(spark, f"{scratch}/t"), students, changes,
+                                    [1, 2, 3, 4, 5])
+    assert same_bag(rows(out), rows(fresh))
