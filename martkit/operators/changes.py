@@ -6,12 +6,12 @@ snapshot version (``SnapshotTable.overwrite``) makes the change atomic.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Change sets up to this many rows are broadcast to the tasks scanning the
 # table, so the table is merged where it lies instead of being shuffled.
-BROADCAST_CHANGE_ROWS = 2_000_000
+BROADCAST_CHANGE_ROWS = 500_000
 
 
 def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
@@ -38,17 +38,25 @@ def latest_per_key(changes: DataFrame, key: str, order: str) -> DataFrame:
     Identical repeated rows are one change. Two different rows tied at the
     greatest ``order`` for one key fail the job when the plan runs, before
     anything is written.
+
+    Built from aggregations rather than a window per key, so a key holding a
+    large share of the changes is folded map-side instead of landing in one
+    task: the latest time per key is a partial max, the rows at that time are
+    found by a join on (key, time), and ties are counted per key.
     """
-    w = Window.partitionBy(key)
+    cols = changes.columns
     keyed = changes.filter(F.col(key).isNotNull()).dropDuplicates()
-    latest = (keyed.withColumn("_latest", F.max(order).over(w))
-              .filter(F.col(order) == F.col("_latest"))
-              .withColumn("_ties", F.count(F.lit(1)).over(w)))
-    checked = latest.withColumn(key, F.when(
-        F.col("_ties") > 1,
-        F.raise_error(F.concat(F.lit("several changes share the latest time for key "),
-                               F.col(key).cast("string")))).otherwise(F.col(key)))
-    return checked.drop("_latest", "_ties").unionByName(changes.filter(F.col(key).isNull()))
+    latest = keyed.groupBy(key).agg(F.max(order).alias(order))
+    at_latest = keyed.join(latest, [key, order], "inner")
+    others = [c for c in cols if c != key]
+    winners = (at_latest.groupBy(key)
+               .agg(F.count(F.lit(1)).alias("_ties"), F.max(F.struct(*others)).alias("_row")))
+    checked = winners.select(
+        F.when(F.col("_ties") > 1, F.raise_error(F.concat(
+            F.lit("several changes share the latest time for key "), F.col(key).cast("string"))))
+        .otherwise(F.col(key)).alias(key),
+        *[F.col("_row")[c].alias(c) for c in others])
+    return checked.select(*cols).unionByName(changes.filter(F.col(key).isNull()))
 
 
 def merge_changes(target: DataFrame, changes: DataFrame, key: str, tag: str,
@@ -63,10 +71,11 @@ def merge_changes(target: DataFrame, changes: DataFrame, key: str, tag: str,
     ``insert`` are added; other unmatched changes are ignored, so an update
     never inserts. Tags are compared exactly.
 
-    A small change set (``small_changes``, decided by a row count when None) is
-    broadcast and the table is merged in place, with only its key column
-    shuffled to find unmatched inserts; a large one goes through a single
-    full outer join.
+    The table is left-joined to the changes, so a target key repeated on many
+    rows only ever sits on the splittable side of the join; a change set of
+    at most ``BROADCAST_CHANGE_ROWS`` rows (``small_changes``, counted when
+    None) is broadcast so the table is merged where it lies. Inserts are found
+    against the table's distinct keys, folded map-side.
     """
     cols = target.columns
     src = changes.select(F.col(key).alias("_skey"),
@@ -74,30 +83,19 @@ def merge_changes(target: DataFrame, changes: DataFrame, key: str, tag: str,
                          F.col(tag).alias("_tag"))
     if small_changes is None:
         small_changes = changes.count() <= BROADCAST_CHANGE_ROWS
-
-    def pick(matched: Column) -> list[Column]:
-        is_update = matched & F.col("_tag").eqNullSafe(F.lit(update_tag))
-        return [F.when(is_update, F.col("_skey") if c == key else F.col(f"_s_{c}"))
-                .otherwise(F.col(c)).alias(c) for c in cols]
-
-    if small_changes:
-        keyed = src.filter(F.col("_skey").isNotNull())
-        joined = target.join(F.broadcast(keyed), F.col(key) == F.col("_skey"), "left")
-        matched = F.col("_skey").isNotNull()
-        kept = joined.filter(~(matched & F.col("_tag").eqNullSafe(F.lit(delete_tag))))
-        merged = kept.select(*pick(matched))
-        inserts = (src.filter(F.col("_tag").eqNullSafe(F.lit(insert_tag)))
-                   .join(target.select(F.col(key).alias("_tkey")),
-                         F.col("_skey") == F.col("_tkey"), "left_anti"))
-    else:
-        both = (target.withColumn("_in_t", F.lit(True))
-                .join(src.withColumn("_in_s", F.lit(True)),
-                      F.col(key) == F.col("_skey"), "full"))
-        in_t, in_s = F.col("_in_t").isNotNull(), F.col("_in_s").isNotNull()
-        matched = in_t & in_s
-        merged = (both.filter(in_t & ~(matched & F.col("_tag").eqNullSafe(F.lit(delete_tag))))
-                  .select(*pick(matched)))
-        inserts = both.filter(~in_t & F.col("_tag").eqNullSafe(F.lit(insert_tag)))
+    keyed = src.filter(F.col("_skey").isNotNull())
+    joined = target.join(F.broadcast(keyed) if small_changes else keyed,
+                         F.col(key) == F.col("_skey"), "left")
+    matched = F.col("_skey").isNotNull()
+    is_update = matched & F.col("_tag").eqNullSafe(F.lit(update_tag))
+    kept = joined.filter(~(matched & F.col("_tag").eqNullSafe(F.lit(delete_tag))))
+    merged = kept.select(*[
+        F.when(is_update, F.col("_skey") if c == key else F.col(f"_s_{c}"))
+        .otherwise(F.col(c)).alias(c) for c in cols])
+    target_keys = target.select(F.col(key).alias("_tkey")).filter(F.col("_tkey").isNotNull()) \
+        .distinct()
+    inserts = (src.filter(F.col("_tag").eqNullSafe(F.lit(insert_tag)))
+               .join(target_keys, F.col("_skey") == F.col("_tkey"), "left_anti"))
     added = inserts.select(*[(F.col("_skey") if c == key else F.col(f"_s_{c}")).alias(c)
                              for c in cols])
     return merged.unionByName(added)

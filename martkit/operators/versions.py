@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Loads up to this many rows are broadcast when filtering the stored table.
+BROADCAST_LOAD_ROWS = 500_000
+
 
 def newest_per_key(df: DataFrame, key: str, order: str, tiebreak: str | None = None) -> DataFrame:
     """One row per ``key``: the greatest ``order``; on ties the smallest ``tiebreak``.
@@ -17,14 +20,25 @@ def newest_per_key(df: DataFrame, key: str, order: str, tiebreak: str | None = N
     return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
-def upsert_newest(current: DataFrame, load: DataFrame, key: str, order: str) -> DataFrame:
+def upsert_newest(current: DataFrame, load: DataFrame, key: str, order: str,
+                  small_load: bool | None = None) -> DataFrame:
     """Merge ``load`` into ``current`` keeping, per key, the newest version.
 
     A loaded version replaces the stored one only when strictly newer, so a
-    late, older version or a reapplied load changes nothing. One shuffle of
-    both sides by key.
+    late, older version or a reapplied load changes nothing. Only the key and
+    time columns of ``current`` are shuffled (folded map-side to one row per
+    key); its full rows are filtered against the replaced keys, broadcast when
+    the load has at most ``BROADCAST_LOAD_ROWS`` rows (``small_load``, counted
+    when None).
     """
     cols = current.columns
-    tagged = (current.select(*cols, F.lit(0).alias("_src"))
-              .unionByName(load.select(*cols, F.lit(1).alias("_src"))))
-    return newest_per_key(tagged, key, order, tiebreak="_src").drop("_src")
+    newest = newest_per_key(load.select(*cols), key, order)
+    stored = current.groupBy(key).agg(F.max(order).alias("_stored"))
+    incoming = (newest.join(stored, key, "left")
+                .filter(F.col("_stored").isNull() | (F.col(order) > F.col("_stored")))
+                .select(*cols))
+    if small_load is None:
+        small_load = load.count() <= BROADCAST_LOAD_ROWS
+    replaced = incoming.select(key)
+    kept = current.join(F.broadcast(replaced) if small_load else replaced, key, "left_anti")
+    return kept.unionByName(incoming)

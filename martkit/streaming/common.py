@@ -10,9 +10,17 @@ from pyspark.sql import types as T
 from martkit.snapshots import SnapshotTable
 
 
+# Files per micro-batch: bounds the work of one batch (and of one table
+# version) however many files are waiting.
+FILES_PER_BATCH = 64
+
+
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                files_per_batch: int | None = 1) -> DataFrame:
-    """Parquet files arriving in ``folder``, oldest first, as a stream."""
+                files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Parquet files arriving in ``folder``, oldest first, as a stream.
+
+    ``files_per_batch`` None takes every waiting file in one micro-batch.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
