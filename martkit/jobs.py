@@ -194,6 +194,14 @@ def sample_order_lines(spark: SparkSession, folder: str, fraction: float = 0.01,
     return lines.sample_rows(_lines(spark, folder), fraction, seed)
 
 
+def rejected_lines_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.rejected_by_reason(_lines(spark, folder))
+
+
+def customer_credit_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.credit_exposure(_lines(spark, folder), _accounts(spark, folder))
+
+
 def order_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return lines.dedup(_lines(spark, folder))
 

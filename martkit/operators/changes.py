@@ -32,9 +32,13 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.filter(~F.coalesce(condition, F.lit(False)))
 
 
-def latest_per_key(changes: DataFrame, key: str, order: str) -> DataFrame:
+def latest_per_key(changes: DataFrame, key: str, order: str,
+                   groups: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Per non-NULL key only the row with the greatest ``order``; NULL-key rows all stay.
 
+    ``groups`` names columns that split the changes into independent sets
+    (for example a batch number); the rule applies within each set.
+
     Identical repeated rows are one change. Two different rows tied at the
     greatest ``order`` for one key fail the job when the plan runs, before
     anything is written.
@@ -45,13 +49,15 @@ def latest_per_key(changes: DataFrame, key: str, order: str) -> DataFrame:
     found by a join on (key, time), and ties are counted per key.
     """
     cols = changes.columns
+    by = [*groups, key]
     keyed = changes.filter(F.col(key).isNotNull()).dropDuplicates()
-    latest = keyed.groupBy(key).agg(F.max(order).alias(order))
-    at_latest = keyed.join(latest, [key, order], "inner")
-    others = [c for c in cols if c != key]
-    winners = (at_latest.groupBy(key)
+    latest = keyed.groupBy(*by).agg(F.max(order).alias(order))
+    at_latest = keyed.join(latest, [*by, order], "inner")
+    others = [c for c in cols if c not in by]
+    winners = (at_latest.groupBy(*by)
                .agg(F.count(F.lit(1)).alias("_ties"), F.max(F.struct(*others)).alias("_row")))
     checked = winners.select(
+        *groups,
         F.when(F.col("_ties") > 1, F.raise_error(F.concat(
             F.lit("several changes share the latest time for key "), F.col(key).cast("string"))))
         .otherwise(F.col(key)).alias(key),

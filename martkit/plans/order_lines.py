@@ -173,6 +173,35 @@ def upsert_load(table: SnapshotTable, load: DataFrame, load_id: str) -> int:
     return table.overwrite(merged, operation="MERGE", params={"load_id": load_id})
 
 
+def rejected_by_reason(order_lines: DataFrame) -> DataFrame:
+    """Quarantine summary: rows and distinct lines per failed check."""
+    return (validate(order_lines).filter(F.col("reason").isNotNull())
+            .groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.countDistinct(LINE_KEY).alias("lines")))
+
+
+def credit_exposure(order_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Open order value per account with a credit limit, and whether it exceeds the limit.
+
+    Open value is the amount of current lines not yet picked; accounts with
+    no open lines have 0. Accounts without a limit are left out.
+    """
+    cur = current_lines(order_lines, ["customer_id", "quantity", "unit_price",
+                                      "picking_completed_when"])
+    open_value = (with_amount(cur.filter(F.col("customer_id").isNotNull()
+                                         & F.col("picking_completed_when").isNull()))
+                  .groupBy("customer_id")
+                  .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("open_value")))
+    limited = accounts.filter(F.col("credit_limit").isNotNull()).select(
+        "customer_id", "credit_limit", "is_on_credit_hold")
+    joined = limited.join(open_value, "customer_id", "left")
+    value = F.coalesce(F.col("open_value"), F.lit(0)).cast("decimal(38,2)")
+    return joined.select("customer_id", "credit_limit", "is_on_credit_hold",
+                         value.alias("open_value"),
+                         (value > F.col("credit_limit")).alias("over_limit"))
+
+
 # -- estimates ----------------------------------------------------------------
 
 def approx_distinct_customers_per_item(order_lines: DataFrame,
@@ -312,3 +341,23 @@ SELECT 'order_lines_landed' AS table_name, count(*) AS source_rows, count(*) AS
 UNION ALL
 SELECT 'emp_upload', count(*), count(*), true FROM employees
 """
+
+REJECTED_BY_REASON_SQL = f"""
+SELECT reason, count(*) AS rows, count(DISTINCT order_line_id) AS lines
+FROM ({ORDER_LINES_VALIDATE_SQL}) v
+WHERE reason IS NOT NULL
+GROUP BY reason
+"""
+
+CREDIT_EXPOSURE_SQL = f"""
+WITH open AS (
+  SELECT customer_id, coalesce(sum(quantity * {PRICE_SQL}), 0) AS open_value
+  FROM ({CURRENT_LINES_SQL}) c
+  WHERE customer_id IS NOT NULL AND picking_completed_when IS NULL
+  GROUP BY customer_id)
+SELECT a.customer_id, a.credit_limit, a.is_on_credit_hold,
+       CAST(coalesce(o.open_value, 0) AS DECIMAL(38,2)) AS open_value,
+       coalesce(o.open_value, 0) > a.credit_limit AS over_limit
+FROM customer_accounts a LEFT JOIN open o ON o.customer_id = a.customer_id
+WHERE a.credit_limit IS NOT NULL
+"""

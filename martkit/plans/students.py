@@ -60,30 +60,47 @@ def change_and_recover(table: SnapshotTable, students: DataFrame, changes: DataF
     return table.read()
 
 
+def stage_batches(changes: DataFrame, folder: str) -> dict[int, int]:
+    """Reduce every batch to its latest change per id in one pass; write it per batch.
+
+    The staged rows go to ``<folder>/batch_id=N``; returns the staged row
+    count per batch (batch ids and counts are all that is collected). A tie
+    in any batch fails here, before any batch is merged.
+    """
+    latest = latest_per_key(changes.select(*STUDENT_COLUMNS, "type", "changed_at", "batch_id"),
+                            "id", "changed_at", groups=["batch_id"])
+    latest.write.mode("overwrite").partitionBy("batch_id").parquet(folder)
+    staged = changes.sparkSession.read.parquet(folder)
+    return {r.batch_id: r["count"] for r in staged.groupBy("batch_id").count().collect()}
+
+
 def apply_change_batches(table: SnapshotTable, students: DataFrame, changes: DataFrame,
                          batch_ids: list[int] | None = None) -> DataFrame:
     """Merge every change batch in ``batch_id`` order, one version per batch.
 
+    All batches are reduced to their latest change per id in one job and
+    staged beside the table; each merge then reads only its own batch.
     Progress lives in the table's log: each merge records its ``batch_id``, so
     a rerun after a stop starts at the first batch without a version and no
-    batch is applied twice. The batch list is the only thing collected.
+    batch is applied twice.
     """
     if not table.exists():
         table.create(STUDENTS)
         table.overwrite(students.select(*STUDENT_COLUMNS), params={"batch_id": 0})
-    # One small job sizes every batch: the batch ids and row counts are all
-    # that is collected, and they decide per batch whether the change set is
-    # broadcast.
-    sizes = {r.batch_id: r["count"] for r in changes.groupBy("batch_id").count().collect()}
-    if batch_ids is None:
-        batch_ids = sorted(b for b in sizes if b is not None)
+    if batch_ids is not None:
+        changes = changes.filter(F.col("batch_id").isin(batch_ids))
     done = table.applied("batch_id")
-    for batch_id in batch_ids:
+    staging = f"{table.location}/_staged_changes/{table.current_version()}"
+    sizes = stage_batches(changes, staging)
+    spark = changes.sparkSession
+    for batch_id in sorted(b for b in sizes if b is not None):
         if batch_id in done:
             continue
-        small = sizes.get(batch_id, 0) <= BROADCAST_CHANGE_ROWS
-        table.overwrite(merge_batch(table.read(), changes, batch_id, small), operation="MERGE",
-                        params={"batch_id": batch_id})
+        batch = spark.read.parquet(f"{staging}/batch_id={batch_id}")
+        merged = merge_changes(table.read(), batch.select(*STUDENT_COLUMNS, "type"), key="id",
+                               tag="type",
+                               small_changes=sizes[batch_id] <= BROADCAST_CHANGE_ROWS)
+        table.overwrite(merged, operation="MERGE", params={"batch_id": batch_id})
     return table.read()
 
 

@@ -21,6 +21,8 @@ ORACLES = [
     ("bill_to_root_accounts", chains.BILL_TO_ROOTS_SQL),
     ("revenue_by_billing_root", ol.REVENUE_BY_BILLING_ROOT_SQL),
     ("order_lines_dedup", ol.ORDER_LINES_DEDUP_SQL),
+    ("rejected_lines_by_reason", ol.REJECTED_BY_REASON_SQL),
+    ("customer_credit_exposure", ol.CREDIT_EXPOSURE_SQL),
     ("order_lines_validate", ol.ORDER_LINES_VALIDATE_SQL),
     ("order_lines_upsert", ol.ORDER_LINES_UPSERT_SQL),
     ("order_lines_monthly_folders", ol.ORDER_LINES_MONTHLY_SQL),
