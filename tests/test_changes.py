@@ -25,7 +25,7 @@ SOURCE = "id bigint, name string, value double, type string"
     ("delete_all", "SELECT * FROM students WHERE false"),
     ("students_change_and_recover", sp.change_and_recover_sql()),
 ])
-def test_against_oracle(spark, request, folder, name, sql):
+def test_matches_sql(spark, request, folder, name, sql):
     path = request.getfixturevalue(folder)
     assert same_bag(rows(getattr(jobs, name)(spark, path)), sql_rows(duck(path), sql))
 
@@ -61,7 +61,7 @@ sources = st.lists(st.tuples(ids, st.sampled_from(["p", ""]), st.floats(0, 9), t
                    unique_by=lambda r: r[0] if r[0] is not None else object())
 
 
-def oracle_merge(target, source):
+def duckdb_merge(target, source):
     con = duckdb.connect()
     con.execute("CREATE TABLE t (id BIGINT, name VARCHAR, value DOUBLE)")
     con.execute("CREATE TABLE s (id BIGINT, name VARCHAR, value DOUBLE, type VARCHAR)")
@@ -82,7 +82,7 @@ def test_merge_matches_duckdb(spark, target, source, small):
     t = spark.createDataFrame(target, TARGET)
     s = spark.createDataFrame(source, SOURCE)
     got = [tuple(r) for r in merge_changes(t, s, "id", "type", small_changes=small).collect()]
-    assert same_bag(got, oracle_merge(target, source))
+    assert same_bag(got, duckdb_merge(target, source))
 
 
 def brute_batches(students, changes):

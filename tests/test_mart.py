@@ -14,7 +14,10 @@ AS_OF = "2025-01-31"
 
 @pytest.fixture()
 def small(spark):
-    """The hand-worked mart fixture: four employees, three departments."""
+    """Four employees, three departments, six projects; results worked out by hand.
+
+    Names, dates and codes are made up for the test.
+    """
     d = dt.date.fromisoformat
     emp = spark.createDataFrame([
         ("admin0", "Ari", "Analyst", d("2024-01-01"), 100, 10),
@@ -74,7 +77,7 @@ def test_duplicate_department_doubles_count(spark, small):
     ("mart_restore_previous", mp.stored_mart_sql("2025-01-30")),
     ("mart_backfill", mp.mart_history_sql([str(d) for d in jobs.MONTH_ENDS_2024])),
 ])
-def test_against_oracle(spark, request, folder, name, sql):
+def test_matches_sql(spark, request, folder, name, sql):
     path = request.getfixturevalue(folder)
     got = rows(getattr(jobs, name)(spark, path))
     assert same_bag(got, sql_rows(duck(path), sql))

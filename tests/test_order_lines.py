@@ -35,7 +35,7 @@ ORACLES = [
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("name,sql", ORACLES)
-def test_against_oracle(spark, request, folder, name, sql):
+def test_matches_sql(spark, request, folder, name, sql):
     path = request.getfixturevalue(folder)
     assert same_bag(rows(getattr(jobs, name)(spark, path)), sql_rows(duck(path), sql))
 

@@ -11,7 +11,7 @@ CHANGES = "id bigint, name string, value double, type string"
 
 
 def demo(spark, scratch):
-    """The six-row change demo, one version per statement."""
+    """The six-row change demo, one version per statement (made-up students)."""
     t = SnapshotTable(spark, f"{scratch}/students")
     t.create(STUDENTS)
     t.append(spark.createDataFrame([(1, "Yve", 1.0)], STUDENTS))
