@@ -85,3 +85,14 @@ def test_monthly_folders_and_inventory(spark, sf01, scratch):
     files = file_inventory(spark, path).collect()
     assert files and all(r.length > 0 for r in files)
     assert not any(r.path.rsplit("/", 1)[-1][0] in "._" for r in files)
+
+
+def test_inferred_csv_scan(spark, sf01, scratch):
+    from martkit.sources.delimited import read_inferred
+    df = spark.read.parquet(f"{sf01}/order_lines.parquet")
+    write_delimited(df.repartition(2), f"{scratch}/csv")
+    inferred = read_inferred(spark, f"{scratch}/csv")
+    assert inferred.columns == df.columns
+    assert inferred.count() == df.count()
+    types = dict(inferred.dtypes)
+    assert types["order_line_id"] in ("int", "bigint") and types["tax_rate"] == "double"

@@ -109,3 +109,21 @@ def test_failed_write_is_invisible_and_retry_is_clean(spark, scratch):
 def test_restore_copies_no_files(spark, scratch):
     t = demo(spark, scratch)
     assert t.version(9).data_versions == t.version(7).data_versions
+
+
+def test_demo_history_and_detail_jobs(spark, sf01):
+    from conftest import duck
+    from martkit import jobs
+    history = jobs.table_history(spark, sf01).collect()
+    assert [r.version for r in history] == [6, 5, 4, 3, 2, 1, 0]
+    assert [r.operation for r in history] == ["RESTORE", "DELETE", "MERGE", "DELETE", "UPDATE",
+                                              "WRITE", "CREATE TABLE"]
+    con = duck(sf01)
+    n = lambda sql: con.execute(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+    merged = n(sp.change_and_recover_sql())
+    assert [r.num_rows for r in history] == [
+        merged, 0, merged, n(sp.delete_where_sql(sp.UPDATE_WHERE_SQL)),
+        n(sp.UPDATE_WHERE_SQL), n("SELECT * FROM students"), 0]
+    detail = jobs.table_detail(spark, sf01).first()
+    assert (detail.name, detail.current_version, detail.num_rows) == ("students", 6, merged)
+    assert detail.num_files > 0 and detail.location.endswith("/students")

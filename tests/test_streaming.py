@@ -76,3 +76,15 @@ def test_change_stream_equals_batch_merge(spark, sf01, scratch):
                                 table, staging, f"{scratch}/ckpt")
     assert same_bag(rows(again), rows(batch))
     assert table.current_version() == 4
+
+
+def test_watermarked_totals_never_exceed_exact(spark, sf01, scratch):
+    lines = spark.read.parquet(f"{sf01}/order_lines.parquet")
+    for part in chunks(lines, 4):
+        add_file(part, f"{scratch}/in")
+    out = streams.watermark_item_totals(spark, f"{scratch}/in", ORDER_LINES, f"{scratch}/out",
+                                        f"{scratch}/ckpt", lateness="1 hour")
+    exact = {(r[0], r[1]): r[2] for r in duck(sf01).execute(ol.HOURLY_ITEM_TOTALS_SQL).fetchall()}
+    got = {(r.window_start, r.stock_item_id): r.lines for r in out.collect()}
+    assert got and all(k in exact and v <= exact[k] for k, v in got.items())
+    assert len(got) == out.count()
