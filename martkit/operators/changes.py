@@ -98,10 +98,14 @@ def merge_changes(target: DataFrame, changes: DataFrame, key: str, tag: str,
     merged = kept.select(*[
         F.when(is_update, F.col("_skey") if c == key else F.col(f"_s_{c}"))
         .otherwise(F.col(c)).alias(c) for c in cols])
-    target_keys = target.select(F.col(key).alias("_tkey")).filter(F.col("_tkey").isNotNull()) \
-        .distinct()
-    inserts = (src.filter(F.col("_tag").eqNullSafe(F.lit(insert_tag)))
-               .join(target_keys, F.col("_skey") == F.col("_tkey"), "left_anti"))
+    candidates = src.filter(F.col("_tag").eqNullSafe(F.lit(insert_tag)))
+    wanted = candidates.select(F.col("_skey").alias("_tkey")).filter(F.col("_tkey").isNotNull())
+    # Only table keys that some insert names can block it; with a small change
+    # set they are found by a broadcast filter over the table, not a shuffle.
+    target_keys = (target.select(F.col(key).alias("_tkey"))
+                   .join(F.broadcast(wanted) if small_changes else wanted, "_tkey", "left_semi")
+                   .distinct())
+    inserts = candidates.join(target_keys, F.col("_skey") == F.col("_tkey"), "left_anti")
     added = inserts.select(*[(F.col("_skey") if c == key else F.col(f"_s_{c}")).alias(c)
                              for c in cols])
     return merged.unionByName(added)

@@ -25,20 +25,27 @@ def upsert_newest(current: DataFrame, load: DataFrame, key: str, order: str,
     """Merge ``load`` into ``current`` keeping, per key, the newest version.
 
     A loaded version replaces the stored one only when strictly newer, so a
-    late, older version or a reapplied load changes nothing. Only the key and
-    time columns of ``current`` are shuffled (folded map-side to one row per
-    key); its full rows are filtered against the replaced keys, broadcast when
-    the load has at most ``BROADCAST_LOAD_ROWS`` rows (``small_load``, counted
-    when None).
+    late, older version or a reapplied load changes nothing.
+
+    Only stored rows whose key occurs in the load are compared: with a load of
+    at most ``BROADCAST_LOAD_ROWS`` rows (``small_load``, counted when None)
+    its keys are broadcast, so the stored table is filtered where it lies and
+    only the matching keys and times are shuffled; untouched rows pass
+    through without any shuffle.
     """
     cols = current.columns
     newest = newest_per_key(load.select(*cols), key, order)
-    stored = current.groupBy(key).agg(F.max(order).alias("_stored"))
+    if small_load is None:
+        small_load = load.count() <= BROADCAST_LOAD_ROWS
+
+    def sized(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small_load else df
+
+    load_keys = newest.select(key)
+    stored = (current.select(key, order).join(sized(load_keys), key, "left_semi")
+              .groupBy(key).agg(F.max(order).alias("_stored")))
     incoming = (newest.join(stored, key, "left")
                 .filter(F.col("_stored").isNull() | (F.col(order) > F.col("_stored")))
                 .select(*cols))
-    if small_load is None:
-        small_load = load.count() <= BROADCAST_LOAD_ROWS
-    replaced = incoming.select(key)
-    kept = current.join(F.broadcast(replaced) if small_load else replaced, key, "left_anti")
+    kept = current.join(sized(incoming.select(key)), key, "left_anti")
     return kept.unionByName(incoming)

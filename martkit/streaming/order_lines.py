@@ -19,6 +19,10 @@ from martkit.plans.order_lines import EDIT_TIME, LINE_KEY, current_lines
 from martkit.snapshots import SnapshotTable
 from martkit.streaming.common import file_stream, once_per_batch, run_available
 
+# Batches touching at most this many (hour, item) groups have their group
+# keys broadcast when merged into the stored totals.
+BROADCAST_GROUPS = 500_000
+
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("stock_item_id", T.IntegerType()),
@@ -35,15 +39,26 @@ def hourly_partials(lines: DataFrame) -> DataFrame:
                  F.sum("quantity").cast("bigint").alias("quantity")))
 
 
-def add_totals(stored: DataFrame, partial: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored totals plus a batch's partial totals; a sum stays NULL only if both are."""
-    both = stored.alias("s").join(partial.alias("p"), keys, "full")
+def add_totals(stored: DataFrame, partial: DataFrame, keys: list[str],
+               small_partial: bool = True) -> DataFrame:
+    """Stored totals plus a batch's partial totals; a sum stays NULL only if both are.
+
+    Only stored rows of the groups the batch touched are joined; with a small
+    batch its group keys are broadcast, so untouched stored rows pass through
+    without a shuffle.
+    """
+    touched = partial.select(*keys)
+    if small_partial:
+        touched = F.broadcast(touched)
+    untouched = stored.join(touched, keys, "left_anti")
+    both = (stored.join(touched, keys, "left_semi").alias("s")
+            .join(partial.alias("p"), keys, "full"))
 
     def plus(c: str):
         return (F.when(F.col(f"s.{c}").isNull() & F.col(f"p.{c}").isNull(), F.lit(None))
                 .otherwise(F.coalesce(F.col(f"s.{c}"), F.lit(0))
                            + F.coalesce(F.col(f"p.{c}"), F.lit(0))).cast("bigint").alias(c))
-    return both.select(*keys, plus("lines"), plus("quantity"))
+    return untouched.unionByName(both.select(*keys, plus("lines"), plus("quantity")))
 
 
 def hourly_item_totals(spark: SparkSession, source: str, schema: T.StructType,
@@ -59,7 +74,9 @@ def hourly_item_totals(spark: SparkSession, source: str, schema: T.StructType,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new, tag = once_per_batch(table, "hourly", batch_id)
         if new:
-            table.overwrite(add_totals(table.read(), hourly_partials(batch), keys),
+            partial = hourly_partials(batch)
+            small = partial.count() <= BROADCAST_GROUPS
+            table.overwrite(add_totals(table.read(), partial, keys, small),
                             operation="STREAMING UPDATE", params=tag)
 
     run_available(file_stream(spark, source, schema), on_batch, checkpoint)
@@ -104,8 +121,17 @@ def ingest_distinct(spark: SparkSession, source: str, schema: T.StructType,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new, tag = once_per_batch(table, "ingest", batch_id)
         if new:
-            fresh = (batch.dropDuplicates(keys)
-                     .join(table.read().select(*keys), keys, "left_anti"))
+            # A repeat carries the same edit time, so only landed rows inside
+            # the batch's time range can match; that range is pushed into the
+            # Parquet scan and prunes row groups by their statistics.
+            text = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+            low, high = batch.agg(F.date_format(F.min(EDIT_TIME), text),
+                                  F.date_format(F.max(EDIT_TIME), text)).first()
+            landed = table.read().select(*keys)
+            if low is not None:
+                landed = landed.filter(F.col(EDIT_TIME).between(
+                    F.lit(low).cast("timestamp_ntz"), F.lit(high).cast("timestamp_ntz")))
+            fresh = batch.dropDuplicates(keys).join(landed, keys, "left_anti")
             table.append(fresh, operation="STREAMING UPDATE", params=tag)
 
     run_available(file_stream(spark, source, schema), on_batch, checkpoint)
