@@ -8,10 +8,11 @@ any length resolve in about log2(length) rounds of one join each, and a node
 that has not resolved after log2(N) + 1 rounds can only be on, or lead into,
 a cycle.
 
-Every round's state is checkpointed to the shared checkpoint folder, so the
+Every round's output is checkpointed to the shared checkpoint folder, so the
 lineage stays one round long and a lost executor recomputes one round only.
 The join key of a round is the pointer; many nodes pointing at one head
-office make that key hot, which adaptive execution splits as a skewed join.
+office make that key hot, which adaptive execution splits as a skewed join,
+and most such nodes resolve in the first round.
 """
 
 from __future__ import annotations
@@ -31,47 +32,57 @@ def resolve_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     itself, or names no node; that node is the root and ``depth`` counts the
     moves made. Nodes on or leading into a cycle get NULL root and depth.
     ``key`` must be unique in ``nodes``.
+
+    Resolved nodes are written once, in the round that resolves them; only
+    the shrinking set of unresolved nodes is carried from round to round, and
+    each round joins it to the node table with an inner join, so a small set
+    is broadcast and the node table is not shuffled.
     """
     spark = nodes.sparkSession
     shared_root(spark)
     root_col = f"root_{key}"
     ids = nodes.select(F.col(key).alias("_target")).filter(F.col("_target").isNotNull())
-    edges = (nodes.select(key, parent)
+    first = (nodes.select(key, parent)
              .join(ids, F.col(parent) == F.col("_target"), "left")
              .select(key, F.when(F.col("_target").isNotNull() & (F.col(parent) != F.col(key)),
-                                 F.col(parent)).alias("_ptr")))
-    state = edges.select(
-        key,
-        F.col("_ptr"),
-        F.when(F.col("_ptr").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("_dist"),
-        F.when(F.col("_ptr").isNull(), F.col(key)).alias("_root"),
-        F.when(F.col("_ptr").isNull(), F.lit(0)).alias("_depth"),
-        F.col("_ptr").isNull().alias("_done"),
-    ).checkpoint()
+                                 F.col(parent)).alias("_ptr"))
+             .checkpoint())
+    resolved = [first.filter(F.col("_ptr").isNull())
+                .select(key, F.col(key).alias("_root"), F.lit(0).alias("_depth"))]
+    active = first.filter(F.col("_ptr").isNotNull()).select(key, "_ptr", F.lit(1).alias("_dist"))
 
-    total = state.count()
+    total = first.count()
     rounds = math.ceil(math.log2(max(total, 2))) + 1
-    active = state.filter(~F.col("_done")).count()
-    while active and rounds:
-        lookup = state.select(F.col(key).alias("_lid"), F.col("_ptr").alias("_lptr"),
-                              F.col("_dist").alias("_ldist"), F.col("_root").alias("_lroot"),
-                              F.col("_depth").alias("_ldepth"), F.col("_done").alias("_ldone"))
-        stepped = (state.filter(~F.col("_done"))
-                   .join(lookup, F.col("_ptr") == F.col("_lid"), "left")
+    remaining = active.count()
+    while remaining and rounds:
+        done = [r.select(F.col(key).alias("_lid"), F.lit(None).cast(first.schema[key].dataType)
+                         .alias("_lptr"), F.lit(None).cast("int").alias("_ldist"),
+                         F.col("_root").alias("_lroot"), F.col("_depth").alias("_ldepth"))
+                for r in resolved]
+        lookup = active.select(F.col(key).alias("_lid"), F.col("_ptr").alias("_lptr"),
+                               F.col("_dist").alias("_ldist"),
+                               F.lit(None).cast(first.schema[key].dataType).alias("_lroot"),
+                               F.lit(None).cast("int").alias("_ldepth"))
+        for part in done:
+            lookup = lookup.unionByName(part)
+        stepped = (lookup.join(active, F.col("_lid") == F.col("_ptr"), "inner")
                    .select(key,
-                           F.when(~F.col("_ldone"), F.col("_lptr")).alias("_ptr"),
-                           F.when(~F.col("_ldone"), F.col("_dist") + F.col("_ldist"))
-                           .alias("_dist"),
-                           F.when(F.col("_ldone"), F.col("_lroot")).alias("_root"),
-                           F.when(F.col("_ldone"), F.col("_dist") + F.col("_ldepth"))
-                           .alias("_depth"),
-                           F.col("_ldone").alias("_done")))
-        state = state.filter(F.col("_done")).unionByName(stepped).checkpoint()
-        active = state.filter(~F.col("_done")).count()
+                           F.col("_lroot").isNotNull().alias("_hit"),
+                           F.col("_lptr"), (F.col("_dist") + F.col("_ldist")).alias("_next"),
+                           F.col("_lroot"), (F.col("_dist") + F.col("_ldepth")).alias("_total"))
+                   .checkpoint())
+        resolved.append(stepped.filter(F.col("_hit"))
+                        .select(key, F.col("_lroot").alias("_root"),
+                                F.col("_total").alias("_depth")))
+        active = stepped.filter(~F.col("_hit")).select(
+            key, F.col("_lptr").alias("_ptr"), F.col("_next").alias("_dist"))
+        remaining = active.count()
         rounds -= 1
-    return state.select(key,
-                        F.when(F.col("_done"), F.col("_root")).alias(root_col),
-                        F.when(F.col("_done"), F.col("_depth")).cast("int").alias("depth"))
+    out = active.select(key, F.lit(None).cast(first.schema[key].dataType).alias("_root"),
+                        F.lit(None).cast("int").alias("_depth"))
+    for part in resolved:
+        out = out.unionByName(part)
+    return out.select(key, F.col("_root").alias(root_col), F.col("_depth").cast("int").alias("depth"))
 
 
 BILL_TO_ROOTS_SQL = """
