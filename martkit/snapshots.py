@@ -111,7 +111,18 @@ class SnapshotTable:
         """Forget the cached log, so the next call reads it again."""
         self._log = None
 
+    def _log_exists(self) -> bool | None:
+        """Whether the log folder exists, or None when the file system cannot be asked."""
+        try:
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._log_dir)
+            return bool(path.getFileSystem(conf).exists(path))
+        except Exception:
+            return None
+
     def _read_log(self) -> list[Version]:
+        if self._log_exists() is False:
+            return []
         try:
             rows = (self.spark.read.schema(LOG_SCHEMA).json(self._log_dir)
                     .select(*LOG_SCHEMA.names).collect())
