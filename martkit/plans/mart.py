@@ -37,13 +37,26 @@ MART_COLUMNS = ["emp_id", "emp_name", "job", "hire_date", "days_employed", "dept
                 "refreshed_on"]
 
 
-def as_date(value: dt.date | str) -> Column:
-    """A date literal from a ``date`` or ISO text."""
+# Korean column labels of the mart as the reporting tool shows it, in column
+# order (the project count's label is written with spaces in the preview).
+MART_LABELS = ["사원번호", "사원명", "직무", "입사일", "입사일수", "부서코드", "부서명",
+               "부서위치", "진행프로젝트수", "누적상여금", "최종상여금지급일", "스케쥴최종수행일"]
+
+
+def as_date(value: dt.date | str | None) -> Column:
+    """A date literal from a ``date`` or ISO text; None means the day of the run."""
+    if value is None:
+        return F.current_date()
     if isinstance(value, str):
         value = dt.date.fromisoformat(value)
     return F.lit(value)
 
 
+def labelled(mart: DataFrame) -> DataFrame:
+    """The mart (or stored mart) with the reporting tool's Korean column labels."""
+    return mart.select(*[F.col(c).alias(label) for c, label in zip(MART_COLUMNS, MART_LABELS)])
+
+
 def department_side(departments: DataFrame) -> DataFrame:
     """One row per department code: its row count and greatest name and city."""
     return (departments.filter(F.col("dept_id").isNotNull())
@@ -103,8 +116,8 @@ def mart_from_sides(emp: DataFrame, counts: DataFrame, as_of: Column) -> DataFra
 
 
 def employee_mart(employees: DataFrame, departments: DataFrame, projects: DataFrame,
-                  as_of: dt.date | str, sort: bool = True) -> DataFrame:
-    """The mart for run date ``as_of``, sorted by ``emp_id`` unless ``sort`` is off."""
+                  as_of: dt.date | str | None = None, sort: bool = True) -> DataFrame:
+    """The mart for run date ``as_of`` (default today), sorted by ``emp_id`` unless ``sort`` is off."""
     mart = mart_from_sides(employee_side(employees, departments), editor_counts(projects),
                            as_date(as_of))
     return mart.orderBy("emp_id") if sort else mart

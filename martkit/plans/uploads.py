@@ -103,7 +103,7 @@ def generate_projects(spark: SparkSession, n: int, seed: int, as_of: dt.date | s
     editor ``admin`` plus a digit; both dates are ``as_of`` as text. Rows depend
     only on (seed, row number), never on the number of tasks.
     """
-    day = F.lit(str(as_of))
+    day = F.date_format(F.lit(dt.date.fromisoformat(str(as_of))), "yyyy-MM-dd")
     row = F.col("id")
     return spark.range(n).select(
         distinct_draw(row, seed, "code", CODE_ALPHABET, 7).alias("proj_code"),

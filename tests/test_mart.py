@@ -151,3 +151,20 @@ def test_increment_equals_full_refresh(spark, sf01, scratch):
     mp.apply_project_increment(table, emp, dept, proj.filter(~early), "h2")
     mp.apply_project_increment(table, emp, dept, proj.filter(~early), "h2")
     assert same_bag(rows(table.read()), sql_rows(duck(sf01), mp.stored_mart_sql(AS_OF)))
+
+
+def test_labels_survive_storage(spark, small, scratch):
+    emp, dept, proj = small
+    shown = mp.labelled(mp.employee_mart(emp, dept, proj, "2024-01-31"))
+    assert shown.columns[0] == "사원번호" and len(shown.columns) == 12
+    table = SnapshotTable(spark, f"{scratch}/labelled")
+    table.create(shown.schema)
+    table.append(shown)
+    assert table.read().columns == shown.columns
+    assert rows(table.read().orderBy("사원번호")) == rows(shown)
+
+
+def test_default_run_date_is_today(spark, small):
+    emp, dept, proj = small
+    got = mp.employee_mart(emp, dept, proj).first()
+    assert got.refreshed_on == dt.date.today()
