@@ -19,6 +19,7 @@ a handful of rows per version and is the only thing brought to the driver.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -111,15 +112,56 @@ class SnapshotTable:
         """Forget the cached log, so the next call reads it again."""
         self._log = None
 
-    def _log_exists(self) -> bool | None:
-        """Whether the log folder exists, or None when the file system cannot be asked."""
+    def _file_system(self):
+        """The Hadoop file system of the table and its ``Path`` class, or None.
+
+        Used for the log only: existence checks and writing one small line,
+        which would otherwise each cost a Spark job. None under clients that
+        cannot reach the JVM, which then fall back to Spark readers and writers.
+        """
         try:
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._log_dir)
-            return bool(path.getFileSystem(conf).exists(path))
+            sc = self.spark.sparkContext
+            path_class = sc._jvm.org.apache.hadoop.fs.Path
+            fs = path_class(self.location).getFileSystem(sc._jsc.hadoopConfiguration())
+            return fs, path_class
         except Exception:
             return None
 
+    def _log_exists(self) -> bool | None:
+        """Whether the log folder exists, or None when the file system cannot be asked."""
+        handle = self._file_system()
+        if handle is None:
+            return None
+        fs, path_class = handle
+        return bool(fs.exists(path_class(self._log_dir)))
+
+    def _write_log_line(self, number: int, record: dict) -> None:
+        """Publish the log line of version ``number``.
+
+        The line is written to a hidden file and renamed into ``v=<number>/``;
+        the rename fails if another writer already committed that version.
+        """
+        handle = self._file_system()
+        if handle is None:
+            line = [record[f.name] for f in LOG_SCHEMA.fields]
+            line[2] = datetime.fromisoformat(record["written_at"].rstrip("Z"))
+            (self.spark.createDataFrame([tuple(line)], LOG_SCHEMA).coalesce(1)
+             .write.mode("errorifexists").json(f"{self._log_dir}/v={number}"))
+            return
+        fs, path_class = handle
+        pending = path_class(f"{self._log_dir}/_pending-{uuid.uuid4().hex}.json")
+        out = fs.create(pending, False)
+        try:
+            out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+        finally:
+            out.close()
+        folder = path_class(f"{self._log_dir}/v={number}")
+        fs.mkdirs(folder)
+        if not fs.rename(pending, path_class(f"{self._log_dir}/v={number}/line.json")):
+            fs.delete(pending, False)
+            raise RuntimeError(f"version {number} of table {self.name} was committed by "
+                               "another writer")
+
     def _read_log(self) -> list[Version]:
         if self._log_exists() is False:
             return []
@@ -166,14 +208,12 @@ class SnapshotTable:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         if entries and entries[-1].written_at and now < entries[-1].written_at:
             now = entries[-1].written_at
-        line = (number, operation, now, data_versions, rows_added, num_rows,
-                schema.json(), json.dumps(params or {}, sort_keys=True))
-        # Built from literals, so writing it needs no Python worker.
-        values = [F.lit(v) if not isinstance(v, list)
-                  else F.array(*[F.lit(x) for x in v]) for v in line]
-        (self.spark.range(0, 1, 1, 1).select([v.cast(f.dataType).alias(f.name)
-                                     for v, f in zip(values, LOG_SCHEMA.fields)])
-         .write.mode("overwrite").json(f"{self._log_dir}/v={number}"))
+        record = {"version": number, "operation": operation,
+                  "written_at": now.isoformat(timespec="microseconds") + "Z",
+                  "data_versions": list(data_versions), "rows_added": rows_added,
+                  "num_rows": num_rows, "schema_json": schema.json(),
+                  "params": json.dumps(params or {}, sort_keys=True)}
+        self._write_log_line(number, record)
         self._log = entries + [Version(number, operation, now, list(data_versions), rows_added,
                                        num_rows, schema, dict(params or {}))]
         return number
