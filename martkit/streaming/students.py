@@ -11,7 +11,6 @@ merge version records, so a restart neither skips nor repeats a batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.plans.students import STUDENT_COLUMNS, merge_batch
@@ -57,7 +56,3 @@ def merge_change_stream(spark: SparkSession, students: DataFrame, source: str,
     _merge_ready(table, staging, final=True)
     return table.read()
 
-
-def staged_batches(staging: SnapshotTable) -> DataFrame:
-    """Rows per staged change batch, for monitoring a running merge."""
-    return staging.read().groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
