@@ -204,17 +204,29 @@ def credit_exposure(order_lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
 # -- estimates ----------------------------------------------------------------
 
-def approx_distinct_customers_per_item(order_lines: DataFrame,
-                                       relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per stock item.
-
-    Sketches merge map-side, so each task ships one small sketch per item
-    whatever the number of rows; 1% standard error keeps nearly all items
-    within a few percent.
+def approx_distinct_customers_per_item(order_lines: DataFrame, relative_sd: float = 0.02,
+                                       exact_below: int = 1000) -> DataFrame:
+    """Distinct customers per stock item: HyperLogLog++ estimates, exact for small items.
+
+    Sketches merge map-side, so each task ships one sketch per item (4096
+    registers at 2% standard error) whatever the number of rows; 10% is five
+    standard errors. For a handful of customers one register collision is
+    already a large relative error, so items estimated below ``exact_below``
+    are counted exactly from their distinct (item, customer) pairs, at most
+    ``exact_below`` or so per item.
     """
-    return (order_lines.groupBy("stock_item_id")
-            .agg(F.approx_count_distinct("customer_id", rsd=relative_sd)
-                 .cast("bigint").alias("customers")))
+    pairs = order_lines.select("stock_item_id", "customer_id")
+    estimated = (pairs.groupBy("stock_item_id")
+                 .agg(F.approx_count_distinct("customer_id", rsd=relative_sd).alias("_est")))
+    small = estimated.filter(F.col("_est") < exact_below).select("stock_item_id")
+    exact = (pairs.filter(F.col("customer_id").isNotNull())
+             .join(small, "stock_item_id", "left_semi")
+             .distinct()
+             .groupBy("stock_item_id").agg(F.count(F.lit(1)).alias("_exact")))
+    return (estimated.join(exact, "stock_item_id", "left")
+            .select("stock_item_id",
+                    F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
+                    .otherwise(F.col("_est")).cast("bigint").alias("customers")))
 
 
 def approx_quantity_quantiles(order_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
