@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.session import shared_root
+
 # Loads up to this many rows are broadcast when filtering the stored table.
 BROADCAST_LOAD_ROWS = 500_000
 
@@ -37,6 +39,11 @@ def upsert_newest(current: DataFrame, load: DataFrame, key: str, order: str,
     newest = newest_per_key(load.select(*cols), key, order)
     if small_load is None:
         small_load = load.count() <= BROADCAST_LOAD_ROWS
+    if not small_load:
+        # Used by three branches below; a large load is ranked once and kept
+        # in the shared checkpoint folder instead of being ranked three times.
+        shared_root(current.sparkSession)
+        newest = newest.checkpoint()
 
     def sized(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small_load else df
