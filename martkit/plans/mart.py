@@ -146,18 +146,25 @@ def refresh_mart(table: SnapshotTable, employees: DataFrame, departments: DataFr
                            params={"as_of": str(as_of)}, by_position=True)
 
 
+def department_matches(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per employee key, the number of (employee row, department row) pairs."""
+    return employee_side(employees, departments).select("emp_id", "dept_matches")
+
+
 def apply_project_increment(table: SnapshotTable, employees: DataFrame, departments: DataFrame,
-                            increment: DataFrame, increment_id: str) -> int:
+                            increment: DataFrame, increment_id: str,
+                            matches: DataFrame | None = None) -> int:
     """Add the projects of one increment to the stored mart as one new version.
 
     Only employees edited in the increment change: their count grows by
     (their department matches) x (new coded projects). Every other row keeps
     its stored values. An increment already recorded under ``increment_id``
-    is skipped, so applying it twice changes nothing.
+    is skipped, so applying it twice changes nothing. ``matches`` may carry
+    ``department_matches`` computed once for many increments.
     """
     if increment_id in table.applied("increment"):
         return table.current_version()
-    emp = employee_side(employees, departments).select("emp_id", "dept_matches")
+    emp = matches if matches is not None else department_matches(employees, departments)
     new = editor_counts(increment)
     delta = (emp.join(new, emp["emp_id"] == new["last_edited_by"], "inner")
              .select("emp_id", (F.col("dept_matches") * F.col("coded_projects")).alias("_delta")))

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.plans.mart import apply_project_increment, refresh_mart
+from martkit.plans.mart import apply_project_increment, department_matches, refresh_mart
 from martkit.schemas import PROJECTS
+from martkit.session import shared_root
 from martkit.snapshots import SnapshotTable
 from martkit.streaming.common import file_stream, run_available
 
@@ -26,8 +27,14 @@ def stream_mart_refresh(spark: SparkSession, employees: DataFrame, departments:
                                               for f in PROJECTS.fields])
         refresh_mart(table, employees, departments, no_projects, as_of)
 
+    # The employee side does not change while projects stream in: compute it
+    # once, keep it in the shared checkpoint folder, reuse it every batch.
+    shared_root(spark)
+    matches = department_matches(employees, departments).checkpoint()
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_project_increment(table, employees, departments, batch, f"projects:{batch_id}")
+        apply_project_increment(table, employees, departments, batch, f"projects:{batch_id}",
+                                matches=matches)
 
     run_available(file_stream(spark, source, PROJECTS), on_batch, checkpoint)
     return table.read()
