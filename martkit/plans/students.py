@@ -143,3 +143,43 @@ def merge_batch_sql(table: str = "SELECT * FROM students", batch: int = 1) -> st
 
 def change_and_recover_sql() -> str:
     return merge_batch_sql(delete_where_sql(UPDATE_WHERE_SQL), 1)
+
+# Every batch in order, per id: the table's rows for an id are either its
+# original rows, or k copies of the values of the last update or insert.
+APPLY_CHANGE_BATCHES_SQL = """
+WITH RECURSIVE
+src AS (
+  SELECT batch_id, id, name, value, type
+  FROM (SELECT DISTINCT * FROM student_changes WHERE id IS NOT NULL)
+  QUALIFY changed_at = max(changed_at) OVER (PARTITION BY batch_id, id)),
+last_batch AS (SELECT max(batch_id) AS b FROM student_changes),
+start AS (
+  SELECT id, count(*) AS k FROM students WHERE id IS NOT NULL GROUP BY id
+  UNION ALL
+  SELECT DISTINCT id, 0 FROM src
+  WHERE id NOT IN (SELECT id FROM students WHERE id IS NOT NULL)),
+walk(b, id, k, replaced, name, value) AS (
+  SELECT 0, id, k, false, CAST(NULL AS VARCHAR), CAST(NULL AS DOUBLE) FROM start
+  UNION ALL
+  SELECT w.b + 1, w.id,
+    CASE WHEN w.k > 0 AND c.type = 'delete' THEN 0
+         WHEN w.k = 0 AND c.type = 'insert' THEN 1 ELSE w.k END,
+    CASE WHEN (w.k > 0 AND c.type = 'update') OR (w.k = 0 AND c.type = 'insert') THEN true
+         ELSE w.replaced END,
+    CASE WHEN (w.k > 0 AND c.type = 'update') OR (w.k = 0 AND c.type = 'insert') THEN c.name
+         ELSE w.name END,
+    CASE WHEN (w.k > 0 AND c.type = 'update') OR (w.k = 0 AND c.type = 'insert') THEN c.value
+         ELSE w.value END
+  FROM walk w LEFT JOIN src c ON c.id = w.id AND c.batch_id = w.b + 1
+  WHERE w.b < (SELECT b FROM last_batch)),
+final AS (SELECT * FROM walk WHERE b = (SELECT b FROM last_batch))
+SELECT s.id, s.name, s.value FROM students s JOIN final f ON s.id = f.id
+WHERE f.k > 0 AND NOT f.replaced
+UNION ALL
+SELECT f.id, f.name, f.value FROM final f, unnest(range(f.k)) AS copies(n)
+WHERE f.k > 0 AND f.replaced
+UNION ALL
+SELECT id, name, value FROM students WHERE id IS NULL
+UNION ALL
+SELECT id, name, value FROM student_changes WHERE id IS NULL AND type = 'insert'
+"""

@@ -24,6 +24,7 @@ SOURCE = "id bigint, name string, value double, type string"
     ("restore_version", sp.UPDATE_WHERE_SQL),
     ("delete_all", "SELECT * FROM students WHERE false"),
     ("students_change_and_recover", sp.change_and_recover_sql()),
+    ("apply_change_batches", sp.APPLY_CHANGE_BATCHES_SQL),
 ])
 def test_matches_sql(spark, request, folder, name, sql):
     path = request.getfixturevalue(folder)
