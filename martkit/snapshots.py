@@ -315,6 +315,12 @@ class SnapshotTable:
             return self._empty(entry.schema)
         return self.spark.read.schema(entry.schema).parquet(self._data_dir(version))
 
+    def register_view(self, view: str | None = None, version: int | None = None) -> str:
+        """Expose the table (or one version) to ``spark.sql`` as a temporary view."""
+        view = view or self.name
+        self.read(version).createOrReplaceTempView(view)
+        return view
+
     def history(self) -> DataFrame:
         """One row per version, newest first."""
         rows = [(e.version, e.operation, e.num_rows, e.written_at)

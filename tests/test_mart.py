@@ -168,3 +168,14 @@ def test_default_run_date_is_today(spark, small):
     emp, dept, proj = small
     got = mp.employee_mart(emp, dept, proj).first()
     assert got.refreshed_on == dt.date.today()
+
+
+def test_nightly_command_and_sql_view(spark, sf01, scratch):
+    from martkit.cli import main
+    assert main(["nightly", "--data", sf01, "--tables", scratch, "--as-of", AS_OF]) == 0
+    assert main(["nightly", "--data", sf01, "--tables", scratch, "--as-of", AS_OF]) == 0
+    table = SnapshotTable(spark, f"{scratch}/dept_project_report")
+    assert [v.version for v in table.versions()] == [0, 1, 2]
+    table.register_view("dept_report")
+    got = rows(spark.sql("SELECT * FROM dept_report"))
+    assert same_bag(got, sql_rows(duck(sf01), mp.projects_by_department_sql(AS_OF)))
