@@ -202,6 +202,10 @@ def customer_credit_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return lines.credit_exposure(_lines(spark, folder), _accounts(spark, folder))
 
 
+def late_order_line_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.late_arrivals(_lines(spark, folder))
+
+
 def order_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return lines.dedup(_lines(spark, folder))
 

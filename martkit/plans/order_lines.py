@@ -202,6 +202,39 @@ def credit_exposure(order_lines: DataFrame, accounts: DataFrame) -> DataFrame:
                          (value > F.col("credit_limit")).alias("over_limit"))
 
 
+def late_arrivals(order_lines: DataFrame, tolerance_seconds: int = 3600,
+                  chunk_rows: int = 1_000_000) -> DataFrame:
+    """Rows that arrived after a row edited more than ``tolerance_seconds`` later.
+
+    Arrival order is storage order: file name, then position in the file, so
+    ``order_lines`` must be a direct file scan. The latest edit time seen
+    before each row is a running maximum over that order, computed as a
+    two-level prefix: every chunk of ``chunk_rows`` stored rows gets its own
+    maximum (one small row per chunk), the maxima are carried forward across
+    chunks, and within a chunk a window ordered by position finishes the job.
+    No task holds more than one chunk. The result shows how late rows are,
+    which is what a streaming watermark's lateness limit must cover.
+    """
+    pos = order_lines.select(
+        LINE_KEY, EDIT_TIME,
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+        F.floor(F.col("_metadata.row_index") / chunk_rows).alias("_chunk"))
+    chunk_max = pos.groupBy("_file", "_chunk").agg(F.max(EDIT_TIME).alias("_chunk_max"))
+    carried = chunk_max.withColumn("_before_chunk", F.max("_chunk_max").over(
+        Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)))
+    within = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(
+        Window.unboundedPreceding, -1)
+    seen = (pos.join(carried.select("_file", "_chunk", "_before_chunk"), ["_file", "_chunk"])
+            .withColumn("_before_row", F.max(EDIT_TIME).over(within)))
+    prior = F.greatest(F.col("_before_chunk"), F.col("_before_row"))
+    late_by = (F.unix_micros(prior.cast("timestamp"))
+               - F.unix_micros(F.col(EDIT_TIME).cast("timestamp"))) / 1_000_000
+    return (seen.select(LINE_KEY, EDIT_TIME, prior.alias("latest_seen_before"),
+                        F.floor(late_by).cast("bigint").alias("late_by_seconds"))
+            .filter(F.col("late_by_seconds") > tolerance_seconds))
+
+
 # -- estimates ----------------------------------------------------------------
 
 def approx_distinct_customers_per_item(order_lines: DataFrame, relative_sd: float = 0.02,

@@ -125,3 +125,20 @@ def test_checked_split(spark, sf01, scratch):
     assert clean.filter(F.col("price").isNull()).count() == 0
     assert rejected.filter(F.col("reason").isNull()).count() == 0
     assert set(rejected.columns) == set(ORDER_LINES.names) | {"reason"}
+
+
+def test_late_arrivals_match_a_sequential_scan(spark, sf01):
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{sf01}/order_lines.parquet",
+                          columns=["order_line_id", "last_edited_when"]).to_pylist()
+    expected, latest = [], None
+    for row in table:
+        ts = row["last_edited_when"]
+        if latest is not None and (latest - ts).total_seconds() > 3600:
+            expected.append((row["order_line_id"], int((latest - ts).total_seconds() // 1)))
+        latest = ts if latest is None or ts > latest else latest
+    df = spark.read.parquet(f"{sf01}/order_lines.parquet")
+    got = [(r.order_line_id, r.late_by_seconds)
+           for r in ol.late_arrivals(df, chunk_rows=997).collect()]
+    assert sorted(got) == sorted(expected)
+    assert expected
