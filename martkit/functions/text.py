@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +29,32 @@ def parse_price(text: Column) -> Column:
 def month_text(ts: Column) -> Column:
     """``yyyy-MM`` of a timestamp."""
     return F.date_format(ts, "yyyy-MM")
+
+
+def wall_clock(value: dt.datetime | str) -> Column:
+    """A ``timestamp_ntz`` literal, built from text so no time zone is applied."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return wall_clock("1970-01-01 00:00:00")
+
+
+def wall_clock_as_utc(ts: Column) -> Column:
+    """The instant whose UTC reading is the wall-clock time ``ts`` (``timestamp_ntz``).
+
+    Event-time operators need instants. The epoch microseconds are built from
+    the calendar fields, which involve no time zone, so hour boundaries stay on
+    whole wall-clock hours in any session time zone, daylight-saving gaps
+    included.
+    """
+    days = F.unix_date(F.to_date(ts)).cast("bigint")
+    whole = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    micros = whole * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return F.timestamp_micros(micros)
+
+
+def utc_as_wall_clock(instant: Column) -> Column:
+    """Inverse of ``wall_clock_as_utc``: the UTC reading of an instant, as ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())

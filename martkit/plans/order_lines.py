@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.text import month_text, parse_price
+from martkit.functions.text import month_text, parse_price, wall_clock_as_utc
 from martkit.operators.chains import BILL_TO_ROOTS_SQL
 from martkit.operators.versions import upsert_newest
 from martkit.schemas import ORDER_LINES
@@ -228,8 +228,8 @@ def late_arrivals(order_lines: DataFrame, tolerance_seconds: int = 3600,
     seen = (pos.join(carried.select("_file", "_chunk", "_before_chunk"), ["_file", "_chunk"])
             .withColumn("_before_row", F.max(EDIT_TIME).over(within)))
     prior = F.greatest(F.col("_before_chunk"), F.col("_before_row"))
-    late_by = (F.unix_micros(prior.cast("timestamp"))
-               - F.unix_micros(F.col(EDIT_TIME).cast("timestamp"))) / 1_000_000
+    late_by = (F.unix_micros(wall_clock_as_utc(prior))
+               - F.unix_micros(wall_clock_as_utc(F.col(EDIT_TIME)))) / 1_000_000
     return (seen.select(LINE_KEY, EDIT_TIME, prior.alias("latest_seen_before"),
                         F.floor(late_by).cast("bigint").alias("late_by_seconds"))
             .filter(F.col("late_by_seconds") > tolerance_seconds))

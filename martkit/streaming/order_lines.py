@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martkit.functions.text import utc_as_wall_clock, wall_clock_as_utc
 from martkit.operators.versions import upsert_newest
 from martkit.plans.order_lines import EDIT_TIME, LINE_KEY, current_lines
 from martkit.snapshots import SnapshotTable
@@ -91,14 +92,14 @@ def watermark_item_totals(spark: SparkSession, source: str, schema: T.StructType
     still open. Closed hours are appended to a Parquet folder by the
     exactly-once file sink.
     """
-    # Watermarks need zoned timestamps; edit times are wall-clock, read as UTC.
+    # Watermarks need instants; edit times are wall-clock, read as UTC.
     totals = (file_stream(spark, source, schema)
-              .withColumn("_event", F.col(EDIT_TIME).cast("timestamp"))
+              .withColumn("_event", wall_clock_as_utc(F.col(EDIT_TIME)))
               .withWatermark("_event", lateness)
               .groupBy(F.window("_event", "1 hour"), "stock_item_id")
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.sum("quantity").cast("bigint").alias("quantity"))
-              .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+              .select(utc_as_wall_clock(F.col("window.start")).alias("window_start"),
                       "stock_item_id", "lines", "quantity"))
     query = (totals.writeStream.format("parquet").outputMode("append")
              .option("path", output).option("checkpointLocation", checkpoint)

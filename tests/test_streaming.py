@@ -88,3 +88,19 @@ def test_watermarked_totals_never_exceed_exact(spark, sf01, scratch):
     got = {(r.window_start, r.stock_item_id): r.lines for r in out.collect()}
     assert got and all(k in exact and v <= exact[k] for k, v in got.items())
     assert len(got) == out.count()
+
+
+def test_wall_clock_round_trip_in_any_zone(spark):
+    import datetime as dt
+    from martkit.functions.text import utc_as_wall_clock, wall_clock_as_utc
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 31, 2, 30, 0, 123456),)], "t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(utc_as_wall_clock(F.window(wall_clock_as_utc("t"), "1 hour").start)
+                            .alias("h"), utc_as_wall_clock(wall_clock_as_utc("t")).alias("t")).first()
+            assert row.h == dt.datetime(2024, 3, 31, 2, 0)
+            assert row.t == dt.datetime(2024, 3, 31, 2, 30, 0, 123456)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
