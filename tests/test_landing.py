@@ -68,7 +68,7 @@ def test_reconcile_finds_differences(spark, sf01):
 
 
 def test_describe(spark):
-    got = [tuple(r)[:3] for r in describe(ORDER_LINES, spark).collect()]
+    got = [tuple(r)[:3] for r in describe(spark, ORDER_LINES).collect()]
     assert got[0] == (1, "order_line_id", "bigint")
     assert got[-1] == (13, "last_edited_when", "timestamp_ntz")
 
