@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
 from martkit.snapshots import SnapshotTable
@@ -28,17 +29,23 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def run_available(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
-                  checkpoint: str) -> None:
-    """Process everything available now through ``on_batch``, then stop.
+                  checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Feed the stream's micro-batches to ``on_batch``.
+
+    With ``every`` None, process everything available now, then stop (a
+    scheduled run). Otherwise start a query that runs a micro-batch every
+    ``every`` (for example ``"1 minute"``) and return it.
 
     Offsets and the files each micro-batch read are kept in ``checkpoint``; a
     restart re-runs an interrupted micro-batch with the same id and the same
     files, and ``on_batch`` makes that replay a no-op once committed.
     """
-    query = (stream.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
 def once_per_batch(table: SnapshotTable, stream_name: str, batch_id: int) -> tuple[bool, dict]:

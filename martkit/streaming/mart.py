@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from martkit.plans.mart import apply_project_increment, department_matches, refresh_mart
 from martkit.schemas import PROJECTS
@@ -16,7 +17,8 @@ from martkit.streaming.common import file_stream, run_available
 
 def stream_mart_refresh(spark: SparkSession, employees: DataFrame, departments: DataFrame,
                         source: str, table: SnapshotTable, checkpoint: str,
-                        as_of: dt.date | str) -> DataFrame:
+                        as_of: dt.date | str,
+                        every: str | None = None) -> DataFrame | StreamingQuery:
     """Start the mart with no projects, then add each micro-batch of project rows.
 
     Each micro-batch is one increment recorded under its batch id, so a replay
@@ -36,5 +38,5 @@ def stream_mart_refresh(spark: SparkSession, employees: DataFrame, departments:
         apply_project_increment(table, employees, departments, batch, f"projects:{batch_id}",
                                 matches=matches)
 
-    run_available(file_stream(spark, source, PROJECTS), on_batch, checkpoint)
-    return table.read()
+    query = run_available(file_stream(spark, source, PROJECTS), on_batch, checkpoint, every)
+    return query or table.read()

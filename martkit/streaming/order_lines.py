@@ -1,7 +1,9 @@
 """Streaming jobs over order line files: totals, deduplicated landing, upserts.
 
 Each job reads a folder of Parquet files as a stream and writes a snapshot
-table through ``foreachBatch``. Every micro-batch becomes one version tagged
+table through ``foreachBatch``; by default it processes what is available
+and returns the table, and with ``every`` it keeps running and returns the
+streaming query. Every micro-batch becomes one version tagged
 with its batch id, so replaying a batch after a restart is skipped and a
 batch that fails commits nothing. Running totals live in the table itself,
 not in the streaming state store, so state does not grow with the number of
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from martkit.functions.text import utc_as_wall_clock, wall_clock_as_utc
 from martkit.operators.versions import upsert_newest
@@ -63,7 +66,8 @@ def add_totals(stored: DataFrame, partial: DataFrame, keys: list[str],
 
 
 def hourly_item_totals(spark: SparkSession, source: str, schema: T.StructType,
-                       table: SnapshotTable, checkpoint: str) -> DataFrame:
+                       table: SnapshotTable, checkpoint: str,
+                       every: str | None = None) -> DataFrame | StreamingQuery:
     """Keep ``table`` at the hourly totals of every order line row streamed so far.
 
     Late rows are added to their own hour whenever they arrive; nothing is
@@ -80,12 +84,13 @@ def hourly_item_totals(spark: SparkSession, source: str, schema: T.StructType,
             table.overwrite(add_totals(table.read(), partial, keys, small),
                             operation="STREAMING UPDATE", params=tag)
 
-    run_available(file_stream(spark, source, schema), on_batch, checkpoint)
-    return table.read()
+    query = run_available(file_stream(spark, source, schema), on_batch, checkpoint, every)
+    return query or table.read()
 
 
 def watermark_item_totals(spark: SparkSession, source: str, schema: T.StructType,
-                          output: str, checkpoint: str, lateness: str = "1 hour") -> DataFrame:
+                          output: str, checkpoint: str, lateness: str = "1 hour",
+                          every: str | None = None) -> DataFrame | StreamingQuery:
     """Hourly item totals that close each hour once event time passes it by ``lateness``.
 
     Rows later than that are dropped, so the state store only holds the hours
@@ -101,15 +106,17 @@ def watermark_item_totals(spark: SparkSession, source: str, schema: T.StructType
                    F.sum("quantity").cast("bigint").alias("quantity"))
               .select(utc_as_wall_clock(F.col("window.start")).alias("window_start"),
                       "stock_item_id", "lines", "quantity"))
-    query = (totals.writeStream.format("parquet").outputMode("append")
-             .option("path", output).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (totals.writeStream.format("parquet").outputMode("append")
+              .option("path", output).option("checkpointLocation", checkpoint))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
     return spark.read.schema(HOURLY_SCHEMA).parquet(output)
 
 
 def ingest_distinct(spark: SparkSession, source: str, schema: T.StructType,
-                    table: SnapshotTable, checkpoint: str) -> DataFrame:
+                    table: SnapshotTable, checkpoint: str,
+                    every: str | None = None) -> DataFrame | StreamingQuery:
     """Append streamed order lines to ``table``, dropping rows already landed.
 
     Rows equal in line key and edit time are copies, so a row is a repeat
@@ -135,12 +142,13 @@ def ingest_distinct(spark: SparkSession, source: str, schema: T.StructType,
             fresh = batch.dropDuplicates(keys).join(landed, keys, "left_anti")
             table.append(fresh, operation="STREAMING UPDATE", params=tag)
 
-    run_available(file_stream(spark, source, schema), on_batch, checkpoint)
-    return table.read()
+    query = run_available(file_stream(spark, source, schema), on_batch, checkpoint, every)
+    return query or table.read()
 
 
 def upsert_stream(spark: SparkSession, source: str, schema: T.StructType,
-                  table: SnapshotTable, checkpoint: str) -> DataFrame:
+                  table: SnapshotTable, checkpoint: str,
+                  every: str | None = None) -> DataFrame | StreamingQuery:
     """Keep ``table`` at the newest version of every streamed order line."""
     table.create(schema, if_absent=True)
 
@@ -150,5 +158,5 @@ def upsert_stream(spark: SparkSession, source: str, schema: T.StructType,
             merged = upsert_newest(table.read(), current_lines(batch), LINE_KEY, EDIT_TIME)
             table.overwrite(merged, operation="MERGE", params=tag)
 
-    run_available(file_stream(spark, source, schema), on_batch, checkpoint)
-    return table.read()
+    query = run_available(file_stream(spark, source, schema), on_batch, checkpoint, every)
+    return query or table.read()

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from martkit.plans.students import STUDENT_COLUMNS, merge_batch
 from martkit.snapshots import SnapshotTable
@@ -36,10 +37,12 @@ def _merge_ready(table: SnapshotTable, staging: SnapshotTable, final: bool) -> N
 
 def merge_change_stream(spark: SparkSession, students: DataFrame, source: str,
                         schema: T.StructType, table: SnapshotTable, staging: SnapshotTable,
-                        checkpoint: str) -> DataFrame:
+                        checkpoint: str, every: str | None = None) -> DataFrame | StreamingQuery:
     """Merge every change batch streamed from ``source`` into ``table`` once, in order.
 
-    ``table`` starts as ``students`` when it does not exist yet.
+    ``table`` starts as ``students`` when it does not exist yet. With ``every``
+    the query keeps running and each batch is merged once a later batch
+    arrives; call ``flush_ready`` to merge the newest one early.
     """
     if not table.exists():
         table.create(T.StructType([students.schema[c] for c in STUDENT_COLUMNS]))
@@ -52,7 +55,14 @@ def merge_change_stream(spark: SparkSession, students: DataFrame, source: str,
             staging.append(batch, operation="STREAMING UPDATE", params=tag)
         _merge_ready(table, staging, final=False)
 
-    run_available(file_stream(spark, source, schema), on_batch, checkpoint)
-    _merge_ready(table, staging, final=True)
+    query = run_available(file_stream(spark, source, schema), on_batch, checkpoint, every)
+    if query is not None:
+        return query
+    flush_ready(table, staging)
     return table.read()
 
+
+def flush_ready(table: SnapshotTable, staging: SnapshotTable) -> None:
+    """Merge every staged batch not merged yet, the newest included."""
+    _merge_ready(table, staging, final=True)
+

@@ -104,3 +104,21 @@ def test_wall_clock_round_trip_in_any_zone(spark):
             assert row.t == dt.datetime(2024, 3, 31, 2, 30, 0, 123456)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_running_query_keeps_table_current(spark, sf01, scratch):
+    lines = spark.read.parquet(f"{sf01}/order_lines.parquet")
+    parts = chunks(lines, 3)
+    add_file(parts[0], f"{scratch}/in")
+    table = SnapshotTable(spark, f"{scratch}/current")
+    query = streams.upsert_stream(spark, f"{scratch}/in", ORDER_LINES, table, f"{scratch}/ckpt",
+                                  every="1 second")
+    try:
+        query.processAllAvailable()
+        for part in parts[1:]:
+            add_file(part, f"{scratch}/in")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    table.refresh()
+    assert same_bag(rows(table.read()), sql_rows(duck(sf01), ol.CURRENT_LINES_SQL))
