@@ -5,9 +5,10 @@ table through ``foreachBatch``; by default it processes what is available
 and returns the table, and with ``every`` it keeps running and returns the
 streaming query. Every micro-batch becomes one version tagged
 with its batch id, so replaying a batch after a restart is skipped and a
-batch that fails commits nothing. Running totals live in the table itself,
-not in the streaming state store, so state does not grow with the number of
-hours ever seen.
+batch that fails commits nothing. Running totals live in the table itself
+as appended partial totals, not in the streaming state store, so state does
+not grow with the number of hours ever seen and a batch never rewrites the
+whole table.
 """
 
 from __future__ import annotations
@@ -23,10 +24,6 @@ from martkit.plans.order_lines import EDIT_TIME, LINE_KEY, current_lines
 from martkit.snapshots import SnapshotTable
 from martkit.streaming.common import file_stream, once_per_batch, run_available
 
-# Batches touching at most this many (hour, item) groups have their group
-# keys broadcast when merged into the stored totals.
-BROADCAST_GROUPS = 500_000
-
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("stock_item_id", T.IntegerType()),
@@ -43,49 +40,43 @@ def hourly_partials(lines: DataFrame) -> DataFrame:
                  F.sum("quantity").cast("bigint").alias("quantity")))
 
 
-def add_totals(stored: DataFrame, partial: DataFrame, keys: list[str],
-               small_partial: bool = True) -> DataFrame:
-    """Stored totals plus a batch's partial totals; a sum stays NULL only if both are.
-
-    Only stored rows of the groups the batch touched are joined; with a small
-    batch its group keys are broadcast, so untouched stored rows pass through
-    without a shuffle.
-    """
-    touched = partial.select(*keys)
-    if small_partial:
-        touched = F.broadcast(touched)
-    untouched = stored.join(touched, keys, "left_anti")
-    both = (stored.join(touched, keys, "left_semi").alias("s")
-            .join(partial.alias("p"), keys, "full"))
-
-    def plus(c: str):
-        return (F.when(F.col(f"s.{c}").isNull() & F.col(f"p.{c}").isNull(), F.lit(None))
-                .otherwise(F.coalesce(F.col(f"s.{c}"), F.lit(0))
-                           + F.coalesce(F.col(f"p.{c}"), F.lit(0))).cast("bigint").alias(c))
-    return untouched.unionByName(both.select(*keys, plus("lines"), plus("quantity")))
+def fold_totals(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum partial totals per group; a quantity stays NULL only if every part is NULL."""
+    return (partials.groupBy(*keys)
+            .agg(F.sum("lines").cast("bigint").alias("lines"),
+                 F.sum("quantity").cast("bigint").alias("quantity")))
 
 
 def hourly_item_totals(spark: SparkSession, source: str, schema: T.StructType,
-                       table: SnapshotTable, checkpoint: str,
-                       every: str | None = None) -> DataFrame | StreamingQuery:
-    """Keep ``table`` at the hourly totals of every order line row streamed so far.
-
-    Late rows are added to their own hour whenever they arrive; nothing is
-    dropped, and each micro-batch adds its partial totals to the stored ones.
+                       table: SnapshotTable, checkpoint: str, every: str | None = None,
+                       compact_every: int = 32) -> DataFrame | StreamingQuery:
+    """Hourly totals of every order line row streamed so far, late rows included.
+
+    ``table`` holds partial totals: each micro-batch appends the totals of its
+    own rows, one version, without reading or rewriting what is stored, so a
+    batch costs the same however long the stream has run. Readers fold the
+    parts per (hour, item) (``hourly_totals``); every ``compact_every``
+    appends the table is rewritten as folded totals so reads stay cheap. Late
+    rows simply add a part to their own hour; nothing is dropped.
     """
     table.create(HOURLY_SCHEMA, if_absent=True)
     keys = ["window_start", "stock_item_id"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new, tag = once_per_batch(table, "hourly", batch_id)
-        if new:
-            partial = hourly_partials(batch)
-            small = partial.count() <= BROADCAST_GROUPS
-            table.overwrite(add_totals(table.read(), partial, keys, small),
-                            operation="STREAMING UPDATE", params=tag)
+        if not new:
+            return
+        table.append(hourly_partials(batch), operation="STREAMING UPDATE", params=tag)
+        if len(table.version().data_versions) > compact_every:
+            table.overwrite(fold_totals(table.read(), keys), operation="OPTIMIZE")
 
     query = run_available(file_stream(spark, source, schema), on_batch, checkpoint, every)
-    return query or table.read()
+    return query or hourly_totals(table)
+
+
+def hourly_totals(table: SnapshotTable, version: int | None = None) -> DataFrame:
+    """The folded hourly totals of a table written by ``hourly_item_totals``."""
+    return fold_totals(table.read(version), ["window_start", "stock_item_id"])
 
 
 def watermark_item_totals(spark: SparkSession, source: str, schema: T.StructType,

@@ -34,11 +34,13 @@ def test_stream_jobs_survive_restart(spark, sf01, scratch):
     for stop in (3, 6):
         for part in parts[stop - 3:stop]:
             add_file(part, src)
-        streams.hourly_item_totals(spark, src, ORDER_LINES, hourly, f"{scratch}/c1")
+        streams.hourly_item_totals(spark, src, ORDER_LINES, hourly, f"{scratch}/c1",
+                                   compact_every=1)
         streams.ingest_distinct(spark, src, ORDER_LINES, ingest, f"{scratch}/c2")
         streams.upsert_stream(spark, src, ORDER_LINES, upsert, f"{scratch}/c3")
     con = duck(sf01)
-    assert same_bag(rows(hourly.read()), sql_rows(con, ol.HOURLY_ITEM_TOTALS_SQL))
+    assert same_bag(rows(streams.hourly_totals(hourly)), sql_rows(con, ol.HOURLY_ITEM_TOTALS_SQL))
+    assert "OPTIMIZE" in [v.operation for v in hourly.versions()]
     assert same_bag(rows(ingest.read()), sql_rows(con, ol.ORDER_LINES_DEDUP_SQL))
     assert same_bag(rows(upsert.read()), sql_rows(con, ol.CURRENT_LINES_SQL))
 
