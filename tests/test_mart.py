@@ -179,3 +179,21 @@ def test_nightly_command_and_sql_view(spark, sf01, scratch):
     table.register_view("dept_report")
     got = rows(spark.sql("SELECT * FROM dept_report"))
     assert same_bag(got, sql_rows(duck(sf01), mp.projects_by_department_sql(AS_OF)))
+
+
+def test_nightly_rerun_after_failure(spark, sf01, scratch, monkeypatch):
+    from martkit.sources.tables import read_table
+    inputs = [read_table(spark, sf01, t) for t in ("employees", "departments", "projects")]
+    tables = {n: SnapshotTable(spark, f"{scratch}/{n}", n)
+              for n in ("emp_detail", "dept_project_report", "job_bonus_report")}
+
+    def broken(_):
+        raise RuntimeError("job report failed")
+    monkeypatch.setattr(mp, "bonus_by_job", broken)
+    with pytest.raises(RuntimeError):
+        mp.nightly_mart_job(tables, *inputs, AS_OF)
+    monkeypatch.undo()
+    report = mp.nightly_mart_job(tables, *inputs, AS_OF)
+    assert same_bag(rows(report), sql_rows(duck(sf01), mp.projects_by_department_sql(AS_OF)))
+    assert same_bag(rows(tables["emp_detail"].read()), sql_rows(duck(sf01), mp.stored_mart_sql(AS_OF)))
+    assert same_bag(rows(tables["job_bonus_report"].read()), sql_rows(duck(sf01), mp.BONUS_BY_JOB_SQL))
