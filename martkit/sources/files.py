@@ -13,8 +13,10 @@ def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every data file at any depth under ``folder``: path, size and change time.
 
     Uses the file listing of the ``binaryFile`` source with the content column
-    pruned away, so no file is opened. Names starting with ``.`` or ``_``
-    (checksums, commit markers) are skipped, as Spark's readers do.
+    pruned away, so no file is opened and large trees are listed in parallel.
+    Names starting with ``.`` or ``_`` (checksums, commit markers) are skipped,
+    as Spark's readers do; so are folders with such names and zero-length
+    files, which Spark's file sources never read.
     """
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
             .select("path", "length", F.col("modificationTime").alias("modification_time")))
