@@ -47,3 +47,19 @@ def test_decimal_to_double_on_insert(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                            T.StructField("value", T.DoubleType())])
     assert [tuple(r) for r in conform(df, schema).collect()] == [(1, "a", 10.5)]
+
+
+def test_conform_is_strict_without_ansi(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        big = spark.createDataFrame([("x", 2**40)], "code string, n bigint")
+        with pytest.raises(Exception):
+            conform(big, TARGET).collect()
+        text = spark.createDataFrame([("x", "seven")], "code string, n string")
+        with pytest.raises(Exception):
+            conform(text, TARGET).collect()
+        ok = spark.createDataFrame([("x", 7.9), ("y", None)], "code string, n double")
+        assert [tuple(r) for r in conform(ok, TARGET).collect()] == [("x", 7), ("y", None)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
