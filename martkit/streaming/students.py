@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from martkit.operators.changes import BROADCAST_CHANGE_ROWS
 from martkit.plans.students import STUDENT_COLUMNS, merge_batch
 from martkit.snapshots import SnapshotTable
 from martkit.streaming.common import file_stream, once_per_batch, run_available
@@ -21,9 +22,13 @@ from martkit.streaming.common import file_stream, once_per_batch, run_available
 
 def _merge_ready(table: SnapshotTable, staging: SnapshotTable, final: bool) -> None:
     staged = staging.read()
-    batch_ids = sorted(r.batch_id for r in staged.select("batch_id").distinct().collect())
+    # Each staged micro-batch records the change batches it holds, so the
+    # staging table is never scanned just to find them.
+    batch_ids = sorted({b for v in staging.versions() for b in v.params.get("batch_ids", [])})
     done = table.applied("batch_id")
     last_done = max(done) if done else 0
+    # All staged rows bound the size of any one batch: no count job needed.
+    small = staging.version().num_rows <= BROADCAST_CHANGE_ROWS
     for batch_id in batch_ids:
         if batch_id in done:
             continue
@@ -31,7 +36,7 @@ def _merge_ready(table: SnapshotTable, staging: SnapshotTable, final: bool) -> N
             raise ValueError(f"change batch {batch_id} arrived after batch {last_done}")
         if not final and batch_id == batch_ids[-1]:
             break
-        table.overwrite(merge_batch(table.read(), staged, batch_id), operation="MERGE",
+        table.overwrite(merge_batch(table.read(), staged, batch_id, small), operation="MERGE",
                         params={"batch_id": batch_id})
 
 
@@ -52,7 +57,9 @@ def merge_change_stream(spark: SparkSession, students: DataFrame, source: str,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new, tag = once_per_batch(staging, "changes", batch_id)
         if new:
-            staging.append(batch, operation="STREAMING UPDATE", params=tag)
+            held = sorted(r.batch_id for r in batch.select("batch_id").distinct().collect())
+            staging.append(batch, operation="STREAMING UPDATE",
+                           params={**tag, "batch_ids": held})
         _merge_ready(table, staging, final=False)
 
     query = run_available(file_stream(spark, source, schema), on_batch, checkpoint, every)
