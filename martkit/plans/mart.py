@@ -177,21 +177,23 @@ def apply_project_increment(table: SnapshotTable, employees: DataFrame, departme
     return table.overwrite(updated, operation="MERGE", params={"increment": increment_id})
 
 
-def projects_by_department(stored: DataFrame) -> DataFrame:
+def projects_by_department(stored: DataFrame, sort: bool = True) -> DataFrame:
     """Project counts of the stored mart per department code and name.
 
-    Codes are text, so ``'10'`` sorts before ``'2'``; NULL sorts first.
+    Codes are text, so ``'10'`` sorts before ``'2'``; NULL sorts first. Leave
+    ``sort`` off when the result is stored: a table keeps no row order.
     """
-    return (stored.groupBy("dept_id", "dept_name")
-            .agg(F.sum("project_count").cast("bigint").alias("project_count"))
-            .orderBy(F.col("dept_id").asc_nulls_first(), F.col("dept_name").asc_nulls_first()))
+    totals = (stored.groupBy("dept_id", "dept_name")
+              .agg(F.sum("project_count").cast("bigint").alias("project_count")))
+    if not sort:
+        return totals
+    return totals.orderBy(F.col("dept_id").asc_nulls_first(), F.col("dept_name").asc_nulls_first())
 
 
-def bonus_by_job(employees: DataFrame) -> DataFrame:
+def bonus_by_job(employees: DataFrame, sort: bool = True) -> DataFrame:
     """Bonus totals per job over every employee row, largest first, NULL last."""
-    return (employees.groupBy("job")
-            .agg(F.sum("comm").cast("bigint").alias("tot_comm"))
-            .orderBy(F.col("tot_comm").desc_nulls_last()))
+    totals = employees.groupBy("job").agg(F.sum("comm").cast("bigint").alias("tot_comm"))
+    return totals.orderBy(F.col("tot_comm").desc_nulls_last()) if sort else totals
 
 
 def nightly_mart_job(tables: dict[str, SnapshotTable], employees: DataFrame,
@@ -207,8 +209,8 @@ def nightly_mart_job(tables: dict[str, SnapshotTable], employees: DataFrame,
     refresh_mart(mart_table, employees, departments, projects, as_of)
     dept_report = tables["dept_project_report"]
     job_report = tables["job_bonus_report"]
-    dept_rows = projects_by_department(mart_table.read())
-    job_rows = bonus_by_job(employees)
+    dept_rows = projects_by_department(mart_table.read(), sort=False)
+    job_rows = bonus_by_job(employees, sort=False)
     dept_report.create(dept_rows.schema, if_absent=True)
     job_report.create(job_rows.schema, if_absent=True)
     dept_report.overwrite(dept_rows, params={"as_of": str(as_of)})

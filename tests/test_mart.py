@@ -187,7 +187,7 @@ def test_nightly_rerun_after_failure(spark, sf01, scratch, monkeypatch):
     tables = {n: SnapshotTable(spark, f"{scratch}/{n}", n)
               for n in ("emp_detail", "dept_project_report", "job_bonus_report")}
 
-    def broken(_):
+    def broken(*_, **__):
         raise RuntimeError("job report failed")
     monkeypatch.setattr(mp, "bonus_by_job", broken)
     with pytest.raises(RuntimeError):
