@@ -142,10 +142,11 @@ def store_checked(order_lines: DataFrame, path: str) -> DataFrame:
     The two subfolders are the clean table (valid rows with their price) and
     the quarantine (failing rows unchanged, with their reason). One job writes
     both, so every row lands in exactly one of them and the input is read once.
+    ``path`` must not exist yet; each run gets its own folder.
     """
     checked = validate(order_lines).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected")))
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    checked.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return order_lines.sparkSession.read.schema(checked.schema).parquet(path)
 
 

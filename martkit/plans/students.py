@@ -7,6 +7,8 @@ and a failed statement leaves the previous version current.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,13 +65,14 @@ def change_and_recover(table: SnapshotTable, students: DataFrame, changes: DataF
 def stage_batches(changes: DataFrame, folder: str) -> dict[int, int]:
     """Reduce every batch to its latest change per id in one pass; write it per batch.
 
-    The staged rows go to ``<folder>/batch_id=N``; returns the staged row
+    The staged rows go to ``<folder>/batch_id=N`` (a folder that must not
+    exist yet); returns the staged row
     count per batch (batch ids and counts are all that is collected). A tie
     in any batch fails here, before any batch is merged.
     """
     latest = latest_per_key(changes.select(*STUDENT_COLUMNS, "type", "changed_at", "batch_id"),
                             "id", "changed_at", groups=["batch_id"])
-    latest.write.mode("overwrite").partitionBy("batch_id").parquet(folder)
+    latest.write.mode("errorifexists").partitionBy("batch_id").parquet(folder)
     staged = changes.sparkSession.read.parquet(folder)
     return {r.batch_id: r["count"] for r in staged.groupBy("batch_id").count().collect()}
 
@@ -90,7 +93,7 @@ def apply_change_batches(table: SnapshotTable, students: DataFrame, changes: Dat
     if batch_ids is not None:
         changes = changes.filter(F.col("batch_id").isin(batch_ids))
     done = table.applied("batch_id")
-    staging = f"{table.location}/_staged_changes/{table.current_version()}"
+    staging = f"{table.location}/_staged_changes/{uuid.uuid4().hex}"
     sizes = stage_batches(changes, staging)
     spark = changes.sparkSession
     for batch_id in sorted(b for b in sizes if b is not None):

@@ -2,7 +2,7 @@
 
 A snapshot table is a folder::
 
-    <location>/data/_version=N/   Parquet files written by version N
+    <location>/data/vN-<id>/      Parquet files written by one attempt at version N
     <location>/_log/v=N/          one JSON line describing version N
 
 Version N is the union of the data folders its log line lists, so an append
@@ -11,8 +11,9 @@ a wipe lists none and a restore lists the folders of the restored version
 without copying any file.
 
 Writers put the data first and the log line last. A version exists only once
-its log line does, so a write that fails midway stays invisible and a retry
-replaces its leftovers. One writer per table at a time is assumed; the log is
+its log line does, so a write that fails midway stays invisible. Every
+attempt writes a folder of its own, so a retry never touches what a failed
+attempt left, and nothing is ever deleted. One writer per table at a time is assumed; the log is
 a handful of rows per version and is the only thing brought to the driver.
 """
 
@@ -34,7 +35,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("operation", T.StringType()),
     T.StructField("written_at", T.TimestampType()),
-    T.StructField("data_versions", T.ArrayType(T.LongType())),
+    T.StructField("data_folders", T.ArrayType(T.StringType())),
+    T.StructField("written_folder", T.StringType()),
     T.StructField("rows_added", T.LongType()),
     T.StructField("num_rows", T.LongType()),
     T.StructField("schema_json", T.StringType()),
@@ -68,7 +70,8 @@ class Version:
     version: int
     operation: str
     written_at: datetime
-    data_versions: list[int]
+    data_folders: list[str]
+    written_folder: str | None
     rows_added: int
     num_rows: int
     schema: T.StructType
@@ -95,8 +98,12 @@ class SnapshotTable:
     def _log_dir(self) -> str:
         return f"{self.location}/_log"
 
-    def _data_dir(self, version: int) -> str:
-        return f"{self.location}/data/_version={version}"
+    def _data_dir(self, folder: str) -> str:
+        return f"{self.location}/data/{folder}"
+
+    @staticmethod
+    def _new_folder(version: int) -> str:
+        return f"v{version:06d}-{uuid.uuid4().hex[:12]}"
 
     def versions(self) -> list[Version]:
         """All committed versions, oldest first.
@@ -172,8 +179,8 @@ class SnapshotTable:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return []
             raise
-        out = [Version(r.version, r.operation, r.written_at, list(r.data_versions or []),
-                       r.rows_added, r.num_rows,
+        out = [Version(r.version, r.operation, r.written_at, list(r.data_folders or []),
+                       r.written_folder, r.rows_added, r.num_rows,
                        T.StructType.fromJson(json.loads(r.schema_json)),
                        json.loads(r.params) if r.params else {})
                for r in rows if r.version is not None]
@@ -201,21 +208,22 @@ class SnapshotTable:
     def schema(self) -> T.StructType:
         return self.version().schema
 
-    def _commit(self, entries: list[Version], operation: str, data_versions: list[int],
-                rows_added: int, num_rows: int, schema: T.StructType,
-                params: dict | None) -> int:
+    def _commit(self, entries: list[Version], operation: str, data_folders: list[str],
+                written_folder: str | None, rows_added: int, num_rows: int,
+                schema: T.StructType, params: dict | None) -> int:
         number = entries[-1].version + 1 if entries else 0
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         if entries and entries[-1].written_at and now < entries[-1].written_at:
             now = entries[-1].written_at
         record = {"version": number, "operation": operation,
                   "written_at": now.isoformat(timespec="microseconds") + "Z",
-                  "data_versions": list(data_versions), "rows_added": rows_added,
+                  "data_folders": list(data_folders), "written_folder": written_folder,
+                  "rows_added": rows_added,
                   "num_rows": num_rows, "schema_json": schema.json(),
                   "params": json.dumps(params or {}, sort_keys=True)}
         self._write_log_line(number, record)
-        self._log = entries + [Version(number, operation, now, list(data_versions), rows_added,
-                                       num_rows, schema, dict(params or {}))]
+        self._log = entries + [Version(number, operation, now, list(data_folders), written_folder,
+                                       rows_added, num_rows, schema, dict(params or {}))]
         return number
 
     # -- writes ------------------------------------------------------------
@@ -233,14 +241,16 @@ class SnapshotTable:
             if if_absent:
                 return entries[-1].version
             raise TableExistsError(f"table {self.name} already exists at {self.location}")
-        return self._commit([], "CREATE TABLE", [], 0, 0, nullable(schema), params)
+        return self._commit([], "CREATE TABLE", [], None, 0, 0, nullable(schema), params)
 
-    def _write_data(self, number: int, df: DataFrame) -> int:
+    def _write_data(self, number: int, df: DataFrame) -> tuple[str, int]:
+        """Write ``df`` to a new folder for version ``number``; return it and its row count."""
+        folder = self._new_folder(number)
         # The row count is observed while the files are written: no second pass.
         observed = Observation()
         (df.observe(observed, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(self._data_dir(number)))
-        return int(observed.get["rows"])
+         .write.mode("errorifexists").parquet(self._data_dir(folder)))
+        return folder, int(observed.get["rows"])
 
     def _conform(self, df: DataFrame, schema: T.StructType, by_position: bool) -> DataFrame:
         return conform(df, schema, by_position=by_position)
@@ -253,10 +263,10 @@ class SnapshotTable:
             raise TableNotFoundError(f"table {self.name} does not exist")
         last = entries[-1]
         number = last.version + 1
-        rows = self._write_data(number, self._conform(df, last.schema, by_position))
-        folders = last.data_versions + ([number] if rows else [])
-        return self._commit(entries, operation, folders, rows, last.num_rows + rows,
-                            last.schema, params)
+        folder, rows = self._write_data(number, self._conform(df, last.schema, by_position))
+        folders = last.data_folders + ([folder] if rows else [])
+        return self._commit(entries, operation, folders, folder if rows else None, rows,
+                            last.num_rows + rows, last.schema, params)
 
     def overwrite(self, df: DataFrame, operation: str = "WRITE", params: dict | None = None,
                   by_position: bool = False, keep_schema: bool = True) -> int:
@@ -270,16 +280,16 @@ class SnapshotTable:
             raise TableNotFoundError(f"table {self.name} does not exist")
         number = entries[-1].version + 1
         schema = entries[-1].schema if keep_schema else nullable(df.schema)
-        rows = self._write_data(number, self._conform(df, schema, by_position))
-        return self._commit(entries, operation, [number] if rows else [], rows, rows,
-                            schema, params)
+        folder, rows = self._write_data(number, self._conform(df, schema, by_position))
+        return self._commit(entries, operation, [folder] if rows else [],
+                            folder if rows else None, rows, rows, schema, params)
 
     def delete_all(self, params: dict | None = None) -> int:
         """Empty the table as a new version, keeping its columns and history."""
         entries = self.versions()
         if not entries:
             raise TableNotFoundError(f"table {self.name} does not exist")
-        return self._commit(entries, "DELETE", [], 0, 0, entries[-1].schema, params)
+        return self._commit(entries, "DELETE", [], None, 0, 0, entries[-1].schema, params)
 
     def restore(self, number: int, params: dict | None = None) -> int:
         """Make version ``number`` current again as a new version; no file is copied."""
@@ -289,8 +299,9 @@ class SnapshotTable:
         target = next((e for e in entries if e.version == number), None)
         if target is None:
             raise VersionNotFoundError(f"table {self.name} has no version {number}")
-        return self._commit(entries, "RESTORE", list(target.data_versions), 0, target.num_rows,
-                            target.schema, {**(params or {}), "restored_version": number})
+        return self._commit(entries, "RESTORE", list(target.data_folders), None, 0,
+                            target.num_rows, target.schema,
+                            {**(params or {}), "restored_version": number})
 
     # -- reads -------------------------------------------------------------
 
@@ -299,9 +310,9 @@ class SnapshotTable:
                                            for f in schema.fields])
 
     def _read_entry(self, entry: Version) -> DataFrame:
-        if not entry.data_versions:
+        if not entry.data_folders:
             return self._empty(entry.schema)
-        paths = [self._data_dir(v) for v in entry.data_versions]
+        paths = [self._data_dir(f) for f in entry.data_folders]
         return self.spark.read.schema(entry.schema).parquet(*paths)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -311,9 +322,9 @@ class SnapshotTable:
     def read_written(self, version: int) -> DataFrame:
         """Only the rows that ``version`` itself wrote (empty for wipes and restores)."""
         entry = self.version(version)
-        if version not in entry.data_versions:
+        if not entry.written_folder:
             return self._empty(entry.schema)
-        return self.spark.read.schema(entry.schema).parquet(self._data_dir(version))
+        return self.spark.read.schema(entry.schema).parquet(self._data_dir(entry.written_folder))
 
     def register_view(self, view: str | None = None, version: int | None = None) -> str:
         """Expose the table (or one version) to ``spark.sql`` as a temporary view."""
@@ -330,7 +341,7 @@ class SnapshotTable:
     def detail(self) -> DataFrame:
         """Location, current version, and the files, bytes and rows it reads."""
         entry = self.version()
-        if entry.data_versions:
+        if entry.data_folders:
             files = (self._read_entry(entry)
                      .select(F.col("_metadata.file_path").alias("file_path"),
                              F.col("_metadata.file_size").alias("file_size"))

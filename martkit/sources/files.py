@@ -26,9 +26,10 @@ def write_monthly_folders(df: DataFrame, folder: str, time_col: str,
                           part_col: str = "edit_month") -> None:
     """Write ``df`` under one ``<part_col>=yyyy-MM`` subfolder per month of ``time_col``.
 
-    Only the months present in ``df`` are replaced, so a rerun swaps those
-    months' files and leaves other months alone. No shuffle: each task writes
-    the months it holds.
+    Replacing is the point of this sink: the files of every month present in
+    ``df`` are replaced (Spark's dynamic partition overwrite), so a rerun never
+    doubles a month, and other months are left alone. No shuffle: each task
+    writes the months it holds.
     """
     (df.withColumn(part_col, month_text(F.col(time_col)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -35,8 +35,8 @@ def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str,
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
-               mode: str = "overwrite") -> None:
-    """Write ``df`` to a database table (used to seed test databases and exports)."""
+               mode: str = "errorifexists") -> None:
+    """Write ``df`` to a database table; ``mode`` as for Spark's writers."""
     df.write.jdbc(url, table, mode=mode, properties=properties or {})
 
 

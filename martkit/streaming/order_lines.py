@@ -67,7 +67,7 @@ def hourly_item_totals(spark: SparkSession, source: str, schema: T.StructType,
         if not new:
             return
         table.append(hourly_partials(batch), operation="STREAMING UPDATE", params=tag)
-        if len(table.version().data_versions) > compact_every:
+        if len(table.version().data_folders) > compact_every:
             table.overwrite(fold_totals(table.read(), keys), operation="OPTIMIZE")
 
     query = run_available(file_stream(spark, source, schema), on_batch, checkpoint, every)
