@@ -24,6 +24,7 @@ def nightly(data: str, tables: str, as_of: dt.date | None, master: str | None =
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen command."""
     parser = argparse.ArgumentParser(prog="martkit")
     commands = parser.add_subparsers(dest="command", required=True)
     run = commands.add_parser("nightly", help="refresh the employee mart and its reports")

@@ -45,10 +45,12 @@ def _table(spark: SparkSession, root: str, name: str) -> SnapshotTable:
 # -- employee mart -----------------------------------------------------------
 
 def employee_mart(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One summary row per employee with a matching department, sorted by key."""
     return mart_plans.employee_mart(*_mart_inputs(spark, folder), as_of)
 
 
 def refresh_mart(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Store the mart in ``emp_detail`` with its declared text types; return it read back."""
     table = _table(spark, new_work_dir(spark, "refresh-mart"), "emp_detail")
     mart_plans.refresh_mart(table, *_mart_inputs(spark, folder), as_of)
     return table.read()
@@ -56,16 +58,19 @@ def refresh_mart(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_O
 
 def projects_by_department(spark: SparkSession, folder: str,
                            as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the stored mart, then total its project counts per department code and name."""
     table = _table(spark, new_work_dir(spark, "dept-report"), "emp_detail")
     mart_plans.refresh_mart(table, *_mart_inputs(spark, folder), as_of)
     return mart_plans.projects_by_department(table.read())
 
 
 def bonus_by_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bonus totals per job over every uploaded employee row, largest first."""
     return mart_plans.bonus_by_job(read_table(spark, folder, "employees"))
 
 
 def nightly_mart_job(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The scheduled run: refresh the mart, store both reports, return the department report."""
     root = new_work_dir(spark, "nightly")
     tables = {name: _table(spark, root, name)
               for name in ("emp_detail", "dept_project_report", "job_bonus_report")}
@@ -73,11 +78,13 @@ def nightly_mart_job(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_
 
 
 def mart_dropped_employees(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees the mart leaves out because no department matches, with their row counts."""
     return mart_plans.mart_dropped_employees(read_table(spark, folder, "employees"),
                                              read_table(spark, folder, "departments"))
 
 
 def department_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct employees per department code, 0 for empty departments."""
     return mart_plans.department_headcount(read_table(spark, folder, "employees"),
                                            read_table(spark, folder, "departments"))
 
@@ -85,18 +92,22 @@ def department_headcount(spark: SparkSession, folder: str) -> DataFrame:
 # -- checks of the uploaded tables --------------------------------------------
 
 def editor_project_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects and coded projects per last editor."""
     return uploads.editor_project_counts(read_table(spark, folder, "projects"))
 
 
 def employee_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee keys on several rows, and whether those rows disagree."""
     return uploads.employee_duplicate_keys(read_table(spark, folder, "employees"))
 
 
 def project_code_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Project codes carried by more than one different project row."""
     return uploads.project_code_collisions(read_table(spark, folder, "projects"))
 
 
 def project_date_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Project rows with malformed dates or an edit before creation."""
     return uploads.project_date_checks(read_table(spark, folder, "projects"))
 
 
@@ -115,6 +126,7 @@ def generate_projects(spark: SparkSession, folder: str, seed: int = 7,
 # -- mart versions --------------------------------------------------------------
 
 def mart_restore_previous(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh for two run dates, then roll back to the first refresh as a new version."""
     inputs = _mart_inputs(spark, folder)
     table = _table(spark, new_work_dir(spark, "mart-restore"), "emp_detail")
     good = mart_plans.refresh_mart(table, *inputs, dt.date(2025, 1, 30))
@@ -145,68 +157,84 @@ def _accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Current order lines whose customer has no account."""
     return lines.orphan_lines(_lines(spark, folder), _accounts(spark, folder))
 
 
 def order_lines_picking_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpicked current lines and their quantity per stock item."""
     return lines.picking_backlog(_lines(spark, folder))
 
 
 def revenue_by_customer_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-line revenue per customer category."""
     return lines.revenue_by_customer_category(_lines(spark, folder), _accounts(spark, folder))
 
 
 def customer_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-line revenue per customer and month of the last edit."""
     return lines.customer_monthly_revenue(_lines(spark, folder))
 
 
 def stock_item_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Current lines and quantity per stock item, largest quantity first."""
     return lines.stock_item_totals(_lines(spark, folder))
 
 
 def customer_order_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and current lines for every account, 0 when it has none."""
     return lines.customer_order_counts(_lines(spark, folder), _accounts(spark, folder))
 
 
 def bill_to_root_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The paying root account of every customer and the length of its bill-to chain."""
     return resolve_roots(_accounts(spark, folder), "customer_id", "bill_to_customer_id")
 
 
 def revenue_by_billing_root(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-line revenue per paying root account."""
     roots = resolve_roots(_accounts(spark, folder), "customer_id", "bill_to_customer_id")
     return lines.revenue_by_billing_root(_lines(spark, folder), roots)
 
 
 def approx_distinct_customers_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per stock item."""
     return lines.approx_distinct_customers_per_item(_lines(spark, folder))
 
 
 def approx_quantity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile of quantity per stock item."""
     return lines.approx_quantity_quantiles(_lines(spark, folder))
 
 
 def approx_top_stock_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stock items on the most order line rows."""
     return lines.top_stock_items(_lines(spark, folder), 10)
 
 
 def sample_order_lines(spark: SparkSession, folder: str, fraction: float = 0.01,
                        seed: int = 11) -> DataFrame:
+    """A repeatable sample of about ``fraction`` of the order line rows."""
     return lines.sample_rows(_lines(spark, folder), fraction, seed)
 
 
 def rejected_lines_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct lines per failed order line check."""
     return lines.rejected_by_reason(_lines(spark, folder))
 
 
 def customer_credit_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Open order value against the credit limit of every account that has one."""
     return lines.credit_exposure(_lines(spark, folder), _accounts(spark, folder))
 
 
 def late_order_line_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Order line rows that arrived more than an hour behind the latest edit seen."""
     return lines.late_arrivals(_lines(spark, folder))
 
 
 def order_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct order line row."""
     return lines.dedup(_lines(spark, folder))
 
 
@@ -227,6 +255,7 @@ def order_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_lines_monthly_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the lines to one folder per edit month and read the folder back."""
     path = f"{new_work_dir(spark, 'monthly')}/order_lines_by_month"
     write_monthly_folders(_lines(spark, folder), path, "last_edited_when")
     return read_monthly_folders(spark, path, ORDER_LINES)
@@ -256,18 +285,21 @@ def _loaded_students(spark: SparkSession, folder: str, label: str) -> SnapshotTa
 
 
 def update_where(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the students as a versioned table and raise the values of names starting with T."""
     table = _loaded_students(spark, folder, "update")
     table.overwrite(students_plans.raise_t_names(table.read()), operation="UPDATE")
     return table.read()
 
 
 def delete_where(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the students as a versioned table and delete values over 6."""
     table = _loaded_students(spark, folder, "delete")
     table.overwrite(students_plans.drop_high_values(table.read()), operation="DELETE")
     return table.read()
 
 
 def merge_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the students as a versioned table and merge change batch 1."""
     table = _loaded_students(spark, folder, "merge")
     merged = students_plans.merge_batch(table.read(), _changes(spark, folder), 1)
     table.overwrite(merged, operation="MERGE", params={"batch_id": 1})
@@ -275,6 +307,7 @@ def merge_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Create a versioned student table and store all students as version 1."""
     return _loaded_students(spark, folder, "snapshot").read()
 
 
@@ -286,10 +319,12 @@ def _three_versions(spark: SparkSession, folder: str, label: str) -> SnapshotTab
 
 
 def read_as_of_version(spark: SparkSession, folder: str, version: int = 2) -> DataFrame:
+    """Read version ``version`` of the student table after an update and a delete."""
     return _three_versions(spark, folder, "as-of").read(version)
 
 
 def restore_version(spark: SparkSession, folder: str, version: int = 2) -> DataFrame:
+    """Wipe the student table, then restore version ``version`` as a new version."""
     table = _three_versions(spark, folder, "restore")
     table.delete_all()
     table.restore(version)
@@ -297,6 +332,7 @@ def restore_version(spark: SparkSession, folder: str, version: int = 2) -> DataF
 
 
 def delete_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Empty the student table as a new version, keeping its columns."""
     table = _loaded_students(spark, folder, "delete-all")
     table.delete_all()
     return table.read()
@@ -309,18 +345,22 @@ def _demo_table(spark: SparkSession, folder: str, label: str) -> SnapshotTable:
 
 
 def students_change_and_recover(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole change demo and return the restored table."""
     return _demo_table(spark, folder, "change-demo").read()
 
 
 def table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions of the change demo's table, newest first."""
     return _demo_table(spark, folder, "history").history()
 
 
 def table_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Location, current version, files, bytes and rows of the change demo's table."""
     return _demo_table(spark, folder, "detail").detail()
 
 
 def apply_change_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every change batch in order, one version per batch."""
     table = _table(spark, new_work_dir(spark, "batches"), "students")
     return students_plans.apply_change_batches(table, _students(spark, folder),
                                                _changes(spark, folder))
