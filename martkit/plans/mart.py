@@ -356,15 +356,18 @@ GROUP BY d.dept_id
 
 
 def employee_mart_sql(as_of: str) -> str:
+    """The mart for ``as_of`` stated in SQL, for checking the plan."""
     return EMPLOYEE_MART_SQL.format(as_of=as_of)
 
 
 def stored_mart_sql(as_of: str) -> str:
+    """The stored mart for ``as_of`` in SQL, with its text types."""
     mart = employee_mart_sql(as_of).replace("ORDER BY e.emp_id", "")
     return STORED_MART_SQL.format(mart=mart)
 
 
 def projects_by_department_sql(as_of: str) -> str:
+    """The department report over the stored mart, in SQL."""
     return PROJECTS_BY_DEPARTMENT_SQL.format(stored=stored_mart_sql(as_of))
 
 
@@ -386,6 +389,7 @@ FROM (SELECT e.emp_id, max(e.emp_name) AS emp_name, max(e.job) AS job,
 
 
 def mart_history_sql(run_dates: list[str]) -> str:
+    """The mart for each of ``run_dates``, in SQL."""
     return MART_HISTORY_SQL.format(dates=", ".join(f"'{d}'" for d in run_dates))
 
 
@@ -405,6 +409,7 @@ WHERE a.emp_id IS NULL OR b.emp_id IS NULL
 
 
 def mart_version_diff_sql(as_of: str, split: str) -> str:
+    """Differences between the mart over projects created before ``split`` and over all, in SQL."""
     after = stored_mart_sql(as_of)
     before = after.replace(
         "LEFT JOIN projects p",

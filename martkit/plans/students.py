@@ -137,14 +137,17 @@ WHERE type = 'insert' AND (id IS NULL OR id NOT IN (SELECT id FROM tgt WHERE id
 
 
 def delete_where_sql(table: str = "SELECT * FROM students") -> str:
+    """The delete of values over 6 applied to ``table``, in SQL."""
     return DELETE_WHERE_SQL.format(table=table)
 
 
 def merge_batch_sql(table: str = "SELECT * FROM students", batch: int = 1) -> str:
+    """Change batch ``batch`` merged into ``table``, in SQL."""
     return MERGE_BATCH_SQL.format(table=table, batch=batch)
 
 
 def change_and_recover_sql() -> str:
+    """The table the change demo ends with, in SQL."""
     return merge_batch_sql(delete_where_sql(UPDATE_WHERE_SQL), 1)
 
 # Every batch in order, per id: the table's rows for an id are either its
