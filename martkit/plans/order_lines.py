@@ -4,9 +4,11 @@ Order lines are a change export: a line can appear in several versions, and
 the current one is the version with the greatest ``last_edited_when`` (rows
 sharing both key and time are copies). Every job that needs current lines
 prunes to the columns it uses *before* ranking versions, so the shuffle moves
-only those columns. Totals are folded per key below each join, so the large
-side never meets the dimension table row by row, and the hot stock item
-(about a tenth of all lines) is absorbed by map-side partial aggregation.
+only those columns; with ``current=True`` a job reads a table that already
+holds one version per line (as ``upsert_load`` keeps it) and ranks nothing.
+Totals are folded per key below each join, so the large side never meets the
+dimension table row by row, and the hot stock item (about a tenth of all
+lines) is absorbed by map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -38,6 +40,15 @@ def current_lines(order_lines: DataFrame, columns: list[str] | None = None) -> D
     return ranked.filter(F.col("_rank") == 1).select(*out)
 
 
+def latest(order_lines: DataFrame, columns: list[str], current: bool) -> DataFrame:
+    """``columns`` of the latest line versions; ``current`` says the input holds only those.
+
+    Reports can then read the table of current lines that ``upsert_load``
+    keeps, and skip ranking versions (and its shuffle) altogether.
+    """
+    return order_lines.select(*columns) if current else current_lines(order_lines, columns)
+
+
 def with_amount(lines: DataFrame) -> DataFrame:
     """Add ``amount``: quantity times the parsed price, NULL when either is NULL."""
     return lines.withColumn("amount", F.col("quantity") * parse_price(F.col("unit_price")))
@@ -58,35 +69,36 @@ def dedup(order_lines: DataFrame) -> DataFrame:
     return order_lines.dropDuplicates()
 
 
-def orphan_lines(order_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def orphan_lines(order_lines: DataFrame, accounts: DataFrame, current: bool = False) -> DataFrame:
     """Current lines whose non-NULL customer has no account."""
-    cur = current_lines(order_lines, ["order_line_id", "order_id", "customer_id"])
+    cur = latest(order_lines, ["order_line_id", "order_id", "customer_id"], current)
     known = accounts.select("customer_id")
     return (cur.filter(F.col("customer_id").isNotNull())
             .join(known, "customer_id", "left_anti")
             .select("order_line_id", "order_id", "customer_id"))
 
 
-def picking_backlog(order_lines: DataFrame) -> DataFrame:
+def picking_backlog(order_lines: DataFrame, current: bool = False) -> DataFrame:
     """Open (unpicked) current lines and their ordered quantity per stock item."""
-    cur = current_lines(order_lines, ["stock_item_id", "quantity", "picking_completed_when"])
+    cur = latest(order_lines, ["stock_item_id", "quantity", "picking_completed_when"], current)
     return (cur.filter(F.col("picking_completed_when").isNull())
             .groupBy("stock_item_id")
             .agg(F.count(F.lit(1)).alias("open_lines"),
                  F.sum("quantity").cast("bigint").alias("open_quantity")))
 
 
-def _customer_totals(order_lines: DataFrame) -> DataFrame:
+def _customer_totals(order_lines: DataFrame, current: bool = False) -> DataFrame:
     """Current lines and revenue folded to one row per customer."""
-    cur = current_lines(order_lines, ["customer_id", "quantity", "unit_price"])
+    cur = latest(order_lines, ["customer_id", "quantity", "unit_price"], current)
     return (with_amount(cur.filter(F.col("customer_id").isNotNull()))
             .groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")))
 
 
-def revenue_by_customer_category(order_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def revenue_by_customer_category(order_lines: DataFrame, accounts: DataFrame,
+                                 current: bool = False) -> DataFrame:
     """Lines and revenue per customer category of the line's account."""
-    per_customer = _customer_totals(order_lines)
+    per_customer = _customer_totals(order_lines, current)
     joined = per_customer.join(accounts.select("customer_id", "customer_category"),
                                "customer_id", "inner")
     return (joined.groupBy("customer_category")
@@ -94,27 +106,28 @@ def revenue_by_customer_category(order_lines: DataFrame, accounts: DataFrame) ->
                  F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
 
 
-def customer_monthly_revenue(order_lines: DataFrame) -> DataFrame:
+def customer_monthly_revenue(order_lines: DataFrame, current: bool = False) -> DataFrame:
     """Lines and revenue per customer and ``yyyy-MM`` of the current version's edit."""
-    cur = current_lines(order_lines, ["customer_id", "quantity", "unit_price", EDIT_TIME])
+    cur = latest(order_lines, ["customer_id", "quantity", "unit_price", EDIT_TIME], current)
     return (with_amount(cur.filter(F.col("customer_id").isNotNull()))
             .groupBy("customer_id", month_text(F.col(EDIT_TIME)).alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum("amount").cast("decimal(38,2)").alias("revenue")))
 
 
-def stock_item_totals(order_lines: DataFrame) -> DataFrame:
+def stock_item_totals(order_lines: DataFrame, current: bool = False) -> DataFrame:
     """Current lines and quantity per stock item, largest quantity first, NULL last."""
-    cur = current_lines(order_lines, ["stock_item_id", "quantity"])
+    cur = latest(order_lines, ["stock_item_id", "quantity"], current)
     return (cur.groupBy("stock_item_id")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum("quantity").cast("bigint").alias("quantity"))
             .orderBy(F.col("quantity").desc_nulls_last()))
 
 
-def customer_order_counts(order_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def customer_order_counts(order_lines: DataFrame, accounts: DataFrame,
+                          current: bool = False) -> DataFrame:
     """Distinct orders and current lines for every account, 0 when it has none."""
-    cur = current_lines(order_lines, ["customer_id", "order_id"])
+    cur = latest(order_lines, ["customer_id", "order_id"], current)
     per_order = (cur.filter(F.col("customer_id").isNotNull())
                  .groupBy("customer_id", "order_id").agg(F.count(F.lit(1)).alias("n")))
     per_customer = (per_order.groupBy("customer_id")
@@ -125,9 +138,10 @@ def customer_order_counts(order_lines: DataFrame, accounts: DataFrame) -> DataFr
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
 
 
-def revenue_by_billing_root(order_lines: DataFrame, roots: DataFrame) -> DataFrame:
+def revenue_by_billing_root(order_lines: DataFrame, roots: DataFrame,
+                            current: bool = False) -> DataFrame:
     """Lines and revenue per paying root account; ``roots`` maps customer to root."""
-    per_customer = _customer_totals(order_lines)
+    per_customer = _customer_totals(order_lines, current)
     joined = per_customer.join(
         roots.filter(F.col("root_customer_id").isNotNull())
         .select("customer_id", "root_customer_id"), "customer_id", "inner")
@@ -182,14 +196,15 @@ def rejected_by_reason(order_lines: DataFrame) -> DataFrame:
                  F.countDistinct(LINE_KEY).alias("lines")))
 
 
-def credit_exposure(order_lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def credit_exposure(order_lines: DataFrame, accounts: DataFrame,
+                    current: bool = False) -> DataFrame:
     """Open order value per account with a credit limit, and whether it exceeds the limit.
 
     Open value is the amount of current lines not yet picked; accounts with
     no open lines have 0. Accounts without a limit are left out.
     """
-    cur = current_lines(order_lines, ["customer_id", "quantity", "unit_price",
-                                      "picking_completed_when"])
+    cur = latest(order_lines, ["customer_id", "quantity", "unit_price",
+                               "picking_completed_when"], current)
     open_value = (with_amount(cur.filter(F.col("customer_id").isNotNull()
                                          & F.col("picking_completed_when").isNull()))
                   .groupBy("customer_id")
@@ -263,13 +278,14 @@ def approx_distinct_customers_per_item(order_lines: DataFrame, relative_sd: floa
                     .otherwise(F.col("_est")).cast("bigint").alias("customers")))
 
 
-def approx_quantity_quantiles(order_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_quantity_quantiles(order_lines: DataFrame, accuracy: int = 10000,
+                              current: bool = False) -> DataFrame:
     """Median and 90th percentile of quantity per stock item over current lines.
 
     Greenwald-Khanna summaries with rank error about ``1/accuracy``; they merge
     map-side like any partial aggregate.
     """
-    cur = current_lines(order_lines, ["stock_item_id", "quantity"])
+    cur = latest(order_lines, ["stock_item_id", "quantity"], current)
     q = F.percentile_approx("quantity", [0.5, 0.9], accuracy)
     return (cur.filter(F.col("quantity").isNotNull())
             .groupBy("stock_item_id").agg(q.alias("_q"))

@@ -142,3 +142,20 @@ def test_late_arrivals_match_a_sequential_scan(spark, sf01):
            for r in ol.late_arrivals(df, chunk_rows=997).collect()]
     assert sorted(got) == sorted(expected)
     assert expected
+
+
+@pytest.mark.parametrize("report", ["picking_backlog", "customer_monthly_revenue",
+                                    "stock_item_totals", "approx_quantity_quantiles"])
+def test_reports_over_a_current_table(spark, odd, report):
+    df = spark.read.parquet(f"{odd}/order_lines.parquet")
+    fn = getattr(ol, report)
+    assert same_bag(rows(fn(ol.current_lines(df), current=True)), rows(fn(df)))
+
+
+def test_account_reports_over_a_current_table(spark, odd):
+    df = spark.read.parquet(f"{odd}/order_lines.parquet")
+    accounts = spark.read.parquet(f"{odd}/customer_accounts.parquet")
+    cur = ol.current_lines(df)
+    for fn in (ol.orphan_lines, ol.revenue_by_customer_category, ol.customer_order_counts,
+               ol.credit_exposure):
+        assert same_bag(rows(fn(cur, accounts, current=True)), rows(fn(df, accounts)))
