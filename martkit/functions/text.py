@@ -8,11 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact ISO day text: four-digit year, two-digit month and day, '-' separators.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A price: digits, optionally a point and one or two decimals; no sign, no
 # grouping separators, no decimal comma.
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def iso_day(text: Column) -> Column:

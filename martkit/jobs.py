@@ -49,9 +49,13 @@ def employee_mart(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_
     return mart_plans.employee_mart(*_mart_inputs(spark, folder), as_of)
 
 
-def refresh_mart(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Store the mart in ``emp_detail`` with its declared text types; return it read back."""
-    table = _table(spark, new_work_dir(spark, "refresh-mart"), "emp_detail")
+def refresh_mart(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                 tables: str | None = None) -> DataFrame:
+    """Store the mart in ``emp_detail`` with its declared text types; return it read back.
+
+    ``tables`` names the folder of the caller's stored tables, where each run adds a version.
+    """
+    table = _table(spark, tables or new_work_dir(spark, "refresh-mart"), "emp_detail")
     mart_plans.refresh_mart(table, *_mart_inputs(spark, folder), as_of)
     return table.read()
 
@@ -69,12 +73,16 @@ def bonus_by_job(spark: SparkSession, folder: str) -> DataFrame:
     return mart_plans.bonus_by_job(read_table(spark, folder, "employees"))
 
 
-def nightly_mart_job(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The scheduled run: refresh the mart, store both reports, return the department report."""
-    root = new_work_dir(spark, "nightly")
-    tables = {name: _table(spark, root, name)
+def nightly_mart_job(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                     tables: str | None = None) -> DataFrame:
+    """The scheduled run: refresh the mart, store both reports, return the department report.
+
+    ``tables`` names the folder of the caller's stored tables, where each run adds a version.
+    """
+    root = tables or new_work_dir(spark, "nightly")
+    stored = {name: _table(spark, root, name)
               for name in ("emp_detail", "dept_project_report", "job_bonus_report")}
-    return mart_plans.nightly_mart_job(tables, *_mart_inputs(spark, folder), as_of)
+    return mart_plans.nightly_mart_job(stored, *_mart_inputs(spark, folder), as_of)
 
 
 def mart_dropped_employees(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +97,12 @@ def department_headcount(spark: SparkSession, folder: str) -> DataFrame:
                                            read_table(spark, folder, "departments"))
 
 
+def buying_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of current order lines per buying group."""
+    return lines.buying_group_revenue(read_table(spark, folder, "order_lines"),
+                                      read_table(spark, folder, "customer_accounts"))
+
+
 # -- checks of the uploaded tables --------------------------------------------
 
 def editor_project_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,13 +126,13 @@ def project_date_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_projects(spark: SparkSession, folder: str, seed: int = 7,
-                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Append as many generated projects as the table holds, and return them."""
+                      as_of: dt.date = DEFAULT_AS_OF, n: int | None = None) -> DataFrame:
+    """Append ``n`` generated projects (default: as many as the table holds), and return them."""
     projects = read_table(spark, folder, "projects")
     table = _table(spark, new_work_dir(spark, "generate"), "projects")
     table.create(PROJECTS, if_absent=True)
     table.append(projects)
-    n = table.version().num_rows
+    n = table.version().num_rows if n is None else n
     added = table.append(uploads.generate_projects(spark, n, seed, as_of), params={"seed": seed})
     return table.read_written(added)
 

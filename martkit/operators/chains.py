@@ -48,21 +48,21 @@ def resolve_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
                                  F.col(parent)).alias("_ptr"))
              .checkpoint())
     resolved = [first.filter(F.col("_ptr").isNull())
-                .select(key, F.col(key).alias("_root"), F.lit(0).alias("_depth"))]
-    active = first.filter(F.col("_ptr").isNotNull()).select(key, "_ptr", F.lit(1).alias("_dist"))
+                .select(key, F.col(key).alias("_root"), F.lit(0).cast("bigint").alias("_depth"))]
+    active = first.filter(F.col("_ptr").isNotNull()).select(key, "_ptr", F.lit(1).cast("bigint").alias("_dist"))
 
     total = first.count()
     rounds = math.ceil(math.log2(max(total, 2))) + 1
     remaining = active.count()
     while remaining and rounds:
         done = [r.select(F.col(key).alias("_lid"), F.lit(None).cast(first.schema[key].dataType)
-                         .alias("_lptr"), F.lit(None).cast("int").alias("_ldist"),
+                         .alias("_lptr"), F.lit(None).cast("bigint").alias("_ldist"),
                          F.col("_root").alias("_lroot"), F.col("_depth").alias("_ldepth"))
                 for r in resolved]
         lookup = active.select(F.col(key).alias("_lid"), F.col("_ptr").alias("_lptr"),
                                F.col("_dist").alias("_ldist"),
                                F.lit(None).cast(first.schema[key].dataType).alias("_lroot"),
-                               F.lit(None).cast("int").alias("_ldepth"))
+                               F.lit(None).cast("bigint").alias("_ldepth"))
         for part in done:
             lookup = lookup.unionByName(part)
         stepped = (lookup.join(active, F.col("_lid") == F.col("_ptr"), "inner")
@@ -79,7 +79,7 @@ def resolve_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         remaining = active.count()
         rounds -= 1
     out = active.select(key, F.lit(None).cast(first.schema[key].dataType).alias("_root"),
-                        F.lit(None).cast("int").alias("_depth"))
+                        F.lit(None).cast("bigint").alias("_depth"))
     for part in resolved:
         out = out.unionByName(part)
     return out.select(key, F.col("_root").alias(root_col), F.col("_depth").cast("int").alias("depth"))

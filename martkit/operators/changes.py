@@ -9,10 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Change sets up to this many rows are broadcast to the tasks scanning the
-# table, so the table is merged where it lies instead of being shuffled.
-BROADCAST_CHANGE_ROWS = 500_000
-
 
 def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
     """Set columns where ``condition`` holds; NULL counts as false.
@@ -67,7 +63,7 @@ def latest_per_key(changes: DataFrame, key: str, order: str,
 
 def merge_changes(target: DataFrame, changes: DataFrame, key: str, tag: str,
                   update_tag: str = "update", delete_tag: str = "delete",
-                  insert_tag: str = "insert", small_changes: bool | None = None) -> DataFrame:
+                  insert_tag: str = "insert") -> DataFrame:
     """Apply a tagged change set to ``target`` in one step.
 
     ``changes`` must have at most one row per non-NULL key (see
@@ -78,20 +74,16 @@ def merge_changes(target: DataFrame, changes: DataFrame, key: str, tag: str,
     never inserts. Tags are compared exactly.
 
     The table is left-joined to the changes, so a target key repeated on many
-    rows only ever sits on the splittable side of the join; a change set of
-    at most ``BROADCAST_CHANGE_ROWS`` rows (``small_changes``, counted when
-    None) is broadcast so the table is merged where it lies. Inserts are found
+    rows only ever sits on the splittable side of the join. Adaptive execution
+    broadcasts a change set whose measured bytes allow it. Inserts are found
     against the table's distinct keys, folded map-side.
     """
     cols = target.columns
     src = changes.select(F.col(key).alias("_skey"),
                          *[F.col(c).alias(f"_s_{c}") for c in cols if c != key],
                          F.col(tag).alias("_tag"))
-    if small_changes is None:
-        small_changes = changes.count() <= BROADCAST_CHANGE_ROWS
     keyed = src.filter(F.col("_skey").isNotNull())
-    joined = target.join(F.broadcast(keyed) if small_changes else keyed,
-                         F.col(key) == F.col("_skey"), "left")
+    joined = target.join(keyed, F.col(key) == F.col("_skey"), "left")
     matched = F.col("_skey").isNotNull()
     is_update = matched & F.col("_tag").eqNullSafe(F.lit(update_tag))
     kept = joined.filter(~(matched & F.col("_tag").eqNullSafe(F.lit(delete_tag))))
@@ -100,10 +92,9 @@ def merge_changes(target: DataFrame, changes: DataFrame, key: str, tag: str,
         .otherwise(F.col(c)).alias(c) for c in cols])
     candidates = src.filter(F.col("_tag").eqNullSafe(F.lit(insert_tag)))
     wanted = candidates.select(F.col("_skey").alias("_tkey")).filter(F.col("_tkey").isNotNull())
-    # Only table keys that some insert names can block it; with a small change
-    # set they are found by a broadcast filter over the table, not a shuffle.
+    # Only table keys that some insert names can block it.
     target_keys = (target.select(F.col(key).alias("_tkey"))
-                   .join(F.broadcast(wanted) if small_changes else wanted, "_tkey", "left_semi")
+                   .join(wanted, "_tkey", "left_semi")
                    .distinct())
     inserts = candidates.join(target_keys, F.col("_skey") == F.col("_tkey"), "left_anti")
     added = inserts.select(*[(F.col("_skey") if c == key else F.col(f"_s_{c}")).alias(c)

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from martkit.session import shared_root
 
-# Loads up to this many rows are broadcast when filtering the stored table.
-BROADCAST_LOAD_ROWS = 500_000
-
-
 def newest_per_key(df: DataFrame, key: str, order: str, tiebreak: str | None = None) -> DataFrame:
     """One row per ``key``: the greatest ``order``; on ties the smallest ``tiebreak``.
 
@@ -23,36 +19,28 @@ def newest_per_key(df: DataFrame, key: str, order: str, tiebreak: str | None = N
 
 
 def upsert_newest(current: DataFrame, load: DataFrame, key: str, order: str,
-                  small_load: bool | None = None) -> DataFrame:
+                  replace_ties: bool = False) -> DataFrame:
     """Merge ``load`` into ``current`` keeping, per key, the newest version.
 
     A loaded version replaces the stored one only when strictly newer, so a
-    late, older version or a reapplied load changes nothing.
-
-    Only stored rows whose key occurs in the load are compared: with a load of
-    at most ``BROADCAST_LOAD_ROWS`` rows (``small_load``, counted when None)
-    its keys are broadcast, so the stored table is filtered where it lies and
-    only the matching keys and times are shuffled; untouched rows pass
-    through without any shuffle.
+    late, older version or a reapplied load changes nothing. With
+    ``replace_ties`` it also replaces one of the same time, for sources that
+    change values without giving them a new time.
+
+    Only stored rows whose key occurs in the load are compared. The ranked load
+    is used by three branches, so it is computed once and kept in the shared
+    checkpoint folder; adaptive execution broadcasts its keys if their measured
+    bytes allow it.
     """
     cols = current.columns
-    newest = newest_per_key(load.select(*cols), key, order)
-    if small_load is None:
-        small_load = load.count() <= BROADCAST_LOAD_ROWS
-    if not small_load:
-        # Used by three branches below; a large load is ranked once and kept
-        # in the shared checkpoint folder instead of being ranked three times.
-        shared_root(current.sparkSession)
-        newest = newest.checkpoint()
-
-    def sized(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small_load else df
-
+    shared_root(current.sparkSession)
+    newest = newest_per_key(load.select(*cols), key, order).checkpoint()
     load_keys = newest.select(key)
-    stored = (current.select(key, order).join(sized(load_keys), key, "left_semi")
+    stored = (current.select(key, order).join(load_keys, key, "left_semi")
               .groupBy(key).agg(F.max(order).alias("_stored")))
+    newer = F.col(order) >= F.col("_stored") if replace_ties else F.col(order) > F.col("_stored")
     incoming = (newest.join(stored, key, "left")
-                .filter(F.col("_stored").isNull() | (F.col(order) > F.col("_stored")))
+                .filter(F.col("_stored").isNull() | newer)
                 .select(*cols))
-    kept = current.join(sized(incoming.select(key)), key, "left_anti")
+    kept = current.join(incoming.select(key), key, "left_anti")
     return kept.unionByName(incoming)

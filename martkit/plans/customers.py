@@ -21,13 +21,13 @@ def copy_changed_rows(table: SnapshotTable, read_since: Callable[[datetime | Non
     ``read_since(mark)`` returns the source rows with ``version_col >= mark``
     (all rows when ``mark`` is None); for a JDBC source the filter is pushed
     into the database query. The rows are upserted by ``key`` (the newer row
-    version wins) as one version, which also records the new mark, so a rerun
+    version wins, and the source wins over a stored row of the same time) as one version, which also records the new mark, so a rerun
     re-copies at most the rows of the last instant and a failed run commits
     nothing.
     """
     mark = None
     if table.exists():
-        marks = [e.params[HIGH_WATER] for e in table.versions() if HIGH_WATER in e.params]
+        marks = [e.params[HIGH_WATER] for e in table.lineage() if HIGH_WATER in e.params]
         if marks:
             mark = datetime.fromisoformat(marks[-1])
     changed = read_since(mark)
@@ -35,7 +35,7 @@ def copy_changed_rows(table: SnapshotTable, read_since: Callable[[datetime | Non
         table.create(changed.schema)
     newest = changed.agg(F.max(version_col)).first()[0]
     new_mark = max(filter(None, [mark, newest]), default=None)
-    merged = upsert_newest(table.read(), changed, key, version_col)
+    merged = upsert_newest(table.read(), changed, key, version_col, replace_ties=True)
     params = {HIGH_WATER: new_mark.isoformat()} if new_mark else {}
     table.overwrite(merged, operation="MERGE", params=params)
     return table.read()

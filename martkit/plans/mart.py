@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.functions.casting import conform
+from martkit.functions.casting import conform, strict_cast
 from martkit.schemas import EMP_DETAIL
 from martkit.snapshots import SnapshotTable
 
@@ -171,8 +171,8 @@ def apply_project_increment(table: SnapshotTable, employees: DataFrame, departme
     stored = table.read()
     updated = (stored.join(delta, "emp_id", "left")
                .withColumn("project_count",
-                           (F.col("project_count") + F.coalesce(F.col("_delta"), F.lit(0)))
-                           .cast("int"))
+                           strict_cast(F.col("project_count") + F.coalesce(F.col("_delta"), F.lit(0)),
+                                       T.IntegerType(), "project_count"))
                .select(*EMP_DETAIL.names))
     return table.overwrite(updated, operation="MERGE", params={"increment": increment_id})
 
@@ -298,41 +298,6 @@ def read_mart_history(spark: SparkSession, path: str) -> DataFrame:
     return df.select("refreshed_on", *[c for c in df.columns if c != "refreshed_on"])
 
 
-EMPLOYEE_MART_SQL = """
-SELECT e.emp_id,
-       max(e.emp_name) AS emp_name,
-       max(e.job) AS job,
-       max(e.hire_date) AS hire_date,
-       CAST(max(DATE '{as_of}' - e.hire_date) AS INTEGER) AS days_employed,
-       max(d.dept_id) AS dept_id,
-       max(d.dept_name) AS dept_name,
-       max(d.location) AS dept_location,
-       count(p.proj_code) AS project_count,
-       max(e.comm) AS bonus,
-       '9999-12-31' AS last_bonus_date,
-       DATE '{as_of}' AS refreshed_on
-FROM employees e
-JOIN departments d ON e.dept_id = d.dept_id
-LEFT JOIN projects p ON e.emp_id = p.last_edited_by
-GROUP BY e.emp_id
-ORDER BY e.emp_id
-"""
-
-STORED_MART_SQL = """
-SELECT emp_id, emp_name, job, CAST(hire_date AS VARCHAR) AS hire_date,
-       CAST(days_employed AS VARCHAR) AS days_employed, CAST(dept_id AS VARCHAR) AS dept_id,
-       dept_name, dept_location, CAST(project_count AS INTEGER) AS project_count, bonus,
-       last_bonus_date, CAST(refreshed_on AS VARCHAR) AS refreshed_on
-FROM ({mart}) m
-"""
-
-PROJECTS_BY_DEPARTMENT_SQL = """
-SELECT dept_id, dept_name, CAST(sum(project_count) AS BIGINT) AS project_count
-FROM ({stored}) s
-GROUP BY dept_id, dept_name
-ORDER BY dept_id NULLS FIRST, dept_name NULLS FIRST
-"""
-
 BONUS_BY_JOB_SQL = """
 SELECT job, CAST(sum(comm) AS BIGINT) AS tot_comm
 FROM employees
@@ -353,65 +318,3 @@ FROM (SELECT DISTINCT dept_id FROM departments WHERE dept_id IS NOT NULL) d
 LEFT JOIN employees e ON e.dept_id = d.dept_id
 GROUP BY d.dept_id
 """
-
-
-def employee_mart_sql(as_of: str) -> str:
-    """The mart for ``as_of`` stated in SQL, for checking the plan."""
-    return EMPLOYEE_MART_SQL.format(as_of=as_of)
-
-
-def stored_mart_sql(as_of: str) -> str:
-    """The stored mart for ``as_of`` in SQL, with its text types."""
-    mart = employee_mart_sql(as_of).replace("ORDER BY e.emp_id", "")
-    return STORED_MART_SQL.format(mart=mart)
-
-
-def projects_by_department_sql(as_of: str) -> str:
-    """The department report over the stored mart, in SQL."""
-    return PROJECTS_BY_DEPARTMENT_SQL.format(stored=stored_mart_sql(as_of))
-
-
-MART_HISTORY_SQL = """
-SELECT d.refreshed_on, m.emp_id, m.emp_name, m.job, m.hire_date,
-       CAST(d.refreshed_on - m.first_hired AS INTEGER) AS days_employed,
-       m.dept_id, m.dept_name, m.dept_location, m.project_count, m.bonus, m.last_bonus_date
-FROM (SELECT e.emp_id, max(e.emp_name) AS emp_name, max(e.job) AS job,
-             max(e.hire_date) AS hire_date, min(e.hire_date) AS first_hired,
-             max(d.dept_id) AS dept_id, max(d.dept_name) AS dept_name,
-             max(d.location) AS dept_location, count(p.proj_code) AS project_count,
-             max(e.comm) AS bonus, '9999-12-31' AS last_bonus_date
-      FROM employees e
-      JOIN departments d ON e.dept_id = d.dept_id
-      LEFT JOIN projects p ON e.emp_id = p.last_edited_by
-      GROUP BY e.emp_id) m,
-     (SELECT CAST(unnest([{dates}]) AS DATE) AS refreshed_on) d
-"""
-
-
-def mart_history_sql(run_dates: list[str]) -> str:
-    """The mart for each of ``run_dates``, in SQL."""
-    return MART_HISTORY_SQL.format(dates=", ".join(f"'{d}'" for d in run_dates))
-
-
-MART_VERSION_DIFF_SQL = """
-WITH a AS ({before}), b AS ({after})
-SELECT coalesce(a.emp_id, b.emp_id) AS emp_id,
-       CASE WHEN a.emp_id IS NULL THEN 'added' WHEN b.emp_id IS NULL THEN 'removed'
-            ELSE 'changed' END AS change
-FROM a FULL JOIN b ON a.emp_id = b.emp_id
-WHERE a.emp_id IS NULL OR b.emp_id IS NULL
-   OR row(a.emp_name, a.job, a.hire_date, a.days_employed, a.dept_id, a.dept_name,
-          a.dept_location, a.project_count, a.bonus, a.last_bonus_date, a.refreshed_on)
-      IS DISTINCT FROM
-      row(b.emp_name, b.job, b.hire_date, b.days_employed, b.dept_id, b.dept_name,
-          b.dept_location, b.project_count, b.bonus, b.last_bonus_date, b.refreshed_on)
-"""
-
-
-def mart_version_diff_sql(as_of: str, split: str) -> str:
-    """Differences between the mart over projects created before ``split`` and over all, in SQL."""
-    after = stored_mart_sql(as_of)
-    before = after.replace(
-        "LEFT JOIN projects p",
-        f"LEFT JOIN (SELECT * FROM projects WHERE created_when < '{split}') p")
-    return MART_VERSION_DIFF_SQL.format(before=before, after=after)

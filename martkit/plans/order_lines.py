@@ -13,7 +13,7 @@ lines) is absorbed by map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.text import month_text, parse_price, wall_clock_as_utc
@@ -106,6 +106,15 @@ def revenue_by_customer_category(order_lines: DataFrame, accounts: DataFrame,
                  F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
 
 
+def buying_group_revenue(order_lines: DataFrame, accounts: DataFrame, current: bool = False) -> DataFrame:
+    """Lines and revenue per buying group of the line's account; accounts without one count together."""
+    per_customer = _customer_totals(order_lines, current)
+    joined = per_customer.join(accounts.select("customer_id", "buying_group"), "customer_id", "inner")
+    return (joined.groupBy("buying_group")
+            .agg(F.sum("lines").cast("bigint").alias("lines"),
+                 F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
+
+
 def customer_monthly_revenue(order_lines: DataFrame, current: bool = False) -> DataFrame:
     """Lines and revenue per customer and ``yyyy-MM`` of the current version's edit."""
     cur = latest(order_lines, ["customer_id", "quantity", "unit_price", EDIT_TIME], current)
@@ -218,11 +227,16 @@ def credit_exposure(order_lines: DataFrame, accounts: DataFrame,
                          (value > F.col("credit_limit")).alias("over_limit"))
 
 
+def stored_file() -> Column:
+    """A row's file inside its table: the name, with the partition folders above it."""
+    return F.regexp_extract("_metadata.file_path", r"((?:/[^/=]+=[^/]*)*/[^/]+)$", 1)
+
+
 def late_arrivals(order_lines: DataFrame, tolerance_seconds: int = 3600,
                   chunk_rows: int = 1_000_000) -> DataFrame:
     """Rows that arrived after a row edited more than ``tolerance_seconds`` later.
 
-    Arrival order is storage order: file name, then position in the file, so
+    Arrival order is storage order: file, then position in the file, so
     ``order_lines`` must be a direct file scan. The latest edit time seen
     before each row is a running maximum over that order, computed as a
     two-level prefix: every chunk of ``chunk_rows`` stored rows gets its own
@@ -233,7 +247,7 @@ def late_arrivals(order_lines: DataFrame, tolerance_seconds: int = 3600,
     """
     pos = order_lines.select(
         LINE_KEY, EDIT_TIME,
-        F.col("_metadata.file_name").alias("_file"),
+        stored_file().alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
         F.floor(F.col("_metadata.row_index") / chunk_rows).alias("_chunk"))
     chunk_max = pos.groupBy("_file", "_chunk").agg(F.max(EDIT_TIME).alias("_chunk_max"))
@@ -253,29 +267,15 @@ def late_arrivals(order_lines: DataFrame, tolerance_seconds: int = 3600,
 
 # -- estimates ----------------------------------------------------------------
 
-def approx_distinct_customers_per_item(order_lines: DataFrame, relative_sd: float = 0.02,
-                                       exact_below: int = 1000) -> DataFrame:
-    """Distinct customers per stock item: HyperLogLog++ estimates, exact for small items.
+def approx_distinct_customers_per_item(order_lines: DataFrame, log2_registers: int = 12) -> DataFrame:
+    """Estimated distinct customers per stock item, from one HyperLogLog sketch per item.
 
-    Sketches merge map-side, so each task ships one sketch per item (4096
-    registers at 2% standard error) whatever the number of rows; 10% is five
-    standard errors. For a handful of customers one register collision is
-    already a large relative error, so items estimated below ``exact_below``
-    are counted exactly from their distinct (item, customer) pairs, at most
-    ``exact_below`` or so per item.
+    Sketches merge map-side, so each task ships one small sketch per item whatever
+    the number of rows; 2^12 registers give a standard error of about 1.6%, and
+    few customers are counted nearly exactly. NULL customers don't count.
     """
-    pairs = order_lines.select("stock_item_id", "customer_id")
-    estimated = (pairs.groupBy("stock_item_id")
-                 .agg(F.approx_count_distinct("customer_id", rsd=relative_sd).alias("_est")))
-    small = estimated.filter(F.col("_est") < exact_below).select("stock_item_id")
-    exact = (pairs.filter(F.col("customer_id").isNotNull())
-             .join(small, "stock_item_id", "left_semi")
-             .distinct()
-             .groupBy("stock_item_id").agg(F.count(F.lit(1)).alias("_exact")))
-    return (estimated.join(exact, "stock_item_id", "left")
-            .select("stock_item_id",
-                    F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-                    .otherwise(F.col("_est")).cast("bigint").alias("customers")))
+    sketch = F.hll_sketch_agg("customer_id", F.lit(log2_registers))
+    return order_lines.groupBy("stock_item_id").agg(F.hll_sketch_estimate(sketch).alias("customers"))
 
 
 def approx_quantity_quantiles(order_lines: DataFrame, accuracy: int = 10000,
@@ -312,7 +312,7 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     same rows. ``df`` must be a direct file scan.
     """
     mask = (1 << 53) - 1
-    draw = (F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    draw = (F.xxhash64(F.lit(seed), stored_file(), F.col("_metadata.row_index"))
             .bitwiseAND(F.lit(mask)).cast("double") / float(1 << 53))
     return df.filter(draw < F.lit(fraction))
 
@@ -345,6 +345,13 @@ FROM ({CURRENT_LINES_SQL}) c JOIN customer_accounts a ON c.customer_id = a.custo
 GROUP BY a.customer_category
 """
 
+BUYING_GROUP_REVENUE_SQL = f"""
+SELECT a.buying_group, count(*) AS lines,
+       CAST(sum(c.quantity * {PRICE_SQL}) AS DECIMAL(38,2)) AS revenue
+FROM ({CURRENT_LINES_SQL}) c JOIN customer_accounts a ON c.customer_id = a.customer_id
+GROUP BY a.buying_group
+"""
+
 CUSTOMER_MONTHLY_REVENUE_SQL = f"""
 SELECT customer_id, strftime(last_edited_when, '%Y-%m') AS month, count(*) AS lines,
        CAST(sum(quantity * {PRICE_SQL}) AS DECIMAL(38,2)) AS revenue

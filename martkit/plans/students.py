@@ -12,8 +12,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.changes import (BROADCAST_CHANGE_ROWS, delete_where, latest_per_key,
-                                      merge_changes, update_where)
+from martkit.operators.changes import delete_where, latest_per_key, merge_changes, update_where
 from martkit.schemas import STUDENTS
 from martkit.snapshots import SnapshotTable
 
@@ -36,12 +35,11 @@ def change_batch(changes: DataFrame, batch_id: int) -> DataFrame:
     return latest_per_key(rows, "id", "changed_at")
 
 
-def merge_batch(students: DataFrame, changes: DataFrame, batch_id: int,
-                small_changes: bool | None = None) -> DataFrame:
+def merge_batch(students: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
     """The student table after merging change batch ``batch_id``."""
     return merge_changes(students.select(*STUDENT_COLUMNS),
                          change_batch(changes, batch_id).select(*STUDENT_COLUMNS, "type"),
-                         key="id", tag="type", small_changes=small_changes)
+                         key="id", tag="type")
 
 
 def load_students(table: SnapshotTable, students: DataFrame) -> None:
@@ -62,19 +60,18 @@ def change_and_recover(table: SnapshotTable, students: DataFrame, changes: DataF
     return table.read()
 
 
-def stage_batches(changes: DataFrame, folder: str) -> dict[int, int]:
+def stage_batches(changes: DataFrame, folder: str) -> list[int]:
     """Reduce every batch to its latest change per id in one pass; write it per batch.
 
     The staged rows go to ``<folder>/batch_id=N`` (a folder that must not
-    exist yet); returns the staged row
-    count per batch (batch ids and counts are all that is collected). A tie
+    exist yet); returns the batch ids. A tie
     in any batch fails here, before any batch is merged.
     """
     latest = latest_per_key(changes.select(*STUDENT_COLUMNS, "type", "changed_at", "batch_id"),
                             "id", "changed_at", groups=["batch_id"])
     latest.write.mode("errorifexists").partitionBy("batch_id").parquet(folder)
-    staged = changes.sparkSession.read.parquet(folder)
-    return {r.batch_id: r["count"] for r in staged.groupBy("batch_id").count().collect()}
+    staged = changes.sparkSession.read.schema(latest.schema).parquet(folder)
+    return sorted(r.batch_id for r in staged.select("batch_id").distinct().collect() if r.batch_id is not None)
 
 
 def apply_change_batches(table: SnapshotTable, students: DataFrame, changes: DataFrame,
@@ -88,21 +85,19 @@ def apply_change_batches(table: SnapshotTable, students: DataFrame, changes: Dat
     batch is applied twice.
     """
     if not table.exists():
-        table.create(STUDENTS)
-        table.overwrite(students.select(*STUDENT_COLUMNS), params={"batch_id": 0})
+        table.create(STUDENTS, params={"batch_id": 0}, rows=students)
     if batch_ids is not None:
         changes = changes.filter(F.col("batch_id").isin(batch_ids))
     done = table.applied("batch_id")
     staging = f"{table.location}/_staged_changes/{uuid.uuid4().hex}"
-    sizes = stage_batches(changes, staging)
+    staged = stage_batches(changes, staging)
     spark = changes.sparkSession
-    for batch_id in sorted(b for b in sizes if b is not None):
+    for batch_id in staged:
         if batch_id in done:
             continue
         batch = spark.read.parquet(f"{staging}/batch_id={batch_id}")
         merged = merge_changes(table.read(), batch.select(*STUDENT_COLUMNS, "type"), key="id",
-                               tag="type",
-                               small_changes=sizes[batch_id] <= BROADCAST_CHANGE_ROWS)
+                               tag="type")
         table.overwrite(merged, operation="MERGE", params={"batch_id": batch_id})
     return table.read()
 

@@ -229,8 +229,11 @@ class SnapshotTable:
     # -- writes ------------------------------------------------------------
 
     def create(self, schema: T.StructType, if_absent: bool = False,
-               params: dict | None = None) -> int:
-        """Write version 0: an empty table with ``schema``.
+               params: dict | None = None, rows: DataFrame | None = None) -> int:
+        """Write version 0: a table with ``schema``, empty or holding ``rows``.
+
+        With ``rows`` the table appears together with its first contents, so a
+        job stopped in between leaves no table and starts afresh.
 
         Fails when the table exists, unless ``if_absent``, which then leaves the
         table and its rows alone.
@@ -241,7 +244,11 @@ class SnapshotTable:
             if if_absent:
                 return entries[-1].version
             raise TableExistsError(f"table {self.name} already exists at {self.location}")
-        return self._commit([], "CREATE TABLE", [], None, 0, 0, nullable(schema), params)
+        if rows is None:
+            return self._commit([], "CREATE TABLE", [], None, 0, 0, nullable(schema), params)
+        folder, count = self._write_data(0, self._conform(rows, nullable(schema), by_position=False))
+        return self._commit([], "CREATE TABLE", [folder] if count else [], folder if count else None,
+                            count, count, nullable(schema), params)
 
     def _write_data(self, number: int, df: DataFrame) -> tuple[str, int]:
         """Write ``df`` to a new folder for version ``number``; return it and its row count."""
@@ -332,6 +339,14 @@ class SnapshotTable:
         self.read(version).createOrReplaceTempView(view)
         return view
 
+    def _uri(self) -> str:
+        """The location with its file system's scheme."""
+        handle = self._file_system()
+        if handle is None:
+            return self.location
+        fs, path_class = handle
+        return str(fs.makeQualified(path_class(self.location)).toString())
+
     def history(self) -> DataFrame:
         """One row per version, newest first."""
         rows = [(e.version, e.operation, e.num_rows, e.written_at)
@@ -356,11 +371,25 @@ class SnapshotTable:
                                                 F.lit(0).cast("bigint").alias("num_rows"))
         return totals.select(
             F.lit(self.name).alias("name"),
-            F.lit(self.location).alias("location"),
+            F.lit(self._uri()).alias("location"),
             F.lit(entry.version).cast("bigint").alias("current_version"),
             "num_files", "size_in_bytes", "num_rows")
 
+    def lineage(self) -> list[Version]:
+        """The versions whose changes the current contents include, oldest first.
+
+        A restore continues from the version it restored, so whatever was written
+        between the two is not part of the table any more.
+        """
+        by_number = {e.version: e for e in self.versions()}
+        number, out = max(by_number, default=-1), []
+        while number in by_number:
+            entry = by_number[number]
+            out.append(entry)
+            number = entry.params["restored_version"] if entry.operation == "RESTORE" else number - 1
+        return out[::-1]
+
     def applied(self, key: str) -> set:
-        """Values of parameter ``key`` recorded by committed versions."""
-        return {e.params[key] for e in self.versions() if key in e.params}
+        """Values of parameter ``key`` recorded by the versions the current one builds on."""
+        return {e.params[key] for e in self.lineage() if key in e.params}
 

@@ -20,9 +20,11 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Parquet files arriving in ``folder``, oldest first, as a stream.
 
-    ``files_per_batch`` None takes every waiting file in one micro-batch.
+    ``files_per_batch`` None takes every waiting file in one micro-batch. Files
+    count however old they are next to others: by default Spark would pass over
+    those a week older than the newest one it has read.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

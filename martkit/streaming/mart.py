@@ -24,7 +24,7 @@ def stream_mart_refresh(spark: SparkSession, employees: DataFrame, departments:
     Each micro-batch is one increment recorded under its batch id, so a replay
     after a restart is skipped and no project row is counted twice.
     """
-    if not table.exists():
+    if not table.applied("as_of"):  # no base mart was stored yet
         no_projects = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
                                               for f in PROJECTS.fields])
         refresh_mart(table, employees, departments, no_projects, as_of)

@@ -3,8 +3,8 @@
 Rows of one change batch may be spread over several micro-batches, and the
 merge keeps only the latest change per id *within the whole batch*. So rows
 are first appended to a staging table, and a batch is merged once a row of a
-later batch has arrived (rows arrive in batch order) or the available input is
-exhausted. Progress is the staging table's log plus the ``batch_id`` each
+later batch has arrived (rows arrive in batch order) or the caller says that the
+input is complete. Progress is the staging table's log plus the ``batch_id`` each
 merge version records, so a restart neither skips nor repeats a batch.
 """
 
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.operators.changes import BROADCAST_CHANGE_ROWS
 from martkit.plans.students import STUDENT_COLUMNS, merge_batch
 from martkit.snapshots import SnapshotTable
 from martkit.streaming.common import file_stream, once_per_batch, run_available
@@ -27,8 +26,6 @@ def _merge_ready(table: SnapshotTable, staging: SnapshotTable, final: bool) -> N
     batch_ids = sorted({b for v in staging.versions() for b in v.params.get("batch_ids", [])})
     done = table.applied("batch_id")
     last_done = max(done) if done else 0
-    # All staged rows bound the size of any one batch: no count job needed.
-    small = staging.version().num_rows <= BROADCAST_CHANGE_ROWS
     for batch_id in batch_ids:
         if batch_id in done:
             continue
@@ -36,28 +33,32 @@ def _merge_ready(table: SnapshotTable, staging: SnapshotTable, final: bool) -> N
             raise ValueError(f"change batch {batch_id} arrived after batch {last_done}")
         if not final and batch_id == batch_ids[-1]:
             break
-        table.overwrite(merge_batch(table.read(), staged, batch_id, small), operation="MERGE",
+        table.overwrite(merge_batch(table.read(), staged, batch_id), operation="MERGE",
                         params={"batch_id": batch_id})
 
 
 def merge_change_stream(spark: SparkSession, students: DataFrame, source: str,
                         schema: T.StructType, table: SnapshotTable, staging: SnapshotTable,
-                        checkpoint: str, every: str | None = None) -> DataFrame | StreamingQuery:
+                        checkpoint: str, every: str | None = None,
+                        complete: bool = False) -> DataFrame | StreamingQuery:
     """Merge every change batch streamed from ``source`` into ``table`` once, in order.
 
-    ``table`` starts as ``students`` when it does not exist yet. With ``every``
-    the query keeps running and each batch is merged once a later batch
-    arrives; call ``flush_ready`` to merge the newest one early.
+    ``table`` starts as ``students`` when it does not exist yet. Each batch is
+    merged once a later batch arrives. The newest one waits for more of its rows,
+    also in later runs, until a run is told that the input is ``complete`` (or
+    ``flush_ready`` is called). Rows of a batch already merged fail the stream.
     """
     if not table.exists():
-        table.create(T.StructType([students.schema[c] for c in STUDENT_COLUMNS]))
-        table.overwrite(students.select(*STUDENT_COLUMNS), params={"batch_id": 0})
+        table.create(T.StructType([students.schema[c] for c in STUDENT_COLUMNS]),
+                     params={"batch_id": 0}, rows=students)
     staging.create(schema, if_absent=True)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new, tag = once_per_batch(staging, "changes", batch_id)
         if new:
             held = sorted(r.batch_id for r in batch.select("batch_id").distinct().collect())
+            if late := table.applied("batch_id").intersection(held):
+                raise ValueError(f"rows arrived for change batches {sorted(late)}, which were merged")
             staging.append(batch, operation="STREAMING UPDATE",
                            params={**tag, "batch_ids": held})
         _merge_ready(table, staging, final=False)
@@ -65,7 +66,8 @@ def merge_change_stream(spark: SparkSession, students: DataFrame, source: str,
     query = run_available(file_stream(spark, source, schema), on_batch, checkpoint, every)
     if query is not None:
         return query
-    flush_ready(table, staging)
+    if complete:
+        flush_ready(table, staging)
     return table.read()
 
 

@@ -78,11 +78,11 @@ def duckdb_merge(target, source):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(target=targets, source=sources, small=st.booleans())
-def test_merge_matches_duckdb(spark, target, source, small):
+@given(target=targets, source=sources)
+def test_merge_matches_duckdb(spark, target, source):
     t = spark.createDataFrame(target, TARGET)
     s = spark.createDataFrame(source, SOURCE)
-    got = [tuple(r) for r in merge_changes(t, s, "id", "type", small_changes=small).collect()]
+    got = [tuple(r) for r in merge_changes(t, s, "id", "type").collect()]
     assert same_bag(got, duckdb_merge(target, source))
 
 
@@ -132,10 +132,10 @@ def test_apply_change_batches_resumes(spark, sf01, scratch):
     changes = spark.read.parquet(f"{sf01}/student_changes.parquet")
     table = SnapshotTable(spark, f"{scratch}/s")
     sp.apply_change_batches(table, students, changes, [1, 2, 3])
-    assert table.current_version() == 4
+    assert table.current_version() == 3
     resumed = SnapshotTable(spark, f"{scratch}/s")
     out = sp.apply_change_batches(resumed, students, changes, [1, 2, 3, 4, 5])
-    assert [e.params.get("batch_id") for e in resumed.versions()] == [None, 0, 1, 2, 3, 4, 5]
+    assert [e.params.get("batch_id") for e in resumed.versions()] == [0, 1, 2, 3, 4, 5]
     fresh = sp.apply_change_batches(SnapshotTable(spark, f"{scratch}/t"), students, changes,
                                     [1, 2, 3, 4, 5])
     assert same_bag(rows(out), rows(fresh))

@@ -18,7 +18,7 @@ def test_csv_round_trip_keeps_text(spark, odd, scratch):
         ORDER_LINES)
     data = source.unionByName(tricky)
     write_delimited(data.repartition(3), f"{scratch}/csv")
-    landed = land_csv(spark, SnapshotTable(spark, f"{scratch}/landed"), f"{scratch}/csv",
+    landed = land_csv(spark, SnapshotTable(spark, f"{scratch}/landed"), f"{scratch}/csv", multiline=True, schema=
                       ORDER_LINES)
     assert same_bag(rows(landed), rows(data))
     assert landed.filter(F.col("unit_price") == "").count() == \
@@ -34,7 +34,7 @@ def test_bad_header_fails_and_keeps_table(spark, sf01, scratch):
     write_delimited(swapped, f"{scratch}/bad")
     with pytest.raises(Exception):
         land_csv(spark, table, [f"{scratch}/ok", f"{scratch}/bad"], ORDER_LINES)
-    assert table.current_version() == 1 and table.read().count() == 50
+    assert table.current_version() == 0 and table.read().count() == 50
 
 
 def test_uploads_with_mixed_separators(spark, odd, scratch):

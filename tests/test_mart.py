@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+import expected_mart as em
 from conftest import duck, rows, same_bag, sql_rows
 from martkit import jobs
 from martkit.plans import mart as mp
@@ -65,17 +66,25 @@ def test_duplicate_department_doubles_count(spark, small):
     assert got == {"admin0": 4, "admin1": 1, "admin2": 0}
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+@pytest.mark.parametrize("name,expected,as_of", [
+    ("employee_mart", em.employee_mart, AS_OF),
+    ("refresh_mart", em.stored_mart, AS_OF),
+    ("projects_by_department", em.projects_by_department, AS_OF),
+    ("nightly_mart_job", em.projects_by_department, AS_OF),
+    ("mart_restore_previous", em.stored_mart, "2025-01-30"),
+    ("mart_backfill", em.mart_history, jobs.MONTH_ENDS_2024),
+])
+def test_matches_row_by_row_check(spark, request, folder, name, expected, as_of):
+    path = request.getfixturevalue(folder)
+    assert same_bag(rows(getattr(jobs, name)(spark, path)), list(expected(path, as_of)))
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("name,sql", [
-    ("employee_mart", mp.employee_mart_sql(AS_OF)),
-    ("refresh_mart", mp.stored_mart_sql(AS_OF)),
-    ("projects_by_department", mp.projects_by_department_sql(AS_OF)),
-    ("nightly_mart_job", mp.projects_by_department_sql(AS_OF)),
     ("bonus_by_job", mp.BONUS_BY_JOB_SQL),
     ("mart_dropped_employees", mp.MART_DROPPED_EMPLOYEES_SQL),
     ("department_headcount", mp.DEPARTMENT_HEADCOUNT_SQL),
-    ("mart_restore_previous", mp.stored_mart_sql("2025-01-30")),
-    ("mart_backfill", mp.mart_history_sql([str(d) for d in jobs.MONTH_ENDS_2024])),
 ])
 def test_matches_sql(spark, request, folder, name, sql):
     path = request.getfixturevalue(folder)
@@ -83,13 +92,10 @@ def test_matches_sql(spark, request, folder, name, sql):
     assert same_bag(got, sql_rows(duck(path), sql))
 
 
-@pytest.mark.parametrize("name,sql,keys", [
-    ("employee_mart", mp.employee_mart_sql(AS_OF), 1),
-    ("projects_by_department", mp.projects_by_department_sql(AS_OF), 2),
-])
-def test_order(spark, sf01, name, sql, keys):
-    got = [r[:keys] for r in rows(getattr(jobs, name)(spark, sf01))]
-    assert got == [r[:keys] for r in sql_rows(duck(sf01), sql)]
+def test_order(spark, sf01):
+    ids = [r.emp_id for r in jobs.employee_mart(spark, sf01).collect()]
+    assert ids == sorted(ids)
+    assert rows(jobs.projects_by_department(spark, sf01)) == em.projects_by_department(sf01, AS_OF)
 
 
 def test_bonus_order_nulls_last(spark, odd):
@@ -150,7 +156,7 @@ def test_increment_equals_full_refresh(spark, sf01, scratch):
     mp.refresh_mart(table, emp, dept, proj.filter(early), AS_OF)
     mp.apply_project_increment(table, emp, dept, proj.filter(~early), "h2")
     mp.apply_project_increment(table, emp, dept, proj.filter(~early), "h2")
-    assert same_bag(rows(table.read()), sql_rows(duck(sf01), mp.stored_mart_sql(AS_OF)))
+    assert same_bag(rows(table.read()), list(em.stored_mart(sf01, AS_OF)))
 
 
 def test_labels_survive_storage(spark, small, scratch):
@@ -178,7 +184,7 @@ def test_nightly_command_and_sql_view(spark, sf01, scratch):
     assert [v.version for v in table.versions()] == [0, 1, 2]
     table.register_view("dept_report")
     got = rows(spark.sql("SELECT * FROM dept_report"))
-    assert same_bag(got, sql_rows(duck(sf01), mp.projects_by_department_sql(AS_OF)))
+    assert same_bag(got, em.projects_by_department(sf01, AS_OF))
 
 
 def test_nightly_rerun_after_failure(spark, sf01, scratch, monkeypatch):
@@ -194,6 +200,6 @@ def test_nightly_rerun_after_failure(spark, sf01, scratch, monkeypatch):
         mp.nightly_mart_job(tables, *inputs, AS_OF)
     monkeypatch.undo()
     report = mp.nightly_mart_job(tables, *inputs, AS_OF)
-    assert same_bag(rows(report), sql_rows(duck(sf01), mp.projects_by_department_sql(AS_OF)))
-    assert same_bag(rows(tables["emp_detail"].read()), sql_rows(duck(sf01), mp.stored_mart_sql(AS_OF)))
+    assert same_bag(rows(report), em.projects_by_department(sf01, AS_OF))
+    assert same_bag(rows(tables["emp_detail"].read()), list(em.stored_mart(sf01, AS_OF)))
     assert same_bag(rows(tables["job_bonus_report"].read()), sql_rows(duck(sf01), mp.BONUS_BY_JOB_SQL))

@@ -15,6 +15,7 @@ ORACLES = [
     ("orphan_order_lines", ol.ORPHAN_ORDER_LINES_SQL),
     ("order_lines_picking_backlog", ol.PICKING_BACKLOG_SQL),
     ("revenue_by_customer_category", ol.REVENUE_BY_CUSTOMER_CATEGORY_SQL),
+    ("buying_group_revenue", ol.BUYING_GROUP_REVENUE_SQL),
     ("customer_monthly_revenue", ol.CUSTOMER_MONTHLY_REVENUE_SQL),
     ("stock_item_totals", ol.STOCK_ITEM_TOTALS_SQL),
     ("customer_order_counts", ol.CUSTOMER_ORDER_COUNTS_SQL),

@@ -69,7 +69,7 @@ def test_change_stream_equals_batch_merge(spark, sf01, scratch):
     table = SnapshotTable(spark, f"{scratch}/students")
     staging = SnapshotTable(spark, f"{scratch}/staging")
     streamed = merge_change_stream(spark, students, f"{scratch}/changes", STUDENT_CHANGES,
-                                   table, staging, f"{scratch}/ckpt")
+                                   table, staging, f"{scratch}/ckpt", complete=True)
     batch = sp.apply_change_batches(SnapshotTable(spark, f"{scratch}/batch"), students, first,
                                     batch_ids)
     assert same_bag(rows(streamed), rows(batch))
@@ -77,7 +77,7 @@ def test_change_stream_equals_batch_merge(spark, sf01, scratch):
     again = merge_change_stream(spark, students, f"{scratch}/changes", STUDENT_CHANGES,
                                 table, staging, f"{scratch}/ckpt")
     assert same_bag(rows(again), rows(batch))
-    assert table.current_version() == 4
+    assert table.current_version() == 3
 
 
 def test_watermarked_totals_never_exceed_exact(spark, sf01, scratch):
