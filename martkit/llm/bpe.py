@@ -30,8 +30,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # The same rule for texts in ASCII, where the standard library's engine is faster.
 SPLIT_ASCII = re.compile(r" ?[A-Za-z]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 NO_PAIR = np.int64(1) << 62
-CACHED_WORDS = 600_000
-ENCODED_BYTES = 4 << 20
+CACHED_WORDS = 250_000
+ENCODED_BYTES = 2 << 20
 ROWS = 4096
 
 
@@ -62,6 +62,7 @@ class BytePairCodec:
         order = np.argsort(pairs, kind="stable")
         self.pairs, self.ranks = pairs[order], order
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        self.ids = {i: i for i in self.bytes_of}
         self.text_of = {i: str(i) for i in self.bytes_of}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") \
             if special else None
@@ -115,7 +116,8 @@ class BytePairCodec:
                 node = node >> 1
                 tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
         kept = token >= 0
-        flat, ends = token[kept].tolist(), np.cumsum(kept.sum(axis=1)).tolist()
+        # One object per id, whatever the number of cached words that have it.
+        flat, ends = list(map(self.ids.__getitem__, token[kept].tolist())), np.cumsum(kept.sum(axis=1)).tolist()
         return [tuple(flat[a:b]) for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
     def learn(self, words: set[str]) -> None:
@@ -124,7 +126,7 @@ class BytePairCodec:
         for w in words:
             by_size.setdefault((len(w.encode()) - 1).bit_length(), []).append(w)
         for bits, group in by_size.items():
-            step = max(1, min(ROWS, (1 << 22) >> bits))
+            step = max(1, min(ROWS, (1 << 18) >> bits))
             for i in range(0, len(group), step):
                 part = group[i:i + step]
                 self.known.update(zip(part, self.merge([w.encode() for w in part]), strict=True))
@@ -177,7 +179,9 @@ def encode_column(spark: SparkSession, vocabulary: str):
 
     def encode(texts: pa.Array) -> pa.Array:
         codec = shared_codec(shared.value)
-        return pa.array(list(codec.encode_column(texts)), pa.list_(pa.int32()))
+        rows = [np.array(ids, np.int32) for ids in codec.encode_column(texts)]
+        ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(rows) if rows else np.empty(0, np.int32))
 
     return arrow_udf(encode, "array<int>")
 
