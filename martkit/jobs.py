@@ -253,10 +253,10 @@ def order_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_lines_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the lines into clean and rejected folders; return every row's verdict."""
-    path = f"{new_work_dir(spark, 'validate')}/order_lines_checked"
-    checked = lines.store_checked(_lines(spark, folder), path)
-    return checked.select("order_line_id", "last_edited_when", "price", "reason")
+    """Store the lines in ``order_lines_clean`` and ``order_lines_rejected``; return every row's verdict."""
+    root = new_work_dir(spark, "validate")
+    return lines.store_checked(_lines(spark, folder), _table(spark, root, "order_lines_clean"),
+                               _table(spark, root, "order_lines_rejected"))
 
 
 def order_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:

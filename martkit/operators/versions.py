@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.session import shared_root
+from martkit.snapshots import SnapshotTable
+
 
 def newest_per_key(df: DataFrame, key: str, order: str, tiebreak: str | None = None) -> DataFrame:
     """One row per ``key``: the greatest ``order``; on ties the smallest ``tiebreak``.
@@ -18,29 +20,34 @@ def newest_per_key(df: DataFrame, key: str, order: str, tiebreak: str | None = N
     return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
-def upsert_newest(current: DataFrame, load: DataFrame, key: str, order: str,
-                  replace_ties: bool = False) -> DataFrame:
-    """Merge ``load`` into ``current`` keeping, per key, the newest version.
+def hashed_parts(key: str, parts: int = 16) -> str:
+    """Part expression that spreads rows over ``parts`` parts by the hash of ``key``."""
+    return f"pmod(xxhash64(`{key}`), {parts})"
+
+
+def upsert_newest(table: SnapshotTable, load: DataFrame, key: str, order: str, part_by: str,
+                  params: dict | None = None, replace_ties: bool = False) -> int:
+    """Merge ``load`` into ``table`` as one version, keeping the newest row per key.
 
-    A loaded version replaces the stored one only when strictly newer, so a
-    late, older version or a reapplied load changes nothing. With
+    A loaded row replaces the stored one only when strictly newer, so a
+    late, older row or a reapplied load changes nothing. With
     ``replace_ties`` it also replaces one of the same time, for sources that
     change values without giving them a new time.
 
-    Only stored rows whose key occurs in the load are compared. The ranked load
-    is used by three branches, so it is computed once and kept in the shared
-    checkpoint folder; adaptive execution broadcasts its keys if their measured
-    bytes allow it.
+    ``part_by`` says which part of the table a key belongs to; only the parts
+    that the load touches are read and rewritten. The ranked load is used several
+    times, so it is computed once and kept in the shared checkpoint folder.
     """
-    cols = current.columns
-    shared_root(current.sparkSession)
-    newest = newest_per_key(load.select(*cols), key, order).checkpoint()
-    load_keys = newest.select(key)
-    stored = (current.select(key, order).join(load_keys, key, "left_semi")
-              .groupBy(key).agg(F.max(order).alias("_stored")))
-    newer = F.col(order) >= F.col("_stored") if replace_ties else F.col(order) > F.col("_stored")
-    incoming = (newest.join(stored, key, "left")
-                .filter(F.col("_stored").isNull() | newer)
-                .select(*cols))
-    kept = current.join(incoming.select(key), key, "left_anti")
-    return kept.unionByName(incoming)
+    shared_root(table.spark)
+    newest = newest_per_key(load.select(*table.schema.names), key, order).checkpoint()
+
+    def merge(current: DataFrame) -> DataFrame:
+        stored = (current.select(key, order).join(newest.select(key), key, "left_semi")
+                  .groupBy(key).agg(F.max(order).alias("_stored")))
+        newer = F.col(order) >= F.col("_stored") if replace_ties else F.col(order) > F.col("_stored")
+        incoming = (newest.join(stored, key, "left")
+                    .filter(F.col("_stored").isNull() | newer)
+                    .select(*current.columns))
+        return current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
+
+    return table.merge_parts(newest, merge, part_by, params=params)

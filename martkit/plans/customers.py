@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.versions import upsert_newest
+from martkit.operators.versions import hashed_parts, upsert_newest
 from martkit.snapshots import SnapshotTable
 
 HIGH_WATER = "high_water_mark"
@@ -35,7 +35,6 @@ def copy_changed_rows(table: SnapshotTable, read_since: Callable[[datetime | Non
         table.create(changed.schema)
     newest = changed.agg(F.max(version_col)).first()[0]
     new_mark = max(filter(None, [mark, newest]), default=None)
-    merged = upsert_newest(table.read(), changed, key, version_col, replace_ties=True)
     params = {HIGH_WATER: new_mark.isoformat()} if new_mark else {}
-    table.overwrite(merged, operation="MERGE", params=params)
+    upsert_newest(table, changed, key, version_col, hashed_parts(key), params, replace_ties=True)
     return table.read()

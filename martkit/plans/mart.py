@@ -26,12 +26,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.functions.casting import conform, strict_cast
+from martkit.operators.versions import hashed_parts
 from martkit.schemas import EMP_DETAIL
+from martkit.session import shared_root
 from martkit.snapshots import SnapshotTable
 
 # The sentinel the mart stores for "no bonus payment date yet".
 OPEN_END_DATE = "9999-12-31"
 
+# The stored mart is kept in parts by employee, so an increment rewrites only those it touches.
+MART_PARTS = hashed_parts("emp_id")
+
 MART_COLUMNS = ["emp_id", "emp_name", "job", "hire_date", "days_employed", "dept_id",
                 "dept_name", "dept_location", "project_count", "bonus", "last_bonus_date",
                 "refreshed_on"]
@@ -143,7 +148,7 @@ def refresh_mart(table: SnapshotTable, employees: DataFrame, departments: DataFr
     table.create(EMP_DETAIL, if_absent=True)
     mart = employee_mart(employees, departments, projects, as_of, sort=False)
     return table.overwrite(stored_mart(mart), operation="WRITE",
-                           params={"as_of": str(as_of)}, by_position=True)
+                           params={"as_of": str(as_of)}, by_position=True, part_by=MART_PARTS)
 
 
 def department_matches(employees: DataFrame, departments: DataFrame) -> DataFrame:
@@ -158,7 +163,7 @@ def apply_project_increment(table: SnapshotTable, employees: DataFrame, departme
 
     Only employees edited in the increment change: their count grows by
     (their department matches) x (new coded projects). Every other row keeps
-    its stored values. An increment already recorded under ``increment_id``
+    its stored values, and parts without a changed employee keep their files. An increment already recorded under ``increment_id``
     is skipped, so applying it twice changes nothing. ``matches`` may carry
     ``department_matches`` computed once for many increments.
     """
@@ -168,13 +173,16 @@ def apply_project_increment(table: SnapshotTable, employees: DataFrame, departme
     new = editor_counts(increment)
     delta = (emp.join(new, emp["emp_id"] == new["last_edited_by"], "inner")
              .select("emp_id", (F.col("dept_matches") * F.col("coded_projects")).alias("_delta")))
-    stored = table.read()
-    updated = (stored.join(delta, "emp_id", "left")
-               .withColumn("project_count",
-                           strict_cast(F.col("project_count") + F.coalesce(F.col("_delta"), F.lit(0)),
-                                       T.IntegerType(), "project_count"))
-               .select(*EMP_DETAIL.names))
-    return table.overwrite(updated, operation="MERGE", params={"increment": increment_id})
+    shared_root(table.spark)
+    delta = delta.checkpoint()
+
+    def add(stored: DataFrame) -> DataFrame:
+        count = F.col("project_count") + F.coalesce(F.col("_delta"), F.lit(0))
+        return (stored.join(delta, "emp_id", "left")
+                .withColumn("project_count", strict_cast(count, T.IntegerType(), "project_count"))
+                .select(*EMP_DETAIL.names))
+
+    return table.merge_parts(delta, add, MART_PARTS, params={"increment": increment_id})
 
 
 def projects_by_department(stored: DataFrame, sort: bool = True) -> DataFrame:

@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from martkit.functions.text import month_text, parse_price, wall_clock_as_utc
 from martkit.operators.chains import BILL_TO_ROOTS_SQL
 from martkit.operators.versions import upsert_newest
+from martkit.plans.landing import land
 from martkit.schemas import ORDER_LINES
 from martkit.snapshots import SnapshotTable
 
 LINE_KEY = "order_line_id"
 EDIT_TIME = "last_edited_when"
 
+# Current lines are stored in parts of a million neighbouring ids: new and edited
+# lines mostly have recent ids, so a load touches few parts.
+LINE_PARTS = f"{LINE_KEY} div 1000000"
+
 
 def current_lines(order_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The latest version of every line, restricted to ``columns`` (default: all).
@@ -159,42 +164,32 @@ def revenue_by_billing_root(order_lines: DataFrame, roots: DataFrame,
                  F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
 
 
-def store_checked(order_lines: DataFrame, path: str) -> DataFrame:
-    """Write checked lines in one pass to ``<path>/outcome=clean|rejected``; read them back.
+def store_checked(order_lines: DataFrame, clean: SnapshotTable, rejected: SnapshotTable) -> DataFrame:
+    """Store valid rows with their price in ``clean`` and the others in ``rejected``; return every verdict.
 
-    The two subfolders are the clean table (valid rows with their price) and
-    the quarantine (failing rows unchanged, with their reason). One job writes
-    both, so every row lands in exactly one of them and the input is read once.
-    ``path`` must not exist yet; each run gets its own folder.
+    Rejected rows keep their columns unchanged and gain the reason. Every row
+    lands in exactly one of the tables, whose earlier contents are replaced.
     """
-    checked = validate(order_lines).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected")))
-    checked.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    return order_lines.sparkSession.read.schema(checked.schema).parquet(path)
-
-
-def clean_lines(spark, path: str) -> DataFrame:
-    """The valid rows of a folder written by ``store_checked``, with their price."""
-    return spark.read.parquet(f"{path}/outcome=clean").drop("reason")
-
-
-def rejected_lines(spark, path: str) -> DataFrame:
-    """The quarantined rows of a folder written by ``store_checked``, with their reason."""
-    return spark.read.parquet(f"{path}/outcome=rejected").drop("price")
+    checked = validate(order_lines)
+    good = land(clean, checked.filter(F.col("reason").isNull()).drop("reason"))
+    bad = land(rejected, checked.filter(F.col("reason").isNotNull()).drop("price"))
+    verdict = [LINE_KEY, EDIT_TIME, "price", "reason"]
+    return (good.withColumn("reason", F.lit(None).cast("string")).select(*verdict)
+            .unionByName(bad.withColumn("price", parse_price(F.col("unit_price"))).select(*verdict)))
 
 
-def upsert_load(table: SnapshotTable, load: DataFrame, load_id: str) -> int:
+def upsert_load(table: SnapshotTable, load: DataFrame, load_id: str, part_by: str = LINE_PARTS) -> int:
     """Merge one load of line versions into the current-lines table as one version.
 
     A load already recorded under ``load_id`` is skipped, and a stored version
     is replaced only by a strictly newer one, so reapplying a load, or a late
-    older version, changes nothing. A failed merge commits no version.
+    older version, changes nothing. Only the parts holding the load's ids are
+    rewritten. A failed merge commits no version.
     """
     table.create(ORDER_LINES, if_absent=True)
     if load_id in table.applied("load_id"):
         return table.current_version()
-    merged = upsert_newest(table.read(), current_lines(load), LINE_KEY, EDIT_TIME)
-    return table.overwrite(merged, operation="MERGE", params={"load_id": load_id})
+    return upsert_newest(table, load, LINE_KEY, EDIT_TIME, part_by, {"load_id": load_id})
 
 
 def rejected_by_reason(order_lines: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ A snapshot table is a folder::
     <location>/data/vN-<id>/      Parquet files written by one attempt at version N
     <location>/_log/v=N/          one JSON line describing version N
 
-Version N is the union of the data folders its log line lists, so an append
-adds one folder to the previous list, a full rewrite lists only its own folder,
-a wipe lists none and a restore lists the folders of the restored version
-without copying any file.
+A log line names the version it builds on and the data folders it adds and
+removes, so its length does not grow with the table's history. An append adds
+one folder, a full rewrite or a wipe builds on nothing, and a restore builds on
+the restored version without copying any file. Tables may be stored in parts, by
+an expression over their columns; each part is a subfolder, and a merge rewrites
+only the parts it touches.
 
 Writers put the data first and the log line last. A version exists only once
 its log line does, so a write that fails midway stays invisible. Every
@@ -21,11 +23,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,8 +38,10 @@ LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("operation", T.StringType()),
     T.StructField("written_at", T.TimestampType()),
-    T.StructField("data_folders", T.ArrayType(T.StringType())),
-    T.StructField("written_folder", T.StringType()),
+    T.StructField("base", T.LongType()),
+    T.StructField("added", T.MapType(T.StringType(), T.LongType())),
+    T.StructField("removed", T.ArrayType(T.StringType())),
+    T.StructField("part_by", T.StringType()),
     T.StructField("rows_added", T.LongType()),
     T.StructField("num_rows", T.LongType()),
     T.StructField("schema_json", T.StringType()),
@@ -65,19 +70,34 @@ class VersionNotFoundError(ValueError):
 
 @dataclass(frozen=True)
 class Version:
-    """One line of a table's log."""
+    """One line of a table's log.
+
+    The data folders are those of version ``base`` (none without one), less
+    ``removed``, plus ``added``, which maps folders to their row counts.
+    """
 
     version: int
     operation: str
     written_at: datetime
-    data_folders: list[str]
-    written_folder: str | None
+    base: int | None
+    added: dict[str, int]
+    removed: list[str]
+    part_by: str | None
     rows_added: int
     num_rows: int
     schema: T.StructType
     params: dict = field(default_factory=dict)
 
 
+# Subfolder column of tables stored in parts.
+PART = "_part"
+
+
+def part_column(part_by: str) -> Column:
+    """The part a row belongs to, as text; rows without one share a part."""
+    return F.coalesce(F.expr(part_by).cast("string"), F.lit("none"))
+
+
 def nullable(schema: T.StructType) -> T.StructType:
     """The same schema with every field nullable, as Parquet reads it back."""
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
@@ -179,8 +199,8 @@ class SnapshotTable:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return []
             raise
-        out = [Version(r.version, r.operation, r.written_at, list(r.data_folders or []),
-                       r.written_folder, r.rows_added, r.num_rows,
+        out = [Version(r.version, r.operation, r.written_at, r.base, dict(r.added or {}),
+                       list(r.removed or []), r.part_by, r.rows_added, r.num_rows,
                        T.StructType.fromJson(json.loads(r.schema_json)),
                        json.loads(r.params) if r.params else {})
                for r in rows if r.version is not None]
@@ -208,22 +228,38 @@ class SnapshotTable:
     def schema(self) -> T.StructType:
         return self.version().schema
 
-    def _commit(self, entries: list[Version], operation: str, data_folders: list[str],
-                written_folder: str | None, rows_added: int, num_rows: int,
-                schema: T.StructType, params: dict | None) -> int:
+    def folders(self, number: int | None = None) -> dict[str, int]:
+        """The data folders of a version (default: the current one) and their row counts."""
+        by_number = {e.version: e for e in self.versions()}
+        entry, chain = self.version(number), []
+        while entry is not None:
+            chain.append(entry)
+            entry = None if entry.base is None else by_number[entry.base]
+        out: dict[str, int] = {}
+        for entry in reversed(chain):
+            for folder in entry.removed:
+                del out[folder]
+            out.update(entry.added)
+        return out
+
+    def _commit(self, entries: list[Version], operation: str, schema: T.StructType,
+                params: dict | None, num_rows: int, base: int | None = None,
+                added: dict[str, int] | None = None, removed: list[str] | None = None,
+                part_by: str | None = None) -> int:
         number = entries[-1].version + 1 if entries else 0
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         if entries and entries[-1].written_at and now < entries[-1].written_at:
             now = entries[-1].written_at
-        record = {"version": number, "operation": operation,
-                  "written_at": now.isoformat(timespec="microseconds") + "Z",
-                  "data_folders": list(data_folders), "written_folder": written_folder,
-                  "rows_added": rows_added,
-                  "num_rows": num_rows, "schema_json": schema.json(),
-                  "params": json.dumps(params or {}, sort_keys=True)}
-        self._write_log_line(number, record)
-        self._log = entries + [Version(number, operation, now, list(data_folders), written_folder,
-                                       rows_added, num_rows, schema, dict(params or {}))]
+        added = {folder: rows for folder, rows in (added or {}).items() if rows}
+        new = Version(number, operation, now, base, added, list(removed or []), part_by,
+                      sum(added.values()), num_rows, schema, dict(params or {}))
+        self._write_log_line(number, {
+            "version": number, "operation": operation,
+            "written_at": now.isoformat(timespec="microseconds") + "Z",
+            "base": base, "added": added, "removed": new.removed, "part_by": part_by,
+            "rows_added": new.rows_added, "num_rows": num_rows,
+            "schema_json": schema.json(), "params": json.dumps(new.params, sort_keys=True)})
+        self._log = entries + [new]
         return number
 
     # -- writes ------------------------------------------------------------
@@ -245,19 +281,26 @@ class SnapshotTable:
                 return entries[-1].version
             raise TableExistsError(f"table {self.name} already exists at {self.location}")
         if rows is None:
-            return self._commit([], "CREATE TABLE", [], None, 0, 0, nullable(schema), params)
-        folder, count = self._write_data(0, self._conform(rows, nullable(schema), by_position=False))
-        return self._commit([], "CREATE TABLE", [folder] if count else [], folder if count else None,
-                            count, count, nullable(schema), params)
+            return self._commit([], "CREATE TABLE", nullable(schema), params, num_rows=0)
+        added = self._write_data(0, self._conform(rows, nullable(schema), by_position=False))
+        return self._commit([], "CREATE TABLE", nullable(schema), params,
+                            num_rows=sum(added.values()), added=added)
 
-    def _write_data(self, number: int, df: DataFrame) -> tuple[str, int]:
-        """Write ``df`` to a new folder for version ``number``; return it and its row count."""
+    def _write_data(self, number: int, df: DataFrame, part_by: str | None = None) -> dict[str, int]:
+        """Write ``df`` for version ``number``; return the new folders and their row counts."""
         folder = self._new_folder(number)
-        # The row count is observed while the files are written: no second pass.
-        observed = Observation()
-        (df.observe(observed, F.count(F.lit(1)).alias("rows"))
-         .write.mode("errorifexists").parquet(self._data_dir(folder)))
-        return folder, int(observed.get["rows"])
+        if part_by is None:
+            # The row count is observed while the files are written: no second pass.
+            observed = Observation()
+            (df.observe(observed, F.count(F.lit(1)).alias("rows"))
+             .write.mode("errorifexists").parquet(self._data_dir(folder)))
+            return {folder: int(observed.get["rows"])}
+        # Rebalancing gathers the rows of a part in one task and splits large parts.
+        (df.withColumn(PART, part_column(part_by)).hint("rebalance", PART)
+         .write.mode("errorifexists").partitionBy(PART).parquet(self._data_dir(folder)))
+        stored = self.spark.read.schema(T.StructType([*df.schema.fields, T.StructField(PART, T.StringType())]))
+        counts = stored.parquet(self._data_dir(folder)).groupBy(PART).count().collect()
+        return {f"{folder}/{PART}={r[PART]}": r["count"] for r in counts}
 
     def _conform(self, df: DataFrame, schema: T.StructType, by_position: bool) -> DataFrame:
         return conform(df, schema, by_position=by_position)
@@ -269,15 +312,14 @@ class SnapshotTable:
         if not entries:
             raise TableNotFoundError(f"table {self.name} does not exist")
         last = entries[-1]
-        number = last.version + 1
-        folder, rows = self._write_data(number, self._conform(df, last.schema, by_position))
-        folders = last.data_folders + ([folder] if rows else [])
-        return self._commit(entries, operation, folders, folder if rows else None, rows,
-                            last.num_rows + rows, last.schema, params)
+        added = self._write_data(last.version + 1, self._conform(df, last.schema, by_position))
+        return self._commit(entries, operation, last.schema, params, base=last.version, added=added,
+                            num_rows=last.num_rows + sum(added.values()), part_by=last.part_by)
 
     def overwrite(self, df: DataFrame, operation: str = "WRITE", params: dict | None = None,
-                  by_position: bool = False, keep_schema: bool = True) -> int:
-        """Replace the contents with ``df`` as one new version.
+                  by_position: bool = False, keep_schema: bool = True,
+                  part_by: str | None = None) -> int:
+        """Replace the contents with ``df`` as one new version, in parts if ``part_by`` is given.
 
         ``df`` may read earlier versions of this same table: the new rows go to a
         new folder, so nothing the plan reads is touched.
@@ -287,16 +329,40 @@ class SnapshotTable:
             raise TableNotFoundError(f"table {self.name} does not exist")
         number = entries[-1].version + 1
         schema = entries[-1].schema if keep_schema else nullable(df.schema)
-        folder, rows = self._write_data(number, self._conform(df, schema, by_position))
-        return self._commit(entries, operation, [folder] if rows else [],
-                            folder if rows else None, rows, rows, schema, params)
+        added = self._write_data(number, self._conform(df, schema, by_position), part_by)
+        return self._commit(entries, operation, schema, params, num_rows=sum(added.values()),
+                            added=added, part_by=part_by)
+
+    def merge_parts(self, load: DataFrame, merge: Callable[[DataFrame], DataFrame], part_by: str,
+                    operation: str = "MERGE", params: dict | None = None) -> int:
+        """Rewrite only the parts that ``load`` has rows for, as one new version.
+
+        ``part_by`` is a SQL expression over columns that the table and ``load``
+        share, with digits, letters or dashes as its values. ``merge`` gets the
+        stored rows of the touched parts and returns what replaces them; it may
+        change or add rows of those parts only. Folders of other parts stay by
+        name. Folders written without parts, or by another expression, are
+        rewritten in parts at the first merge.
+        """
+        entries = self.versions()
+        last = self.version()
+        touched = {r[0] for r in load.select(part_column(part_by)).distinct().collect()}
+        stored = self.folders()
+        old = [folder for folder in stored
+               if last.part_by != part_by or f"/{PART}=" not in folder
+               or folder.split(f"/{PART}=")[1] in touched]
+        merged = merge(self._read_folders(old, last.schema))
+        added = self._write_data(last.version + 1, self._conform(merged, last.schema, False), part_by)
+        rows = last.num_rows - sum(stored[folder] for folder in old) + sum(added.values())
+        return self._commit(entries, operation, last.schema, params, base=last.version, added=added,
+                            removed=old, num_rows=rows, part_by=part_by)
 
     def delete_all(self, params: dict | None = None) -> int:
         """Empty the table as a new version, keeping its columns and history."""
         entries = self.versions()
         if not entries:
             raise TableNotFoundError(f"table {self.name} does not exist")
-        return self._commit(entries, "DELETE", [], None, 0, 0, entries[-1].schema, params)
+        return self._commit(entries, "DELETE", entries[-1].schema, params, num_rows=0)
 
     def restore(self, number: int, params: dict | None = None) -> int:
         """Make version ``number`` current again as a new version; no file is copied."""
@@ -306,9 +372,9 @@ class SnapshotTable:
         target = next((e for e in entries if e.version == number), None)
         if target is None:
             raise VersionNotFoundError(f"table {self.name} has no version {number}")
-        return self._commit(entries, "RESTORE", list(target.data_folders), None, 0,
-                            target.num_rows, target.schema,
-                            {**(params or {}), "restored_version": number})
+        return self._commit(entries, "RESTORE", target.schema,
+                            {**(params or {}), "restored_version": number},
+                            base=number, num_rows=target.num_rows, part_by=target.part_by)
 
     # -- reads -------------------------------------------------------------
 
@@ -316,22 +382,18 @@ class SnapshotTable:
         return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name)
                                            for f in schema.fields])
 
-    def _read_entry(self, entry: Version) -> DataFrame:
-        if not entry.data_folders:
-            return self._empty(entry.schema)
-        paths = [self._data_dir(f) for f in entry.data_folders]
-        return self.spark.read.schema(entry.schema).parquet(*paths)
+    def _read_folders(self, folders: Iterable[str], schema: T.StructType) -> DataFrame:
+        paths = [self._data_dir(f) for f in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of ``version`` (default: the current version)."""
-        return self._read_entry(self.version(version))
+        return self._read_folders(self.folders(version), self.version(version).schema)
 
     def read_written(self, version: int) -> DataFrame:
         """Only the rows that ``version`` itself wrote (empty for wipes and restores)."""
         entry = self.version(version)
-        if not entry.written_folder:
-            return self._empty(entry.schema)
-        return self.spark.read.schema(entry.schema).parquet(self._data_dir(entry.written_folder))
+        return self._read_folders(entry.added, entry.schema)
 
     def register_view(self, view: str | None = None, version: int | None = None) -> str:
         """Expose the table (or one version) to ``spark.sql`` as a temporary view."""
@@ -356,8 +418,8 @@ class SnapshotTable:
     def detail(self) -> DataFrame:
         """Location, current version, and the files, bytes and rows it reads."""
         entry = self.version()
-        if entry.data_folders:
-            files = (self._read_entry(entry)
+        if entry.num_rows:
+            files = (self.read()
                      .select(F.col("_metadata.file_path").alias("file_path"),
                              F.col("_metadata.file_size").alias("file_size"))
                      .groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("rows")))

@@ -5,10 +5,9 @@ table through ``foreachBatch``; by default it processes what is available
 and returns the table, and with ``every`` it keeps running and returns the
 streaming query. Every micro-batch becomes one version tagged
 with its batch id, so replaying a batch after a restart is skipped and a
-batch that fails commits nothing. Running totals live in the table itself
-as appended partial totals, not in the streaming state store, so state does
-not grow with the number of hours ever seen and a batch never rewrites the
-whole table.
+batch that fails commits nothing. Running totals live in the table itself,
+not in the streaming state store, so state does not grow with the number of
+hours ever seen, and a batch rewrites only the parts of a table it touches.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martkit.functions.text import utc_as_wall_clock, wall_clock_as_utc
 from martkit.operators.versions import upsert_newest
-from martkit.plans.order_lines import EDIT_TIME, LINE_KEY, current_lines
+from martkit.plans.order_lines import EDIT_TIME, LINE_KEY, LINE_PARTS
+from martkit.session import shared_root
 from martkit.snapshots import SnapshotTable
 from martkit.streaming.common import file_stream, once_per_batch, run_available
 
@@ -32,6 +32,10 @@ HOURLY_SCHEMA = T.StructType([
 ])
 
 
+# Hourly totals are stored by month: a month holds at most 744 rows per stock item.
+MONTH_PARTS = "year(window_start) * 100 + month(window_start)"
+
+
 def hourly_partials(lines: DataFrame) -> DataFrame:
     """Rows and quantity per stock item and hour of ``last_edited_when``."""
     return (lines.groupBy(F.window(EDIT_TIME, "1 hour").start.alias("window_start"),
@@ -48,35 +52,27 @@ def fold_totals(partials: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def hourly_item_totals(spark: SparkSession, source: str, schema: T.StructType,
-                       table: SnapshotTable, checkpoint: str, every: str | None = None,
-                       compact_every: int = 32) -> DataFrame | StreamingQuery:
+                       table: SnapshotTable, checkpoint: str,
+                       every: str | None = None) -> DataFrame | StreamingQuery:
     """Hourly totals of every order line row streamed so far, late rows included.
 
-    ``table`` holds partial totals: each micro-batch appends the totals of its
-    own rows, one version, without reading or rewriting what is stored, so a
-    batch costs the same however long the stream has run. Readers fold the
-    parts per (hour, item) (``hourly_totals``); every ``compact_every``
-    appends the table is rewritten as folded totals so reads stay cheap. Late
-    rows simply add a part to their own hour; nothing is dropped.
+    ``table`` holds one row per hour and item. Each micro-batch adds the totals
+    of its own rows and rewrites the months they fall in, as one version. Late
+    rows simply add to their own hour; nothing is dropped.
     """
     table.create(HOURLY_SCHEMA, if_absent=True)
-    keys = ["window_start", "stock_item_id"]
+    shared_root(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new, tag = once_per_batch(table, "hourly", batch_id)
-        if not new:
-            return
-        table.append(hourly_partials(batch), operation="STREAMING UPDATE", params=tag)
-        if len(table.version().data_folders) > compact_every:
-            table.overwrite(fold_totals(table.read(), keys), operation="OPTIMIZE")
+        if new:
+            added = hourly_partials(batch).checkpoint()
+            table.merge_parts(added, lambda stored: fold_totals(stored.unionByName(added),
+                                                                ["window_start", "stock_item_id"]),
+                              MONTH_PARTS, operation="STREAMING UPDATE", params=tag)
 
     query = run_available(file_stream(spark, source, schema), on_batch, checkpoint, every)
-    return query or hourly_totals(table)
-
-
-def hourly_totals(table: SnapshotTable, version: int | None = None) -> DataFrame:
-    """The folded hourly totals of a table written by ``hourly_item_totals``."""
-    return fold_totals(table.read(version), ["window_start", "stock_item_id"])
+    return query or table.read()
 
 
 def watermark_item_totals(spark: SparkSession, source: str, schema: T.StructType,
@@ -146,8 +142,7 @@ def upsert_stream(spark: SparkSession, source: str, schema: T.StructType,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new, tag = once_per_batch(table, "upsert", batch_id)
         if new:
-            merged = upsert_newest(table.read(), current_lines(batch), LINE_KEY, EDIT_TIME)
-            table.overwrite(merged, operation="MERGE", params=tag)
+            upsert_newest(table, batch, LINE_KEY, EDIT_TIME, LINE_PARTS, tag)
 
     query = run_available(file_stream(spark, source, schema), on_batch, checkpoint, every)
     return query or table.read()

@@ -118,9 +118,9 @@ def test_upsert_loads_in_any_grouping(spark, sf01, scratch):
 
 
 def test_checked_split(spark, sf01, scratch):
-    path = f"{scratch}/checked"
-    ol.store_checked(spark.read.parquet(f"{sf01}/order_lines.parquet"), path)
-    clean, rejected = ol.clean_lines(spark, path), ol.rejected_lines(spark, path)
+    tables = [SnapshotTable(spark, f"{scratch}/{name}") for name in ("clean", "rejected")]
+    ol.store_checked(spark.read.parquet(f"{sf01}/order_lines.parquet"), *tables)
+    clean, rejected = (t.read() for t in tables)
     total = spark.read.parquet(f"{sf01}/order_lines.parquet").count()
     assert clean.count() + rejected.count() == total
     assert clean.filter(F.col("price").isNull()).count() == 0

@@ -108,7 +108,7 @@ def test_failed_write_is_invisible_and_retry_is_clean(spark, scratch):
 
 def test_restore_copies_no_files(spark, scratch):
     t = demo(spark, scratch)
-    assert t.version(9).data_folders == t.version(7).data_folders
+    assert t.folders(9) == t.folders(7)
 
 
 def test_demo_history_and_detail_jobs(spark, sf01):
