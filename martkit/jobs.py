@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators.chains import resolve_roots
+from martkit.plans import customers
 from martkit.plans import mart as mart_plans
 from martkit.plans import order_lines as lines
 from martkit.plans import students as students_plans
@@ -115,6 +116,26 @@ def employee_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.employee_duplicate_keys(read_table(spark, folder, "employees"))
 
 
+def projects_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cleaned and the faulty projects as two tables; return every distinct row's verdict."""
+    root = new_work_dir(spark, "projects-clean")
+    return uploads.store_clean_projects(read_table(spark, folder, "projects"), read_table(spark, folder, "employees"),
+                                        _table(spark, root, "projects_clean"),
+                                        _table(spark, root, "projects_rejected"))
+
+
+def customer_account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer account, from the first copy and all later deliveries."""
+    root = new_work_dir(spark, "account-history")
+    return customers.account_history(_table(spark, root, "customer_history"), _table(spark, root, "customers_latest"),
+                                     _accounts(spark, folder), read_table(spark, folder, "account_deliveries"))
+
+
+def items_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders hold each pair of stock items."""
+    return lines.items_ordered_together(_lines(spark, folder))
+
+
 def project_code_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Project codes carried by more than one different project row."""
     return uploads.project_code_collisions(read_table(spark, folder, "projects"))

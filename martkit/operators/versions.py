@@ -25,6 +25,11 @@ def hashed_parts(key: str, parts: int = 16) -> str:
     return f"pmod(xxhash64(`{key}`), {parts})"
 
 
+def id_parts(key: str, width: int = 1_000_000) -> str:
+    """Part expression that keeps ``width`` neighbouring whole-number ids together."""
+    return f"`{key}` div {width}"
+
+
 def upsert_newest(table: SnapshotTable, load: DataFrame, key: str, order: str, part_by: str,
                   params: dict | None = None, replace_ties: bool = False) -> int:
     """Merge ``load`` into ``table`` as one version, keeping the newest row per key.

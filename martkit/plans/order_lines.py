@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.text import month_text, parse_price, wall_clock_as_utc
 from martkit.operators.chains import BILL_TO_ROOTS_SQL
-from martkit.operators.versions import upsert_newest
+from martkit.operators.versions import id_parts, upsert_newest
 from martkit.plans.landing import land
 from martkit.schemas import ORDER_LINES
 from martkit.snapshots import SnapshotTable
@@ -26,9 +26,9 @@ from martkit.snapshots import SnapshotTable
 LINE_KEY = "order_line_id"
 EDIT_TIME = "last_edited_when"
 
-# Current lines are stored in parts of a million neighbouring ids: new and edited
+# Current lines are stored in parts of neighbouring ids: new and edited
 # lines mostly have recent ids, so a load touches few parts.
-LINE_PARTS = f"{LINE_KEY} div 1000000"
+LINE_PARTS = id_parts(LINE_KEY)
 
 
 def current_lines(order_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -152,6 +152,26 @@ def customer_order_counts(order_lines: DataFrame, accounts: DataFrame,
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
 
 
+def items_ordered_together(order_lines: DataFrame, current: bool = False) -> DataFrame:
+    """Orders holding both items of each pair, and all orders holding either one.
+
+    An order holds an item once, however many lines name it. Orders are short,
+    so pairing within an order stays small even when one item is on most orders,
+    and pair counts fold before they are shuffled.
+    """
+    cur = latest(order_lines, ["order_id", "stock_item_id"], current)
+    held = cur.dropna().distinct()
+    a = held.select("order_id", F.col("stock_item_id").alias("item_a"))
+    b = held.select("order_id", F.col("stock_item_id").alias("item_b"))
+    pairs = (a.join(b, "order_id").filter(F.col("item_a") < F.col("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders")))
+    for side in ("a", "b"):
+        totals = (held.groupBy(F.col("stock_item_id").alias(f"item_{side}"))
+                  .agg(F.count(F.lit(1)).alias(f"orders_{side}")))
+        pairs = pairs.join(totals, f"item_{side}")
+    return pairs.select("item_a", "item_b", "orders", "orders_a", "orders_b")
+
+
 def revenue_by_billing_root(order_lines: DataFrame, roots: DataFrame,
                             current: bool = False) -> DataFrame:
     """Lines and revenue per paying root account; ``roots`` maps customer to root."""
@@ -399,10 +419,23 @@ FROM order_lines
 GROUP BY ALL
 """
 
+ITEMS_ORDERED_TOGETHER_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT order_id, stock_item_id AS item FROM ({CURRENT_LINES_SQL}) c
+  WHERE order_id IS NOT NULL AND stock_item_id IS NOT NULL),
+totals AS (SELECT item, count(*) AS n FROM held GROUP BY item)
+SELECT x.item AS item_a, y.item AS item_b, count(*) AS orders, any_value(p.n) AS orders_a, any_value(q.n) AS orders_b
+FROM held x JOIN held y ON x.order_id = y.order_id AND x.item < y.item
+JOIN totals p ON p.item = x.item JOIN totals q ON q.item = y.item
+GROUP BY x.item, y.item
+"""
+
 LANDING_RECONCILIATION_SQL = """
 SELECT 'order_lines_landed' AS table_name, count(*) AS source_rows, count(*) AS landed_rows,
        true AS matched FROM order_lines
 UNION ALL
+SELECT 'customers_landed', count(*), count(*), true FROM customer_accounts
+UNION ALL
 SELECT 'emp_upload', count(*), count(*), true FROM employees
 """
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import iso_day
 from martkit.operators.generate import CODE_ALPHABET, NAME_ALPHABET, distinct_draw, uniform_digit
+from martkit.plans.landing import land
+from martkit.session import shared_root
+from martkit.snapshots import SnapshotTable
 
 
 def _repeated_keys(df: DataFrame, key: str, min_distinct_rows: int, min_rows: int) -> DataFrame:
@@ -46,6 +50,47 @@ def editor_project_counts(projects: DataFrame) -> DataFrame:
                  F.count("proj_code").alias("with_code")))
 
 
+def _staff_key(text: Column) -> Column:
+    """Employee key text without surrounding blanks and with A-Z in lower case."""
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def clean_projects(projects: DataFrame, employees: DataFrame) -> DataFrame:
+    """Distinct project rows with real dates, the editor's employee key, and the first fault or NULL.
+
+    Dates may be written with dashes or slashes. Employee spellings fold to one
+    row per key before the join, so a project never repeats.
+    """
+    def day(text: Column) -> Column:
+        slashed = text.rlike(r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z")
+        return F.coalesce(iso_day(text), F.when(slashed, F.try_to_date(text, "yyyy/MM/dd")))
+
+    staff = (employees.filter(F.col("emp_id").isNotNull())
+             .groupBy(_staff_key(F.col("emp_id")).alias("_editor")).agg(F.min("emp_id").alias("emp_id")))
+    reason = (F.when(F.col("created_on").isNull(), F.lit("created"))
+              .when(F.col("edited_on").isNull(), F.lit("edited"))
+              .when(F.col("edited_on") < F.col("created_on"), F.lit("order"))
+              .when(F.col("emp_id").isNull(), F.lit("editor")))
+    return (projects.distinct()
+            .withColumns({"created_on": day(F.col("created_when")), "edited_on": day(F.col("last_edited_when")),
+                          "_editor": _staff_key(F.col("last_edited_by"))})
+            .join(staff, "_editor", "left").drop("_editor").withColumn("reason", reason))
+
+
+def store_clean_projects(projects: DataFrame, employees: DataFrame, clean: SnapshotTable,
+                         rejected: SnapshotTable) -> DataFrame:
+    """Store clean projects in ``clean`` and faulty rows, unchanged but for the reason, in ``rejected``.
+
+    Returns the verdict on every distinct row. Earlier contents are replaced.
+    """
+    shared_root(clean.spark)
+    checked = clean_projects(projects, employees).checkpoint()
+    result = ["proj_code", "proj_name", "created_on", "edited_on", "emp_id"]
+    land(clean, checked.filter(F.col("reason").isNull()).select(*result))
+    land(rejected, checked.filter(F.col("reason").isNotNull()).select(*projects.columns, "reason"))
+    return checked.select(*result, "reason")
+
+
 def project_date_checks(projects: DataFrame) -> DataFrame:
     """Project rows whose date text is malformed or whose last edit precedes creation."""
     created = iso_day(F.col("created_when"))
@@ -111,3 +156,19 @@ def generate_projects(spark: SparkSession, n: int, seed: int, as_of: dt.date | s
         day.alias("created_when"),
         day.alias("last_edited_when"),
         F.concat(F.lit("admin"), uniform_digit(row, seed, "editor")).alias("last_edited_by"))
+
+PROJECTS_CLEAN_SQL = """
+WITH staff AS (
+  SELECT lower(trim(emp_id)) AS editor, min(emp_id) AS emp_id FROM employees WHERE emp_id IS NOT NULL GROUP BY 1),
+dated AS (
+  SELECT DISTINCT *,
+    CASE WHEN regexp_full_match(created_when, '[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}')
+      THEN TRY_CAST(replace(created_when, '/', '-') AS DATE) END AS created_on,
+    CASE WHEN regexp_full_match(last_edited_when, '[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}')
+      THEN TRY_CAST(replace(last_edited_when, '/', '-') AS DATE) END AS edited_on
+  FROM projects)
+SELECT proj_code, proj_name, created_on, edited_on, emp_id,
+  CASE WHEN created_on IS NULL THEN 'created' WHEN edited_on IS NULL THEN 'edited'
+    WHEN edited_on < created_on THEN 'order' WHEN emp_id IS NULL THEN 'editor' END AS reason
+FROM dated LEFT JOIN staff ON editor = lower(trim(last_edited_by))
+"""

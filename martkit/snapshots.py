@@ -455,3 +455,30 @@ class SnapshotTable:
         """Values of parameter ``key`` recorded by the versions the current one builds on."""
         return {e.params[key] for e in self.lineage() if key in e.params}
 
+
+def register_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Make every stored table under ``folder`` readable by its name in SQL, and list them.
+
+    Returns name, number of columns and number of rows per table. Names are in
+    lower case; folders that hold no stored table are passed over. Call it again
+    to see later versions.
+    """
+    listing = "table_name string, column_count int, row_count bigint"
+    try:
+        log = (spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True)
+               .json(f"{folder.rstrip('/')}/*/_log"))
+        path = F.regexp_extract("_metadata.file_path", "([^/]+)/_log/", 1)
+        names = sorted(r[0] for r in log.select(F.url_decode(path)).distinct().collect())
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        names = []
+    out = spark.createDataFrame([], listing)
+    for name in names:
+        view = f"`{name.lower()}`"
+        SnapshotTable(spark, f"{folder.rstrip('/')}/{name}").register_view(view)
+        stored = spark.table(view)
+        out = out.unionByName(stored.agg(F.lit(name.lower()).alias("table_name"),
+                                         F.lit(len(stored.columns)).alias("column_count"),
+                                         F.count(F.lit(1)).alias("row_count")))
+    return out

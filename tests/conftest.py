@@ -7,7 +7,7 @@ import pytest
 
 from martkit.session import build_session
 
-TABLES = ["employees", "departments", "projects", "order_lines", "customer_accounts",
+TABLES = ["employees", "departments", "projects", "order_lines", "customer_accounts", "account_deliveries",
           "students", "student_changes"]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from conftest import duck, rows, same_bag, sql_rows
 from martkit import jobs
 from martkit.operators import chains
+from martkit.plans import customers
 from martkit.plans import order_lines as ol
 from martkit.plans import uploads as up
 from martkit.schemas import ORDER_LINES
@@ -31,6 +32,9 @@ ORACLES = [
     ("employee_duplicate_keys", up.EMPLOYEE_DUPLICATE_KEYS_SQL),
     ("project_code_collisions", up.PROJECT_CODE_COLLISIONS_SQL),
     ("project_date_checks", up.PROJECT_DATE_CHECKS_SQL),
+    ("projects_clean", up.PROJECTS_CLEAN_SQL),
+    ("customer_account_history", customers.ACCOUNT_HISTORY_SQL),
+    ("items_ordered_together", ol.ITEMS_ORDERED_TOGETHER_SQL),
 ]
 
 

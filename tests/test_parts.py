@@ -7,9 +7,10 @@ import pytest
 
 from conftest import rows, same_bag
 from martkit.operators.versions import hashed_parts, upsert_newest
+from martkit.plans.customers import account_history, apply_delivery
 from martkit.plans.landing import land_uploads
 from martkit.schemas import STUDENTS
-from martkit.snapshots import SnapshotTable
+from martkit.snapshots import SnapshotTable, register_tables
 
 VERSIONS = "id bigint, name string, at timestamp_ntz"
 
@@ -71,3 +72,35 @@ def test_bad_upload_header_fails_before_any_file_is_written(spark, scratch):
     with pytest.raises(Exception, match="(?i)header"):
         land_uploads(spark, table, {f"{scratch}/good.csv": ",", f"{scratch}/bad.csv": ","}, STUDENTS)
     assert not os.path.exists(f"{scratch}/t")
+
+
+def test_stored_tables_are_readable_by_name(spark, scratch):
+    one = spark.createDataFrame([(1, "a", 1.0)], STUDENTS)
+    tables = [SnapshotTable(spark, f"{scratch}/{name}") for name in ("Pupils", "former pupils")]
+    for table in tables:
+        table.create(STUDENTS, rows=one)
+    tables[1].delete_all()
+    one.write.parquet(f"{scratch}/no_table")
+    assert sorted(rows(register_tables(spark, scratch))) == [("former pupils", 3, 0), ("pupils", 3, 1)]
+    tables[0].append(one)
+    register_tables(spark, scratch)
+    assert spark.sql("SELECT count(*) FROM PUPILS").first()[0] == 2
+    assert register_tables(spark, f"{scratch}/nothing").count() == 0
+
+
+def test_account_history_goes_on_after_a_stop(spark, scratch):
+    history, latest = (SnapshotTable(spark, f"{scratch}/{name}") for name in ("history", "latest"))
+    frame = lambda *r: spark.createDataFrame([(*x[:1], x[1], day(x[2])) for x in r],
+                                             "customer_id bigint, name string, valid_from timestamp_ntz")
+    accounts = frame((1, "a", 5), (2, "b", 5))
+    deliveries = [frame((1, "older", 2), (3, "new", 6)), frame((1, "mended", 5), (2, "B", 7))]
+    apply_delivery(history, latest, accounts, 0)
+    latest.restore(0)  # as if the job had stopped before the latest rows were written
+    numbered = deliveries[0].selectExpr("1L AS delivery_id", "*").union(deliveries[1].selectExpr("2L AS delivery_id", "*"))
+    for _ in range(2):
+        got = account_history(history, latest, accounts, numbered)
+    want = [(1, "older", day(2), day(5), False), (1, "mended", day(5), None, True), (2, "b", day(5), day(7), False),
+            (2, "B", day(7), None, True), (3, "new", day(6), None, True)]
+    assert same_bag(rows(got), want)
+    assert same_bag(rows(latest.read()), [r[:3] for r in want if r[4]])
+    assert history.current_version() == 3
