@@ -23,7 +23,7 @@ from martkit.sources.tables import read_table
 U64 = np.uint64
 EDITS = 0.2
 LEAST_WORDS = 8
-SAMPLES = 3
+SAMPLES = 4
 REPEATS = 10
 # Benchmark text in one index; larger benchmarks are matched in several blocks.
 BLOCK_BYTES = 4 << 20
@@ -40,6 +40,11 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row[end]), end
 
 
+def window_size(words: int) -> int:
+    """Words in each window of an item."""
+    return 1 << (max(2, 2 * words // 3).bit_length() - 1)
+
+
 class BenchmarkIndex:
     """Hash keys of the windows of benchmark items, for one block of a benchmark."""
 
@@ -54,11 +59,13 @@ class BenchmarkIndex:
             if len(item) >= least_words:
                 self.items.append(item)
                 self.ids.append(item_id)
-        # Items are cut into windows of the largest power of two that fits.
+        # Windows are the largest power of two that leaves a third of the item over, so that every
+        # item has several, and some begin and go on without an edit.
+        sizes = [window_size(len(i)) for i in self.items]
         self.levels = []
-        for size in sorted({1 << (len(i).bit_length() - 1) for i in self.items}):
-            windows = [(n, o) for n, i in enumerate(self.items) if 1 << (len(i).bit_length() - 1) == size
-                       for o in range(0, len(i) - size + 1, max(1, size // 8))]
+        for size in sorted(set(sizes)):
+            windows = [(n, o) for n, i in enumerate(self.items) if sizes[n] == size
+                       for o in range(0, len(i) - size + 1, max(1, size // 16))]
             item = np.array([n for n, _ in windows])
             offset = np.array([o for _, o in windows])
             h = np.concatenate([self.items[n][o:o + size] for n, o in windows])
@@ -67,7 +74,7 @@ class BenchmarkIndex:
             for _ in range(repeats):
                 # The first sample comes early: it spares most windows the rest of the walk.
                 early = draw.integers(2, 6)
-                steps = np.sort(np.append(draw.choice(np.arange(6, 2 * size), samples - 1, replace=False), early))
+                steps = np.sort(np.append(draw.choice(np.arange(6, 2 * size + samples), samples - 1, replace=False), early))
                 moves = draw.integers(0, 1 << 63, int(steps[-1]) + 1, dtype=np.uint64) * U64(2) + U64(1)
                 keys = [k for k, _ in _walk(h, start, start + size, steps, moves)]
                 order = np.argsort(keys[-1], kind="stable")

@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from martkit.llm import decontamination, near_duplicates, neighbours
 from martkit.llm.components import connected_components
@@ -118,6 +120,22 @@ def test_edited_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.benchmark_leaks(table, benchmark.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("words", [8, 16, 32, 64, 200])
+def test_items_with_a_fifth_of_their_words_edited_are_found(words):
+    draw = random.Random(words)
+    items = [text(draw, words).split() for _ in range(100)]
+    index = decontamination.BenchmarkIndex(list(range(100)), [" ".join(i) for i in items])
+    docs = []
+    for item in items:
+        edited = list(item)
+        for _ in range(words // 5):
+            at = draw.randrange(len(edited))
+            edited[at:at + draw.choice([0, 1, 1])] = draw.choices(VOCABULARY, k=draw.choice([0, 1]))
+        docs.append(" ".join([text(draw, 30), *edited, text(draw, 30)]))
+    found = [any(m["item_id"] == i for m in matches) for i, matches in enumerate(index.find(pa.array(docs)))]
+    assert sum(found) >= 95
+
+
 def test_benchmark_in_several_blocks_gives_the_same_matches(spark):
     draw = random.Random(3)
     items = [(i, text(draw, 20)) for i in range(30)]
