@@ -18,8 +18,10 @@ from martkit.operators.chains import resolve_roots
 from martkit.plans import customers
 from martkit.plans import mart as mart_plans
 from martkit.plans import order_lines as lines
+from martkit.plans import sales
 from martkit.plans import students as students_plans
 from martkit.plans import uploads
+from martkit.plans.landing import land
 from martkit.schemas import ORDER_LINES, PROJECTS
 from martkit.session import new_work_dir
 from martkit.snapshots import SnapshotTable
@@ -268,6 +270,18 @@ def late_order_line_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return lines.late_arrivals(_lines(spark, folder))
 
 
+def sales_facts(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Store one row per current line with its amount and the account version in force, in ``sales_facts``."""
+    history = customers.account_versions(_accounts(spark, folder), read_table(spark, folder, "account_deliveries"))
+    table = _table(spark, tables or new_work_dir(spark, "sales"), "sales_facts")
+    return land(table, sales.sales_facts(_lines(spark, folder), history))
+
+
+def order_lines_price_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Price of every current line, taken from the item's last readable one where its own can't be read."""
+    return sales.repair_prices(_lines(spark, folder)).select("order_line_id", "stock_item_id", "price", "price_source")
+
+
 def order_lines_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per distinct order line row."""
     return lines.dedup(_lines(spark, folder))

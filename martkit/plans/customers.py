@@ -40,34 +40,54 @@ def copy_changed_rows(table: SnapshotTable, read_since: Callable[[datetime | Non
     return table.read()
 
 
-def apply_delivery(history: SnapshotTable, latest: SnapshotTable, delivery: DataFrame, delivery_id: int,
-                   key: str = "customer_id", version_col: str = "valid_from") -> None:
-    """Add one delivery of account rows to the history and to the latest rows.
+def add_versions(history: SnapshotTable, delivery: DataFrame, delivery_id: int,
+                 key: str = "customer_id", version_col: str = "valid_from") -> None:
+    """Add one delivery of account rows to the history, unless it holds that delivery already.
 
     ``history`` keeps one row per account and ``version_col``, with the time the
     next version began (``valid_to``) and whether it is the last (``is_current``).
-    A version delivered again takes the new values. Each table gets one version
-    per delivery and skips a delivery it already holds, so a job stopped between
-    the two goes on where it stopped.
+    A version delivered again takes the new values.
     """
-    tag = {"delivery_id": delivery_id}
     columns = delivery.columns
     if not history.exists():
         history.create(delivery.withColumns({"valid_to": F.col(version_col), "is_current": F.lit(True)}).schema)
+    if delivery_id in history.applied("delivery_id"):
+        return
+    load = delivery.dropDuplicates([key, version_col])
+
+    def merge(stored: DataFrame) -> DataFrame:
+        kept = stored.select(*columns).join(load.select(key, version_col), [key, version_col], "left_anti")
+        following = F.lead(version_col).over(Window.partitionBy(key).orderBy(version_col))
+        return (kept.select(*columns).unionByName(load).withColumn("valid_to", following)
+                .withColumn("is_current", F.col("valid_to").isNull()))
+
+    history.merge_parts(load, merge, id_parts(key), params={"delivery_id": delivery_id})
+
+
+def apply_delivery(history: SnapshotTable, latest: SnapshotTable, delivery: DataFrame, delivery_id: int,
+                   key: str = "customer_id", version_col: str = "valid_from") -> None:
+    """Add one delivery of account rows to the history and to the latest rows.
+
+    Each table gets one version per delivery and skips a delivery it already
+    holds, so a job stopped between the two goes on where it stopped.
+    """
+    add_versions(history, delivery, delivery_id, key, version_col)
     if not latest.exists():
         latest.create(delivery.schema)
-    if delivery_id not in history.applied("delivery_id"):
-        load = delivery.dropDuplicates([key, version_col])
+    if delivery_id not in latest.applied("delivery_id"):
+        upsert_newest(latest, delivery, key, version_col, id_parts(key), {"delivery_id": delivery_id}, replace_ties=True)
 
-        def merge(stored: DataFrame) -> DataFrame:
-            kept = stored.select(*columns).join(load.select(key, version_col), [key, version_col], "left_anti")
-            following = F.lead(version_col).over(Window.partitionBy(key).orderBy(version_col))
-            return (kept.select(*columns).unionByName(load).withColumn("valid_to", following)
-                    .withColumn("is_current", F.col("valid_to").isNull()))
 
-        history.merge_parts(load, merge, id_parts(key), params=tag)
-    if delivery_id not in latest.applied("delivery_id"):
-        upsert_newest(latest, delivery, key, version_col, id_parts(key), tag, replace_ties=True)
+def account_versions(accounts: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """All versions of each account with the time the next one began, straight from the deliveries.
+
+    The same rows as the stored history holds, for jobs that keep no tables.
+    """
+    delivered = accounts.withColumn("delivery_id", F.lit(0)).unionByName(deliveries.select("delivery_id", *accounts.columns))
+    last = delivered.groupBy("customer_id", "valid_from").agg(
+        F.max(F.struct("delivery_id", *(c for c in accounts.columns if c not in ("customer_id", "valid_from")))).alias("v"))
+    following = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    return last.select("customer_id", "valid_from", "v.*").drop("delivery_id").withColumn("valid_to", following)
 
 
 def account_history(history: SnapshotTable, latest: SnapshotTable, accounts: DataFrame,

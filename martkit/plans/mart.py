@@ -151,6 +151,18 @@ def refresh_mart(table: SnapshotTable, employees: DataFrame, departments: DataFr
                            params={"as_of": str(as_of)}, by_position=True, part_by=MART_PARTS)
 
 
+def scheduled_refresh(table: SnapshotTable, runs: SnapshotTable, employees: DataFrame, departments: DataFrame,
+                      projects: DataFrame, as_of: dt.date) -> None:
+    """Refresh the stored mart for ``as_of`` and add a row to ``runs`` on what was stored."""
+    version = refresh_mart(table, employees, departments, projects, as_of)
+    run = table.read(version).agg(
+        F.lit(as_of).alias("refreshed_on"), F.lit(version).cast("bigint").alias("version"),
+        F.count(F.lit(1)).alias("employees"),
+        F.coalesce(F.sum("project_count"), F.lit(0)).cast("bigint").alias("projects"))
+    runs.create(run.schema, if_absent=True)
+    runs.append(run)
+
+
 def department_matches(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Per employee key, the number of (employee row, department row) pairs."""
     return employee_side(employees, departments).select("emp_id", "dept_matches")
