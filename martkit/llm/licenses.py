@@ -32,13 +32,18 @@ PHRASES = {
 TEMPLATES = {
     "mit": [
         "under the <<beginOptional>>terms of the<<endOptional>> mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-        "associated documentation files the software to deal in the software without restriction including "
-        "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
-        "copies of the software and to permit persons to whom the software is furnished to do so subject to "
-        "the following conditions the above copyright notice and this permission notice "
-        "<<beginOptional>>including the next paragraph<<endOptional>> shall be included in all copies or "
-        "substantial portions of the software the software is provided as is without warranty of any kind",
+        *("permission is hereby granted free of charge to any person obtaining a copy of this software and "
+          "associated documentation files the software to deal in the software without restriction including "
+          "without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+          "copies of the software and to permit persons to whom the software is furnished to do so subject to "
+          "the following conditions the above copyright notice and this permission notice "
+          "<<beginOptional>>including the next paragraph<<endOptional>> shall be included in all copies or "
+          "substantial portions of the software the software is provided as is without warranty of any kind express "
+          "or implied including but not limited to the warranties of merchantability fitness for a particular purpose "
+          f"and {word} in no event shall <<var;12>> be liable for any claim damages or other liability whether in an "
+          "action of contract tort or otherwise arising from out of or in connection with the software or the use or "
+          "other dealings in the software"
+          for word in ("noninfringement", "non infringement")),
     ],
     "apache-2": [
         "licensed under the <<beginOptional>>terms of the<<endOptional>> apache license version 2",
@@ -58,7 +63,8 @@ TEMPLATES = {
     ],
     "cc-by-nc": [
         "licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>the<<endOptional>> "
-        "creative commons attribution noncommercial <<var;2>> license",
+        "creative commons attribution noncommercial <<beginOptional>>4 0<<endOptional>> "
+        "<<beginOptional>>international<<endOptional>> <<var;2>> license",
         "licensed under cc by nc",
     ],
     "cc-by": [
@@ -73,11 +79,23 @@ TEMPLATES = {
         "<<beginOptional>>2<<endOptional>> redistributions in binary form must reproduce the above copyright "
         "notice this list of conditions and the following disclaimer in the documentation and or other materials "
         "provided with the distribution <<beginOptional>>3<<endOptional>> neither the name of <<var;12>> nor the "
-        "names of its contributors may be used to endorse or promote products derived from this software",
+        "names of its contributors may be used to endorse or promote products derived from this software without "
+        "specific prior written permission this software is provided by <<var;12>> as is and any express or implied "
+        "warranties including but not limited to the implied warranties of merchantability and fitness for a "
+        "particular purpose are disclaimed in no event shall <<var;12>> be liable for any direct indirect incidental "
+        "special exemplary or consequential damages including but not limited to procurement of substitute goods or "
+        "services loss of use data or profits or business interruption however caused and on any theory of liability "
+        "whether in contract strict liability or tort including negligence or otherwise arising in any way out of "
+        "the use of this software even if advised of the possibility of such damage",
     ],
     "isc": [
         "permission to use copy modify and or distribute this software for any purpose with or without fee is "
-        "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+        "hereby granted provided that the above copyright notice and this permission notice appear in all copies "
+        "the software is provided as is and <<var;12>> disclaims all warranties with regard to this software "
+        "including all implied warranties of merchantability and fitness in no event shall <<var;12>> be liable for "
+        "any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use "
+        "data or profits whether in an action of contract negligence or other tortious action arising out of or in "
+        "connection with the use or performance of this software",
     ],
 }
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var;(\d+))>>")
