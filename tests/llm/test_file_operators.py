@@ -48,6 +48,13 @@ def test_salvage_recovers_later_records_and_reports_gaps():
     assert list(salvage(b"")) == [] and list(salvage(b"nothing")) == [Gap(0, 7, "no version line")]
 
 
+def test_records_with_long_addresses_are_read_back():
+    url = "http://x.example/?" + "q" * 200_000
+    member = archives.write_record(1, url, b"page", 4, hashlib.sha1(b"page").hexdigest())
+    found = list(salvage(member + archives._inflate(member, 0)[0] + member))
+    assert [type(x) for x in found] == [Record] * 3 and {x.fields["warc-target-uri"] for x in found} == {url}
+
+
 def test_token_counts_across_blocks(spark, scratch):
     draw = np.random.default_rng(8)
     counts = [[0, 5, 0, 0, 40, 1], [7], [300, 2, 0]]
