@@ -7,10 +7,14 @@ into a small Hamming distance between their walks. So windows that hardly differ
 likely agree at a few sampled steps of the walk, and these samples serve as hash
 keys. Sampling is repeated with new walks until items with up to a fifth of their
 words edited are found with the wanted recall. An exact edit distance decides.
+Items of a few words must stand in a document word for word. In scripts without
+blanks, such as Chinese, every character counts as a word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,13 +56,18 @@ class BenchmarkIndex:
                  repeats: int = REPEATS, samples: int = SAMPLES, seed: int = 23):
         draw = np.random.default_rng(seed)
         self.edits = edits
-        words = split_words(pa.array(texts, pa.string()))
+        words = split_words(pa.array(texts, pa.string()), unspaced=True)
         self.items, self.ids = [], []
+        # Short items by number of words and key.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        short = []
         for i, item_id in enumerate(ids):
             item = words.hashes[words.bounds[i]:words.bounds[i + 1]]
             if len(item) >= least_words:
                 self.items.append(item)
                 self.ids.append(item_id)
+            elif len(item):
+                short.append((item, item_id))
         # Windows are the largest power of two that leaves a third of the item over, so that every
         # item has several, and some begin and go on without an edit.
         sizes = [window_size(len(i)) for i in self.items]
@@ -81,6 +90,10 @@ class BenchmarkIndex:
                 walks.append((steps, moves, [np.unique(k) for k in keys], keys[-1][order], order))
             openings = np.unique(h[start] * U64(3) + h[start + 1])
             self.levels.append((size, item, offset, openings, walks))
+        for item, item_id in short:
+            *_, (_, key) = _run_keys(item, len(item))
+            self.short.setdefault(len(item), {}).setdefault(int(key[0]), []).append(len(self.ids))
+            self.ids.append(item_id)
         self.openings = np.zeros(1 << 20, bool)
         for level in self.levels:
             self.openings[(level[3] >> U64(44)).astype(np.int64)] = True
@@ -113,11 +126,23 @@ class BenchmarkIndex:
                 found.append(np.stack([row[left[hit]], item[window], start[left[hit]] - offset[window]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
+    def _word_for_word(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Text row, item, first word and number of words of the first place of each short item."""
+        for size, keys in _run_keys(words.hashes, max(self.short, default=0)):
+            if size in self.short:
+                start = np.flatnonzero(_among(keys, np.array(sorted(self.short[size]), U64)))
+                row = np.searchsorted(words.bounds, start, "right") - 1
+                inside = start + size <= words.bounds[row + 1]
+                start, row = start[inside], row[inside]
+                for i in np.unique(np.stack([row.astype(U64), keys[start]]), axis=1, return_index=True)[1]:
+                    for item in self.short[size][int(keys[start[i]])]:
+                        yield int(row[i]), item, int(start[i] - words.bounds[row[i]]), size
+
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """Per text, its benchmark items with the best place of each."""
         out: list[list[dict]] = []
         for _, piece in pieces(texts, 4 << 20):
-            words = split_words(piece)
+            words = split_words(piece, unspaced=True)
             best: list[dict[int, dict]] = [{} for _ in range(len(piece))]
             found = self._candidates(words)
             close = np.zeros(len(found), bool)  # to the candidate before it
@@ -128,6 +153,8 @@ class BenchmarkIndex:
                 match = self._verify(words, row, item, int(group[0, 2]), int(group[-1, 2]))
                 if match and match["distance"] < best[row].get(item, {"distance": 1 << 60})["distance"]:
                     best[row][item] = match
+            for row, item, first, size in self._word_for_word(words):
+                best[row][item] = {"item_id": self.ids[item], "first_word": first, "n_words": size, "distance": 0, "similarity": 1.0}
             out += [[m for _, m in sorted(b.items())] for b in best]
         return out
 
@@ -147,6 +174,14 @@ class BenchmarkIndex:
                 "n_words": length, "distance": distance, "similarity": 1 - distance / len(need)}
 
 
+def _run_keys(h: np.ndarray, most: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Keys of all runs of one word, of two words and so on, up to ``most``."""
+    keys = np.zeros(len(h), U64)
+    for size in range(1, min(most, len(h)) + 1):
+        keys = keys[:len(h) - size + 1] * U64(0x9E3779B97F4A7C15) + h[size - 1:]
+        yield size, keys
+
+
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Whether each value occurs in a sorted array."""
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
@@ -180,8 +215,8 @@ def benchmark_matches(benchmark: DataFrame, edits: float = EDITS, least_words: i
     """A column function from text to the benchmark items in it, as an array of structs.
 
     ``benchmark`` has ``item_id`` and ``text``. An item is found where at most the share ``edits``
-    of its words must be changed, added or taken out. Items under ``least_words`` words (or null)
-    are no evidence of a leak and match nothing. A large benchmark is read in blocks of about
+    of its words must be changed, added or taken out; items under ``least_words`` words are found
+    word for word only. Items that are null or have no word match nothing. A large benchmark is read in blocks of about
     ``block_bytes``, so an index never outgrows its executors; all blocks meet every text.
     """
     spark = benchmark.sparkSession

@@ -21,6 +21,10 @@ for _b in [*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0xFF)]:
     _CODES[_b] = _b + 1
 for _b in range(0x41, 0x5B):
     _CODES[_b] = _b + 33
+# First two bytes of characters in scripts without blanks: Thai, Lao, Tibetan; Burmese; Khmer; Chinese and Japanese.
+_UNSPACED = np.zeros(1 << 16, bool)
+for _a, _b in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3)):
+    _UNSPACED[_a:_b + 1] = True
 _POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, U64))
 
 
@@ -64,8 +68,11 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, pa.
         first = last
 
 
-def split_words(column: pa.Array) -> Words:
-    """Hash every word of a text column."""
+def split_words(column: pa.Array, unspaced: bool = False) -> Words:
+    """Hash every word of a text column.
+
+    With ``unspaced``, each character of a script without blanks is a word.
+    """
     data, at = text_bytes(column)
     codes = _CODES[data]
     inside = codes != 0
@@ -73,6 +80,12 @@ def split_words(column: pa.Array) -> Words:
     first[1:] &= ~inside[:-1]
     begins = at[:-1][at[:-1] < len(data)]
     first[begins] = inside[begins]
+    if unspaced and (data >= 0xE0).any():
+        heads = np.flatnonzero(inside & (data & 0xC0 != 0x80))
+        after = data[np.minimum(heads + 1, len(data) - 1)]
+        alone = _UNSPACED[data[heads].astype(np.int64) * 256 + after]
+        first[heads[alone]] = True
+        first[heads[1:][alone[:-1]]] = True
     starts = np.flatnonzero(first)
     if len(starts) == 0:
         return Words(np.empty(0, U64), np.zeros(len(at), np.int64))

@@ -136,6 +136,21 @@ def test_items_with_a_fifth_of_their_words_edited_are_found(words):
     assert sum(found) >= 95
 
 
+def test_short_items_are_found_word_for_word():
+    index = decontamination.BenchmarkIndex([1, 2, 3, 4], ["What is two plus two?", "Paris", "what is two", ""])
+    docs = ["So: what is TWO plus two, Paris? Paris!", "what is two plus one", "what is", "two plus two paris1", None, "what", "is two"]
+    found = index.find(pa.array(docs))
+    assert [[(m["item_id"], m["first_word"], m["n_words"], m["distance"]) for m in f] for f in found] \
+        == [[(1, 1, 5, 0), (2, 6, 1, 0), (3, 1, 3, 0)], [(3, 0, 3, 0)], [], [], [], [], []]
+
+
+def test_items_in_scripts_without_blanks_are_found_by_characters():
+    item = "水在标准大气压下的沸点是多少摄氏度"
+    index = decontamination.BenchmarkIndex([1, 2, 3], [item, "น้ำเดือดที่อุณหภูมิเท่าไร", "首都"])
+    docs = [f"问题：{item}？请回答。", f"abc{item.replace('标准', '正常')}xyz", "ถามว่าน้ำเดือดที่อุณหภูมิเท่าไรครับ", "法国的首都是哪里", "水在标准的杯子里"]
+    assert [[m["item_id"] for m in f] for f in index.find(pa.array(docs))] == [[1], [1], [2], [3], []]
+
+
 def test_benchmark_in_several_blocks_gives_the_same_matches(spark):
     draw = random.Random(3)
     items = [(i, text(draw, 20)) for i in range(30)]
