@@ -223,13 +223,15 @@ def _store(df: DataFrame, work: str, name: str) -> DataFrame:
 def one_per_class(docs: DataFrame) -> DataFrame:
     """Keep, of each class of near-duplicates, the document with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Rows with the same id but other texts are documents of their own. Of rows that repeat both id
+    and text one stays; rows without an id all stay.
     """
-    found = near_duplicates(docs)
-    gone = found.where("class_id <> doc_id").select("doc_id").distinct()
+    content = F.xxhash64("text").alias("_content")
+    named = docs.where("doc_id IS NOT NULL").select(F.struct("doc_id", content).alias("doc_id"), "text")
+    gone = near_duplicates(named).where("class_id <> doc_id").select("doc_id.*").distinct()
     unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    kept = docs.join(gone, "doc_id", "left_anti").withColumn("_unnamed", unnamed)
-    return kept.dropDuplicates(["doc_id", "_unnamed"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    kept = docs.withColumn("_content", content).join(gone, ["doc_id", "_content"], "left_anti").withColumn("_unnamed", unnamed)
+    return kept.dropDuplicates(["doc_id", "_content", "_unnamed"]).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

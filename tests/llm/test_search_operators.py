@@ -79,6 +79,15 @@ def test_one_document_of_each_class_stays(spark):
     assert near_duplicates.near_duplicates(docs.where("false")).collect() == []
 
 
+def test_texts_that_share_an_id_are_kept_or_dropped_each_for_itself(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "only here and nowhere else"), (3, "first of two texts"),
+            (3, "second text with this id"), (3, "Second text, with this id!"), (4, "..."), (4, None)]
+    kept = near_duplicates.one_per_class(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    same = [r for r in kept if (r["text"] or "").lower().startswith("second")]
+    assert len(same) == 1 and {tuple(r) for r in kept if r not in same} == {rows[i] for i in (0, 2, 3, 6, 7)}
+    assert len(kept) == 6
+
+
 def test_components_of_paths_circles_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(1, 2), (2, 3), (3, 1), (7, 7)] + [(900, i) for i in range(901, 950)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()))
