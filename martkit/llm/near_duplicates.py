@@ -1,9 +1,9 @@
 """Near-duplicate texts: all pairs whose sets of word 5-grams have a Jaccard similarity of 0.8 or more.
 
-Candidates come from a MinHash LSH forest. Each tree is a prefix trie over its own
-part of a text's signature, and two texts meet in a tree if they share a prefix.
-Prefixes are shortened from the full depth until similar pairs meet in at least
-one tree with the target recall. Texts that met, directly or through others, are
+Candidates come from MinHash signatures in bands, called trees here: each tree has
+its own part of a text's signature, and two texts meet in a tree if all of that part
+is equal. Its length is the greatest at which similar pairs meet in at least one
+tree with the target recall. Texts that met, directly or through others, are
 then compared exactly, all against all, in blocks of bounded size.
 
 Texts with the same set of 5-grams are collapsed first and counted as copies, so
