@@ -25,6 +25,9 @@ for _b in range(0x41, 0x5B):
 _UNSPACED = np.zeros(1 << 16, bool)
 for _a, _b in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3)):
     _UNSPACED[_a:_b + 1] = True
+# The same for words that end only at ASCII white space, with case.
+WHITE_SPACE = np.arange(1, 257).astype(np.uint8)
+WHITE_SPACE[[*range(0x09, 0x0E), 0x20]] = 0
 _POWERS = np.cumprod(np.full(4096, 0x9E3779B97F4A7C15, U64))
 
 
@@ -68,13 +71,14 @@ def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, pa.
         first = last
 
 
-def split_words(column: pa.Array, unspaced: bool = False) -> Words:
+def split_words(column: pa.Array, unspaced: bool = False, codes: np.ndarray = _CODES) -> Words:
     """Hash every word of a text column.
 
-    With ``unspaced``, each character of a script without blanks is a word.
+    With ``unspaced``, each character of a script without blanks is a word. ``codes`` gives each
+    byte's value inside words, 0 for bytes between them.
     """
     data, at = text_bytes(column)
-    codes = _CODES[data]
+    codes = codes[data]
     inside = codes != 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
