@@ -197,7 +197,7 @@ def repeated_passages(docs: DataFrame, common: int = COMMON) -> DataFrame:
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """Texts with an id, spread by it once for all steps that need them."""
-    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
+    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text") \
         .repartition("doc_id").withColumn("content", F.xxhash64("text"))
 
 
