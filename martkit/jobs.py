@@ -179,7 +179,7 @@ def mart_backfill(spark: SparkSession, folder: str,
         run_dates = MONTH_ENDS_2024
     path = f"{new_work_dir(spark, 'mart-backfill')}/emp_detail_history"
     history = mart_plans.employee_mart_history(*_mart_inputs(spark, folder), run_dates)
-    mart_plans.store_mart_history(history, path)
+    mart_plans.store_mart_history(history, path, run_dates)
     return mart_plans.read_mart_history(spark, path)
 
 
@@ -413,3 +413,10 @@ def apply_change_batches(spark: SparkSession, folder: str) -> DataFrame:
     table = _table(spark, new_work_dir(spark, "batches"), "students")
     return students_plans.apply_change_batches(table, _students(spark, folder),
                                                _changes(spark, folder))
+
+
+def students_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every state of the student table, from before the first change batch to after the last, as one table."""
+    path = f"{new_work_dir(spark, 'students-history')}/students_history"
+    students_plans.student_history(_students(spark, folder), _changes(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

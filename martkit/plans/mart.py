@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -293,14 +293,18 @@ def employee_mart_history(employees: DataFrame, departments: DataFrame,
         F.lit(OPEN_END_DATE).alias("last_bonus_date"))
 
 
-def store_mart_history(history: DataFrame, path: str) -> None:
-    """Write mart rows under one folder per run date, replacing only those dates.
+def store_mart_history(history: DataFrame, path: str, run_dates: list[dt.date | str]) -> None:
+    """Write mart rows under one folder per run date, replacing what these dates had.
 
-    Dynamic partition overwrite swaps the folders of the dates present in
-    ``history`` and leaves every other date's rows alone.
+    Dynamic partition overwrite swaps the folders of the dates present in ``history`` and leaves every
+    other date's rows alone. Dates that got no row have theirs replaced by an empty result.
     """
-    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    observed = Observation()
+    (history.observe(observed, F.collect_set("refreshed_on").alias("dates"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("refreshed_on").parquet(path))
+    for date in {dt.date.fromisoformat(str(d)) for d in run_dates} - set(observed.get["dates"]):
+        history.drop("refreshed_on").limit(0).write.mode("overwrite").parquet(f"{path}/refreshed_on={date}")
 
 
 def read_mart_history(spark: SparkSession, path: str) -> DataFrame:
@@ -318,13 +322,6 @@ def read_mart_history(spark: SparkSession, path: str) -> DataFrame:
     return df.select("refreshed_on", *[c for c in df.columns if c != "refreshed_on"])
 
 
-BONUS_BY_JOB_SQL = """
-SELECT job, CAST(sum(comm) AS BIGINT) AS tot_comm
-FROM employees
-GROUP BY job
-ORDER BY tot_comm DESC NULLS LAST
-"""
-
 MART_DROPPED_EMPLOYEES_SQL = """
 SELECT emp_id, count(*) AS employee_rows
 FROM employees e

@@ -34,9 +34,22 @@ def sales_facts(order_lines: DataFrame, history: DataFrame, current: bool = Fals
 
 
 def monthly_sales(facts: DataFrame) -> DataFrame:
-    """Lines and revenue per month of the last edit and customer category."""
+    """Lines and revenue per month of the last edit and customer category, and how many of the lines have an amount."""
     return facts.groupBy(month_text(F.col(EDIT_TIME)).alias("month"), "customer_category").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("amount").cast("decimal(38,2)").alias("revenue"))
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").cast("decimal(38,2)").alias("revenue"),
+        F.count("amount").alias("priced_lines"))
+
+
+def corrected_sales(report: DataFrame, replaced: DataFrame, changed: DataFrame) -> DataFrame:
+    """The monthly report after some facts changed: less the shares of the rows replaced, plus those of the new ones.
+
+    ``priced_lines`` tells months whose amounts add up to zero from those without any amount left.
+    """
+    gone = monthly_sales(replaced).select("month", "customer_category", *(
+        (-F.col(c)).alias(c) for c in ("lines", "revenue", "priced_lines")))
+    total = report.unionByName(gone).unionByName(monthly_sales(changed)).groupBy("month", "customer_category").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("priced_lines").alias("priced_lines"))
+    return total.filter("lines > 0").withColumn("revenue", F.when(F.col("priced_lines") > 0, F.col("revenue")))
 
 
 def nightly_sales(lines: SnapshotTable, history: SnapshotTable, facts: SnapshotTable, report: SnapshotTable,
@@ -44,8 +57,9 @@ def nightly_sales(lines: SnapshotTable, history: SnapshotTable, facts: SnapshotT
     """Take one night's order lines and account versions into all four tables; return the report.
 
     Only facts of lines that came tonight, or whose account did, are computed anew, whatever month
-    they belong to. Every table records the night and skips it when it comes again, so a night that
-    stopped midway goes on where it stopped.
+    they belong to, and the report is corrected by what they change. Every table records the night and skips it when
+    it comes again, so a night that stopped midway goes on where it stopped. The report goes before the facts, as it
+    needs those that are replaced.
     """
     upsert_load(lines, new_lines, f"night-{night}")
     add_versions(history, new_accounts, night)
@@ -57,12 +71,12 @@ def nightly_sales(lines: SnapshotTable, history: SnapshotTable, facts: SnapshotT
         shared_root(facts.spark)
         changed = sales_facts(touched, history.read(), current=True).checkpoint()
         facts.create(changed.schema, if_absent=True)
+        if night not in report.applied("night"):
+            replaced = facts.read_parts(changed, LINE_PARTS).join(changed.select(LINE_KEY), LINE_KEY, "left_semi")
+            report.create(monthly_sales(changed).schema, if_absent=True)
+            report.overwrite(corrected_sales(report.read(), replaced, changed), params={"night": night})
         facts.merge_parts(changed, lambda stored: stored.join(changed.select(LINE_KEY), LINE_KEY, "left_anti")
                           .select(*changed.columns).unionByName(changed), LINE_PARTS, params={"night": night})
-    if night not in report.applied("night"):
-        rows = monthly_sales(facts.read())
-        report.create(rows.schema, if_absent=True)
-        report.overwrite(rows, params={"night": night})
     return report.read()
 
 

@@ -7,12 +7,12 @@ and a failed statement leaves the previous version current.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.changes import delete_where, latest_per_key, merge_changes, update_where
+from martkit.functions.casting import conform
+from martkit.operators.changes import (delete_where, latest_per_key, lifetimes, merge_changes, unbroken_runs,
+                                       update_where)
 from martkit.schemas import STUDENTS
 from martkit.snapshots import SnapshotTable
 
@@ -60,48 +60,55 @@ def change_and_recover(table: SnapshotTable, students: DataFrame, changes: DataF
     return table.read()
 
 
-def stage_batches(changes: DataFrame, folder: str) -> list[int]:
-    """Reduce every batch to its latest change per id in one pass; write it per batch.
+def numbered_changes(changes: DataFrame, batch_ids: list[int], start: int) -> DataFrame:
+    """The latest change per id of each listed batch, with the version it leads to: ``start`` + 1 for the first."""
+    rows = changes.select(*STUDENT_COLUMNS, "type", "changed_at", "batch_id").filter(F.col("batch_id").isin(batch_ids))
+    place = F.array_position(F.array(*map(F.lit, batch_ids)).cast("array<bigint>"), F.col("batch_id").cast("bigint"))
+    return latest_per_key(rows, "id", "changed_at", groups=["batch_id"]).withColumn("_at", place + start)
 
-    The staged rows go to ``<folder>/batch_id=N`` (a folder that must not
-    exist yet); returns the batch ids. A tie
-    in any batch fails here, before any batch is merged.
-    """
-    latest = latest_per_key(changes.select(*STUDENT_COLUMNS, "type", "changed_at", "batch_id"),
-                            "id", "changed_at", groups=["batch_id"])
-    latest.write.mode("errorifexists").partitionBy("batch_id").parquet(folder)
-    staged = changes.sparkSession.read.schema(latest.schema).parquet(folder)
-    return sorted(r.batch_id for r in staged.select("batch_id").distinct().collect() if r.batch_id is not None)
+
+def batch_numbers(changes: DataFrame) -> list[int]:
+    """All batch ids, in order."""
+    return sorted(r[0] for r in changes.select("batch_id").distinct().collect() if r[0] is not None)
 
 
-def apply_change_batches(table: SnapshotTable, students: DataFrame, changes: DataFrame,
+def apply_change_batches(table: SnapshotTable, students: DataFrame | None, changes: DataFrame,
                          batch_ids: list[int] | None = None) -> DataFrame:
     """Merge every change batch in ``batch_id`` order, one version per batch.
 
-    All batches are reduced to their latest change per id in one job and
-    staged beside the table; each merge then reads only its own batch.
-    Progress lives in the table's log: each merge records its ``batch_id``, so
-    a rerun after a stop starts at the first batch without a version and no
-    batch is applied twice.
+    All batches are merged in one pass: each row is written once with the versions that hold it, and each
+    version lists the files of its rows. Progress lives in the table's log: each
+    version records its ``batch_id``, so a rerun after a stop starts at the first batch without a version and no
+    batch is applied twice. A batch that can't be merged fails the run before any new version appears.
     """
-    if not table.exists():
-        table.create(STUDENTS, params={"batch_id": 0}, rows=students)
-    if batch_ids is not None:
-        changes = changes.filter(F.col("batch_id").isin(batch_ids))
-    done = table.applied("batch_id")
-    staging = f"{table.location}/_staged_changes/{uuid.uuid4().hex}"
-    staged = stage_batches(changes, staging)
-    spark = changes.sparkSession
-    for batch_id in staged:
-        if batch_id in done:
-            continue
-        batch = spark.read.parquet(f"{staging}/batch_id={batch_id}")
-        merged = merge_changes(table.read(), batch.select(*STUDENT_COLUMNS, "type"), key="id",
-                               tag="type")
-        table.overwrite(merged, operation="MERGE", params={"batch_id": batch_id})
+    new = not table.exists()
+    done = set() if new else table.applied("batch_id")
+    todo = [b for b in (batch_numbers(changes) if batch_ids is None else sorted(batch_ids)) if b not in done]
+    if new or todo:
+        start = 0 if new else table.current_version()
+        before = conform(students, STUDENTS) if new else table.read()
+        table.write_versions(lifetimes(before, numbered_changes(changes, todo, start), "id", "type", start), STUDENTS,
+                             [("CREATE TABLE", {"batch_id": 0})] * new + [("MERGE", {"batch_id": b}) for b in todo])
     return table.read()
 
 
+def student_history(students: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of the student table in one table: version 0 is ``students``, version N follows change batch N.
+
+    A row's ``copies`` hold from ``from_version`` to ``to_version``, NULL up to the last version; ``as_of`` reads a
+    version back.
+    """
+    batches = changes.select(*STUDENT_COLUMNS, "type", "changed_at", "batch_id").filter("batch_id IS NOT NULL")
+    latest = latest_per_key(batches, "id", "changed_at", groups=["batch_id"]).withColumn("_at", F.col("batch_id"))
+    return unbroken_runs(lifetimes(conform(students, STUDENTS), latest, "id", "type"))
+
+
+def as_of(history: DataFrame, version: int) -> DataFrame:
+    """The students as they were at ``version``, from the stored history."""
+    held = history.filter((F.col("from_version") <= version) & (F.col("to_version").isNull() | (F.col("to_version") >= version)))
+    return held.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*STUDENT_COLUMNS)
+
+
 UPDATE_WHERE_SQL = """
 SELECT id, name, CASE WHEN starts_with(name, 'T') THEN value + 1 ELSE value END AS value
 FROM students

@@ -14,8 +14,8 @@ only the parts it touches.
 
 Writers put the data first and the log line last. A version exists only once
 its log line does, so a write that fails midway stays invisible. Every
-attempt writes a folder of its own, so a retry never touches what a failed
-attempt left, and nothing is ever deleted. One writer per table at a time is assumed; the log is
+attempt writes a folder of its own and takes it away again if it fails; nothing
+else is ever deleted. One writer per table at a time is assumed; the log is
 a handful of rows per version and is the only thing brought to the driver.
 """
 
@@ -289,6 +289,16 @@ class SnapshotTable:
     def _write_data(self, number: int, df: DataFrame, part_by: str | None = None) -> dict[str, int]:
         """Write ``df`` for version ``number``; return the new folders and their row counts."""
         folder = self._new_folder(number)
+        try:
+            return self._write_folder(folder, df, part_by)
+        except Exception:
+            # This attempt made the folder, and no version lists it.
+            if handle := self._file_system():
+                fs, path_class = handle
+                fs.delete(path_class(self._data_dir(folder)), True)
+            raise
+
+    def _write_folder(self, folder: str, df: DataFrame, part_by: str | None) -> dict[str, int]:
         if part_by is None:
             # The row count is observed while the files are written: no second pass.
             observed = Observation()
@@ -333,6 +343,24 @@ class SnapshotTable:
         return self._commit(entries, operation, schema, params, num_rows=sum(added.values()),
                             added=added, part_by=part_by)
 
+    def write_versions(self, rows: DataFrame, schema: T.StructType, versions: list[tuple[str, dict]]) -> None:
+        """Write several versions at once, given as their operations and parameters; the table may be new.
+
+        ``rows`` holds every row of these versions once, with the first and the last version that have it, ``since``
+        and ``until`` (NULL for all later ones). Rows with equal bounds share a folder, which those versions list.
+        """
+        first = len(self.versions())
+        rows = rows.filter(F.coalesce(F.col("until") >= first, F.lit(True))).withColumn("since", F.greatest("since", F.lit(first)))
+        bounds = {}
+        for folder, count in self._write_data(first, rows, "concat_ws('-', since, until)").items():
+            since, _, until = folder.split(f"{PART}=")[1].partition("-")
+            bounds[folder] = int(since), int(until or first + len(versions)), count
+        for number, (operation, params) in enumerate(versions, first):
+            self._commit(self.versions(), operation, nullable(schema), params, base=number - 1 if number > first else None,
+                         added={f: count for f, (since, _, count) in bounds.items() if since == number},
+                         removed=[f for f, (_, until, _) in bounds.items() if until == number - 1],
+                         num_rows=sum(count for since, until, count in bounds.values() if since <= number <= until))
+
     def merge_parts(self, load: DataFrame, merge: Callable[[DataFrame], DataFrame], part_by: str,
                     operation: str = "MERGE", params: dict | None = None) -> int:
         """Rewrite only the parts that ``load`` has rows for, as one new version.
@@ -346,17 +374,25 @@ class SnapshotTable:
         """
         entries = self.versions()
         last = self.version()
-        touched = {r[0] for r in load.select(part_column(part_by)).distinct().collect()}
         stored = self.folders()
-        old = [folder for folder in stored
-               if last.part_by != part_by or f"/{PART}=" not in folder
-               or folder.split(f"/{PART}=")[1] in touched]
+        old = self._touched(load, part_by)
         merged = merge(self._read_folders(old, last.schema))
         added = self._write_data(last.version + 1, self._conform(merged, last.schema, False), part_by)
         rows = last.num_rows - sum(stored[folder] for folder in old) + sum(added.values())
         return self._commit(entries, operation, last.schema, params, base=last.version, added=added,
                             removed=old, num_rows=rows, part_by=part_by)
 
+    def _touched(self, load: DataFrame, part_by: str) -> list[str]:
+        """Folders of the parts that ``load`` has rows for, and those not stored in such parts."""
+        touched = {r[0] for r in load.select(part_column(part_by)).distinct().collect()}
+        return [folder for folder in self.folders()
+                if self.version().part_by != part_by or f"/{PART}=" not in folder
+                or folder.split(f"/{PART}=")[1] in touched]
+
+    def read_parts(self, load: DataFrame, part_by: str) -> DataFrame:
+        """The rows of all parts that ``load`` has rows for (see ``merge_parts``)."""
+        return self._read_folders(self._touched(load, part_by), self.schema)
+
     def delete_all(self, params: dict | None = None) -> int:
         """Empty the table as a new version, keeping its columns and history."""
         entries = self.versions()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.plans.students import STUDENT_COLUMNS, merge_batch
+from martkit.plans.students import STUDENT_COLUMNS, apply_change_batches
 from martkit.snapshots import SnapshotTable
 from martkit.streaming.common import file_stream, once_per_batch, run_available
 
@@ -25,16 +25,11 @@ def _merge_ready(table: SnapshotTable, staging: SnapshotTable, final: bool) -> N
     # staging table is never scanned just to find them.
     batch_ids = sorted({b for v in staging.versions() for b in v.params.get("batch_ids", [])})
     done = table.applied("batch_id")
-    last_done = max(done) if done else 0
-    for batch_id in batch_ids:
-        if batch_id in done:
-            continue
-        if batch_id < last_done:
-            raise ValueError(f"change batch {batch_id} arrived after batch {last_done}")
-        if not final and batch_id == batch_ids[-1]:
-            break
-        table.overwrite(merge_batch(table.read(), staged, batch_id), operation="MERGE",
-                        params={"batch_id": batch_id})
+    ready = [b for b in (batch_ids if final else batch_ids[:-1]) if b not in done]
+    if ready and ready[0] < max(done, default=0):
+        raise ValueError(f"change batch {ready[0]} arrived after batch {max(done)}")
+    if ready:
+        apply_change_batches(table, None, staged, ready)
 
 
 def merge_change_stream(spark: SparkSession, students: DataFrame, source: str,

@@ -51,3 +51,12 @@ def mart_history(folder, run_dates):
     for day in run_dates:
         for r in employee_mart(folder, day):
             yield (r[-1], *r[:-1])
+
+
+def bonus_by_job(folder):
+    """Bonus totals per job; None where no employee of the job has a bonus."""
+    totals = {}
+    for e in table(folder, "employees"):
+        before = totals.setdefault(e["job"], None)
+        totals[e["job"]] = before if e["comm"] is None else (before or 0) + e["comm"]
+    return list(totals.items())

@@ -2,10 +2,12 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import duck, rows, same_bag, sql_rows
+from conftest import duck, norm, rows, same_bag, sql_rows
 from martkit import jobs
-from martkit.operators.changes import delete_where, latest_per_key, merge_changes, update_where
+from martkit.operators.changes import delete_where, latest_per_key, merge_changes, unbroken_runs, update_where
 from martkit.plans import students as sp
+from martkit.session import shared_root
+from martkit.snapshots import SnapshotTable
 from pyspark.sql import functions as F
 
 import duckdb
@@ -127,7 +129,6 @@ def test_apply_change_batches_matches_python(spark, sf01):
 
 
 def test_apply_change_batches_resumes(spark, sf01, scratch):
-    from martkit.snapshots import SnapshotTable
     students = spark.read.parquet(f"{sf01}/students.parquet")
     changes = spark.read.parquet(f"{sf01}/student_changes.parquet")
     table = SnapshotTable(spark, f"{scratch}/s")
@@ -139,3 +140,28 @@ def test_apply_change_batches_resumes(spark, sf01, scratch):
     fresh = sp.apply_change_batches(SnapshotTable(spark, f"{scratch}/t"), students, changes,
                                     [1, 2, 3, 4, 5])
     assert same_bag(rows(out), rows(fresh))
+
+
+def test_every_batch_version_reads_back_and_history_has_all(spark, sf01, odd, scratch):
+    """Each version equals the batches up to it applied one by one, and so does the stored history."""
+    shared_root(spark)
+    for name, folder in (("plain", sf01), ("odd", odd)):
+        students = spark.read.parquet(f"{folder}/students.parquet")
+        changes = spark.read.parquet(f"{folder}/student_changes.parquet").dropDuplicates()
+        table = SnapshotTable(spark, f"{scratch}/{name}")
+        sp.apply_change_batches(table, students, changes)
+        history = sp.student_history(students, changes).checkpoint()
+        assert history.filter("to_version < from_version OR copies < 1").isEmpty()
+        plain = [tuple(r) for r in students.collect()], [tuple(r) for r in changes.collect()]
+        for version in (0, 1, 7, 20):
+            expected = [tuple(norm(x) for x in r) for r in brute_batches(plain[0], [c for c in plain[1] if c[0] <= version])]
+            assert same_bag(rows(table.read(version)), expected)
+            assert same_bag(rows(sp.as_of(history, version)), expected)
+            assert table.version(version).num_rows == len(expected)
+
+
+def test_runs_of_equal_rows(spark):
+    lives = spark.createDataFrame([("a", 0, 2), ("a", 3, None), ("b", 0, 1), ("b", 1, 4), ("c", 2, 3), ("c", 6, None), (None, 0, None)],
+                                  "name string, since int, until int")
+    assert same_bag(rows(unbroken_runs(lives)), [("a", 1, 0, None), ("b", 1, 0, 0), ("b", 2, 1, 1), ("b", 1, 2, 4),
+                                                 ("c", 1, 2, 3), ("c", 1, 6, None), (None, 1, 0, None)])

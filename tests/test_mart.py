@@ -82,7 +82,6 @@ def test_matches_row_by_row_check(spark, request, folder, name, expected, as_of)
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("name,sql", [
-    ("bonus_by_job", mp.BONUS_BY_JOB_SQL),
     ("mart_dropped_employees", mp.MART_DROPPED_EMPLOYEES_SQL),
     ("department_headcount", mp.DEPARTMENT_HEADCOUNT_SQL),
 ])
@@ -92,6 +91,14 @@ def test_matches_sql(spark, request, folder, name, sql):
     assert same_bag(got, sql_rows(duck(path), sql))
 
 
+def test_bonus_by_job(spark, sf01, odd):
+    for folder in (sf01, odd):
+        got = rows(jobs.bonus_by_job(spark, folder))
+        assert same_bag(got, em.bonus_by_job(folder))
+        totals = [t for _, t in got if t is not None]
+        assert totals == sorted(totals, reverse=True) and all(t is None for _, t in got[len(totals):])
+
+
 def test_order(spark, sf01):
     ids = [r.emp_id for r in jobs.employee_mart(spark, sf01).collect()]
     assert ids == sorted(ids)
@@ -140,12 +147,16 @@ def test_backfill_replaces_only_given_dates(spark, sf01, scratch):
     from martkit.sources.tables import read_table
     inputs = [read_table(spark, sf01, t) for t in ("employees", "departments", "projects")]
     path = f"{scratch}/history"
-    mp.store_mart_history(mp.employee_mart_history(*inputs, ["2024-01-31", "2024-02-29"]), path)
-    mp.store_mart_history(mp.employee_mart_history(*inputs, ["2024-02-29"]), path)
+    mp.store_mart_history(mp.employee_mart_history(*inputs, ["2024-01-31", "2024-02-29"]), path, ["2024-01-31", "2024-02-29"])
+    mp.store_mart_history(mp.employee_mart_history(*inputs, ["2024-02-29"]), path, ["2024-02-29"])
     stored = mp.read_mart_history(spark, path)
     per_date = {r.refreshed_on: r["count"] for r in stored.groupBy("refreshed_on").count().collect()}
     n = mp.employee_mart(*inputs, AS_OF).count()
     assert per_date == {dt.date(2024, 1, 31): n, dt.date(2024, 2, 29): n}
+    nobody = mp.employee_mart_history(inputs[0].filter("false"), *inputs[1:], ["2024-01-31"])
+    mp.store_mart_history(nobody, path, ["2024-01-31"])
+    left = mp.read_mart_history(spark, path).groupBy("refreshed_on").count().collect()
+    assert [tuple(r) for r in left] == [(dt.date(2024, 2, 29), n)]
 
 
 def test_increment_equals_full_refresh(spark, sf01, scratch):
@@ -202,4 +213,4 @@ def test_nightly_rerun_after_failure(spark, sf01, scratch, monkeypatch):
     report = mp.nightly_mart_job(tables, *inputs, AS_OF)
     assert same_bag(rows(report), em.projects_by_department(sf01, AS_OF))
     assert same_bag(rows(tables["emp_detail"].read()), list(em.stored_mart(sf01, AS_OF)))
-    assert same_bag(rows(tables["job_bonus_report"].read()), sql_rows(duck(sf01), mp.BONUS_BY_JOB_SQL))
+    assert same_bag(rows(tables["job_bonus_report"].read()), em.bonus_by_job(sf01))

@@ -61,6 +61,23 @@ def test_a_night_that_stopped_midway_is_repeated_without_loss(spark, sf01, scrat
     assert same_bag(rows(run(2)), report) and [t.current_version() for t in tables()] == versions
 
 
+def test_report_corrected_by_changed_facts_equals_a_full_count(spark):
+    """Facts move to other months and categories, lose their amount, or come late; all are made up."""
+    def facts(*found):
+        return spark.createDataFrame(found, "order_line_id bigint, t string, customer_category string, a string").select(
+            "order_line_id", F.col("t").cast("timestamp_ntz").alias("last_edited_when"), "customer_category",
+            F.col("a").cast("decimal(38,2)").alias("amount"))
+
+    old = facts((1, "2024-01-05", "A", "2.00"), (2, "2024-01-06", "A", "3.50"), (3, "2024-02-01", None, "1.00"),
+                (4, "2024-02-02", "B", None), (5, "2024-03-01", "B", "7.00"), (6, "2024-04-01", "C", "-1.00"), (7, "2024-04-01", "C", "1.00"))
+    new = facts((1, "2024-02-05", "A", "2.00"), (3, "2024-02-01", None, None), (5, "2024-03-01", "D", "7.00"), (8, "2024-01-01", "A", "0.00"))
+    kept = old.join(new, "order_line_id", "left_anti")
+    report = sales.corrected_sales(sales.monthly_sales(old), old.join(new, "order_line_id", "left_semi"), new)
+    assert same_bag(rows(report), rows(sales.monthly_sales(kept.unionByName(new))))
+    assert {(r.customer_category, r.revenue is None) for r in report.filter("month = '2024-02'").collect()} == {
+        ("A", False), (None, True), ("B", True)}
+
+
 def test_scheduled_runs_in_separate_calls_share_one_log(spark, sf01, scratch):
     inputs = [read_table(spark, sf01, n) for n in ("employees", "departments", "projects")]
     days = [dt.date(2024, 3, 31), dt.date(2024, 6, 30)]

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ CHANGES = "id bigint, name string, value double, type string"
 
 
 def demo(spark, scratch):
-    """The six-row change demo, one version per statement (made-up students)."""
+    """The six-row change demo, one version per statement; six students show each change."""
     t = SnapshotTable(spark, f"{scratch}/students")
     t.create(STUDENTS)
     t.append(spark.createDataFrame([(1, "Yve", 1.0)], STUDENTS))
@@ -104,6 +106,7 @@ def test_failed_write_is_invisible_and_retry_is_clean(spark, scratch):
     fresh.append(good)
     assert bag(fresh.read()) == [(1, "a", 1.0), (2, "b", 2.0)]
     assert [v.version for v in fresh.versions()] == [0, 1]
+    assert len(os.listdir(f"{scratch}/t/data")) == 1  # nothing is left of the failed attempt
 
 
 def test_restore_copies_no_files(spark, scratch):
