@@ -24,11 +24,10 @@ from martkit.sources.tables import read_table
 
 VERSION = b"WARC/1.1\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+LATER_VERSION_LINE = re.compile(rb"\nWARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
 LEAST_SHARED = 1000
 ARCHIVE_ROWS = 1000
-# How far a plain header may reach while searching behind damage; otherwise headers have any length.
-LONGEST_HEAD = 1 << 16
 
 
 def gzip_member(data: bytes) -> bytes:
@@ -71,12 +70,12 @@ def write_record(page_id, url: str | None, payload: bytes, length: int, digest:
     return gzip_member(head + block + b"\r\n\r\n")
 
 
-def parse_record(data: bytes, start: int, longest_head: int | None = None) -> tuple[dict[str, str], bytes, int] | str:
+def parse_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] | str:
     """Header fields, block and end of the plain record at ``start``, or why there is none."""
     if not VERSION_LINE.match(data, start):
         return "no version line"
-    head_end = data.find(b"\r\n\r\n", start, None if longest_head is None else start + longest_head)
-    if head_end < 0:
+    head_end = data.find(b"\r\n\r\n", start)
+    if head_end < 0 or LATER_VERSION_LINE.search(data, start, head_end + 2):
         return "unfinished header"
     lines = data[start:head_end].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
@@ -133,7 +132,7 @@ def salvage(data: bytes) -> Iterator[Record | Gap]:
                 if not records and why:
                     end = at
         else:
-            record = parse_record(data, at, None if lost is None else LONGEST_HEAD)
+            record = parse_record(data, at)
             if isinstance(record, str):
                 why = record
             else:

@@ -7,7 +7,8 @@ into a small Hamming distance between their walks. So windows that hardly differ
 likely agree at a few sampled steps of the walk, and these samples serve as hash
 keys. Sampling is repeated with new walks until items with up to a fifth of their
 words edited are found with the wanted recall. An exact edit distance decides.
-Items of a few words must stand in a document word for word. In scripts without
+Items of a few words are looked up by their halves, one of which a single edit leaves
+as it is. In scripts without
 blanks, such as Chinese, every character counts as a word.
 """
 
@@ -58,8 +59,8 @@ class BenchmarkIndex:
         self.edits = edits
         words = split_words(pa.array(texts, pa.string()), unspaced=True)
         self.items, self.ids = [], []
-        # Short items by number of words and key.
-        self.short: dict[int, dict[int, list[int]]] = {}
+        # Short items, or halves of them, by number of words and key: the item, and the part's first word.
+        self.short: dict[int, dict[int, list[tuple[int, int]]]] = {}
         short = []
         for i, item_id in enumerate(ids):
             item = words.hashes[words.bounds[i]:words.bounds[i + 1]]
@@ -91,8 +92,11 @@ class BenchmarkIndex:
             openings = np.unique(h[start] * U64(3) + h[start + 1])
             self.levels.append((size, item, offset, openings, walks))
         for item, item_id in short:
-            *_, (_, key) = _run_keys(item, len(item))
-            self.short.setdefault(len(item), {}).setdefault(int(key[0]), []).append(len(self.ids))
+            half = len(item) // 2
+            for first, part in ((0, item[:half]), (half, item[half:])) if int(len(item) * edits) else ((0, item),):
+                *_, (_, key) = _run_keys(part, len(part))
+                self.short.setdefault(len(part), {}).setdefault(int(key[0]), []).append((len(self.ids), first))
+            self.items.append(item)
             self.ids.append(item_id)
         self.openings = np.zeros(1 << 20, bool)
         for level in self.levels:
@@ -101,7 +105,7 @@ class BenchmarkIndex:
     def _candidates(self, words: Words) -> np.ndarray:
         """Rows (text row, item, first word) where an item may stand."""
         h = words.hashes
-        if len(h) < 2 or not self.items:
+        if len(h) < 2 or not self.levels:
             return np.empty((0, 3), np.int64)
         pair = h[:-1] * U64(3) + h[1:]
         near = np.flatnonzero(self.openings[(pair >> U64(44)).astype(np.int64)])
@@ -126,17 +130,17 @@ class BenchmarkIndex:
                 found.append(np.stack([row[left[hit]], item[window], start[left[hit]] - offset[window]], axis=1))
         return np.unique(np.concatenate(found), axis=0)
 
-    def _word_for_word(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Text row, item, first word and number of words of the first place of each short item."""
+    def _short_candidates(self, words: Words) -> np.ndarray:
+        """Rows (text row, item, first word) where a short item or a half of one stands word for word."""
+        found = [(-1, 0, 0)]
         for size, keys in _run_keys(words.hashes, max(self.short, default=0)):
             if size in self.short:
                 start = np.flatnonzero(_among(keys, np.array(sorted(self.short[size]), U64)))
                 row = np.searchsorted(words.bounds, start, "right") - 1
                 inside = start + size <= words.bounds[row + 1]
-                start, row = start[inside], row[inside]
-                for i in np.unique(np.stack([row.astype(U64), keys[start]]), axis=1, return_index=True)[1]:
-                    for item in self.short[size][int(keys[start[i]])]:
-                        yield int(row[i]), item, int(start[i] - words.bounds[row[i]]), size
+                for at, r in zip(start[inside].tolist(), row[inside].tolist()):
+                    found += [(r, item, at - first) for item, first in self.short[size][int(keys[at])]]
+        return np.array(sorted(set(found))[1:], np.int64).reshape(-1, 3)
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """Per text, its benchmark items with the best place of each."""
@@ -144,7 +148,7 @@ class BenchmarkIndex:
         for _, piece in pieces(texts, 4 << 20):
             words = split_words(piece, unspaced=True)
             best: list[dict[int, dict]] = [{} for _ in range(len(piece))]
-            found = self._candidates(words)
+            found = np.concatenate([self._candidates(words), self._short_candidates(words)])
             close = np.zeros(len(found), bool)  # to the candidate before it
             close[1:] = (found[1:, 0] == found[:-1, 0]) & (found[1:, 1] == found[:-1, 1]) \
                 & (found[1:, 2] - found[:-1, 2] < 16)
@@ -153,8 +157,6 @@ class BenchmarkIndex:
                 match = self._verify(words, row, item, int(group[0, 2]), int(group[-1, 2]))
                 if match and match["distance"] < best[row].get(item, {"distance": 1 << 60})["distance"]:
                     best[row][item] = match
-            for row, item, first, size in self._word_for_word(words):
-                best[row][item] = {"item_id": self.ids[item], "first_word": first, "n_words": size, "distance": 0, "similarity": 1.0}
             out += [[m for _, m in sorted(b.items())] for b in best]
         return out
 
@@ -215,8 +217,8 @@ def benchmark_matches(benchmark: DataFrame, edits: float = EDITS, least_words: i
     """A column function from text to the benchmark items in it, as an array of structs.
 
     ``benchmark`` has ``item_id`` and ``text``. An item is found where at most the share ``edits``
-    of its words must be changed, added or taken out; items under ``least_words`` words are found
-    word for word only. Items that are null or have no word match nothing. A large benchmark is read in blocks of about
+    of its words must be changed, added or taken out. Items under ``least_words`` words may have one
+    edit at most, and none under five. Items that are null or have no word match nothing. A large benchmark is read in blocks of about
     ``block_bytes``, so an index never outgrows its executors; all blocks meet every text.
     """
     spark = benchmark.sparkSession

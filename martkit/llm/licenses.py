@@ -28,6 +28,31 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+BSD = ("redistribution and use in source and binary forms with or without modification are permitted provided "
+       "that the following conditions are met <<beginOptional>>1<<endOptional>> redistributions of source code "
+       "must retain the above copyright notice this list of conditions and the following disclaimer "
+       "<<beginOptional>>2<<endOptional>> redistributions in binary form must reproduce the above copyright "
+       "notice this list of conditions and the following disclaimer in the documentation and or other materials "
+       "provided with the distribution {endorsement}this software is provided by <<var;12>> as is and any express or implied "
+       "warranties including but not limited to the implied warranties of merchantability and fitness for a "
+       "particular purpose are disclaimed in no event shall <<var;12>> be liable for any direct indirect incidental "
+       "special exemplary or consequential damages including but not limited to procurement of substitute goods or "
+       "services loss of use data or profits or business interruption however caused and on any theory of liability "
+       "whether in contract strict liability or tort including negligence or otherwise arising in any way out of "
+       "the use of this software even if advised of the possibility of such damage")
+
+# Creative Commons licences by the words that name them, and what may stand between these and "license".
+CREATIVE_COMMONS = {
+    "cc-by": ["attribution"],
+    "cc-by-sa": ["attribution sharealike", "attribution share alike"],
+    "cc-by-nd": ["attribution noderivatives", "attribution noderivs", "attribution no derivative works"],
+    "cc-by-nc": ["attribution noncommercial"],
+    "cc-by-nc-sa": ["attribution noncommercial sharealike", "attribution noncommercial share alike"],
+    "cc-by-nc-nd": ["attribution noncommercial noderivatives", "attribution noncommercial noderivs",
+                    "attribution noncommercial no derivative works"],
+}
+CC_VERSIONS = ["1 0", "2 0", "2 1", "2 5", "3 0", "4 0", "generic", "international", "unported", "igo", "public"]
+
 # Wording of licence texts and notices, by label.
 TEMPLATES = {
     "mit": [
@@ -54,40 +79,20 @@ TEMPLATES = {
         "<<beginOptional>>gpl<<endOptional>> version 3",
         "under the terms of the gnu general public license as published by the free software foundation "
         "either version 3 of the license",
+        "gnu general public license version 3 29 june 2007",
     ],
     "gpl-2": [
         "licensed under the <<beginOptional>>terms of the<<endOptional>> gnu general public license "
         "<<beginOptional>>gpl<<endOptional>> version 2",
         "under the terms of the gnu general public license as published by the free software foundation "
         "either version 2 of the license",
+        "gnu general public license version 2 june 1991",
     ],
-    "cc-by-nc": [
-        "licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>the<<endOptional>> "
-        "creative commons attribution noncommercial <<beginOptional>>4 0<<endOptional>> "
-        "<<beginOptional>>international<<endOptional>> <<var;2>> license",
-        "licensed under cc by nc",
-    ],
-    "cc-by": [
-        "licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>the<<endOptional>> "
-        "creative commons attribution <<beginOptional>>4 0<<endOptional>> "
-        "<<beginOptional>>international<<endOptional>> license",
-    ],
-    "bsd-3": [
-        "redistribution and use in source and binary forms with or without modification are permitted provided "
-        "that the following conditions are met <<beginOptional>>1<<endOptional>> redistributions of source code "
-        "must retain the above copyright notice this list of conditions and the following disclaimer "
-        "<<beginOptional>>2<<endOptional>> redistributions in binary form must reproduce the above copyright "
-        "notice this list of conditions and the following disclaimer in the documentation and or other materials "
-        "provided with the distribution <<beginOptional>>3<<endOptional>> neither the name of <<var;12>> nor the "
-        "names of its contributors may be used to endorse or promote products derived from this software without "
-        "specific prior written permission this software is provided by <<var;12>> as is and any express or implied "
-        "warranties including but not limited to the implied warranties of merchantability and fitness for a "
-        "particular purpose are disclaimed in no event shall <<var;12>> be liable for any direct indirect incidental "
-        "special exemplary or consequential damages including but not limited to procurement of substitute goods or "
-        "services loss of use data or profits or business interruption however caused and on any theory of liability "
-        "whether in contract strict liability or tort including negligence or otherwise arising in any way out of "
-        "the use of this software even if advised of the possibility of such damage",
-    ],
+    "bsd-3": [BSD.format(endorsement="<<beginOptional>>3<<endOptional>> neither the name of <<var;12>> nor the names of its "
+                         "contributors may be used to endorse or promote products derived from this software without "
+                         "specific prior written permission ")],
+    "bsd-2": [BSD.format(endorsement="")],
+    "mpl-2": ["subject to the terms of the mozilla public license v 2 0", "mozilla public license version 2 0"],
     "isc": [
         "permission to use copy modify and or distribute this software for any purpose with or without fee is "
         "hereby granted provided that the above copyright notice and this permission notice appear in all copies "
@@ -98,6 +103,11 @@ TEMPLATES = {
         "connection with the use or performance of this software",
     ],
 }
+for _label, _names in CREATIVE_COMMONS.items():
+    TEMPLATES[_label] = [
+        f"licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>the<<endOptional>> creative commons {name} "
+        + " ".join(f"<<beginOptional>>{v}<<endOptional>>" for v in CC_VERSIONS) + " license" for name in _names]
+TEMPLATES["cc-by-nc"].append("licensed under cc by nc")
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var;(\d+))>>")
 
 

@@ -81,9 +81,10 @@ SKETCH = pa.struct([("size", pa.int32()), ("node", pa.int64()), ("keys", pa.list
 def distinct_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct n-gram hashes of every row, and the row bounds.
 
-    A text of fewer than five words has one n-gram, of all its words.
+    A text of fewer than five words has one n-gram, of all its words. In scripts without blanks,
+    such as Chinese, every character is a word.
     """
-    grams, bounds = runs(split_words(texts), NGRAM)
+    grams, bounds = runs(split_words(texts, unspaced=True), NGRAM)
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     order = np.lexsort((grams, row))
     grams, row = grams[order], row[order]

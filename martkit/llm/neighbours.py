@@ -93,7 +93,7 @@ class CollisionIndex:
             if mine >= 0:
                 met[mine] = -len(self.order)
             new = np.flatnonzero((met >= least) & np.isneginf(score))
-            score[new] = self.vectors[new] @ query
+            score[new] = inner_products(self.vectors[new], query)
             found = np.flatnonzero(score > -np.inf)
             if len(found) < k:
                 continue
@@ -111,6 +111,11 @@ def _spread_lines(dimensions: int, lines: int, seed: int) -> np.ndarray:
     return np.hstack(groups)[:, :lines] * math.sqrt(dimensions)
 
 
+def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner product of each row, added up in the same order for all, so that equal vectors have equal ones."""
+    return np.einsum("ij,j->i", vectors, query)
+
+
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -126,7 +131,7 @@ def search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
         at = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
         own = np.where(ids[at] == query_ids, at, -1)
         for query_id, query, found in zip(query_ids, asked, index.search(asked, k, own), strict=True):
-            score = matrix[found] @ query
+            score = inner_products(matrix[found], query)
             best = np.lexsort((ids[found], -score))[:k]
             out.append((np.full(len(best), query_id), ids[found][best], score[best]))
     parts = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.empty(0, np.int64)] * 2 + [np.empty(0)]

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -113,9 +115,15 @@ def candidates(text: str) -> list[Span]:
         raw += [("phone", *m.span(), True) for m in PHONE.finditer(text)
                 if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
         raw += [("secret", a, b, False) for a, b in _secrets(text)]
-    taken = [(a, b) for _, a, b, base in raw if base]
+    taken = sorted((a, b) for _, a, b, base in raw if base)
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
+
     return [Span(k, a, b, base, _features(text, k, a, b)) for k, a, b, base in raw
-            if base or not any(a < d and c < b for c, d in taken)]
+            if base or free(a, b)]
 
 
 def _votes(text: str, kind: str, start: int, end: int) -> tuple[int, ...]:

@@ -43,13 +43,20 @@ def call_levels(calls: DataFrame) -> DataFrame:
     return state.select("conv_id", "call_id", F.when(F.col("up").isNull(), F.col("level")).alias("level"))
 
 
+def whole_number(value: Column) -> Column:
+    """Whether a JSON value is a whole number, however it is written: ``1``, ``1.0`` and ``1e2`` all are."""
+    number = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$")
+    exact = F.try_variant_get(value, "$", "decimal(38,10)")
+    return number & F.coalesce(exact % 1 == 0, F.try_variant_get(value, "$", "double") % 1 == 0)
+
+
 def argument_faults(arguments: Column, parameters: Column) -> Column:
     """What is wrong with a call's parsed arguments, as an array of texts.
 
     ``parameters`` is an array of structs of ``parameter``, ``type`` and ``required``.
     """
     kinds = F.transform_values(F.try_variant_get(arguments, "$", "map<string,variant>"),
-                               lambda _, v: F.schema_of_variant(v))
+                               lambda _, v: F.when(whole_number(v), "BIGINT").otherwise(F.schema_of_variant(v)))
     pattern = F.create_map(*(F.lit(x) for kv in TYPES.items() for x in kv))
     known = F.transform(parameters, lambda p: p["parameter"])
     missing = F.transform(F.filter(parameters, lambda p: p["required"] & ~F.map_contains_key(kinds, p["parameter"])),
@@ -62,6 +69,15 @@ def argument_faults(arguments: Column, parameters: Column) -> Column:
         .when(parameters.isNull(), F.array(F.lit("unknown tool"))).otherwise(F.concat(missing, wrong, unknown))
 
 
+# A text in JSON, kept as it is, or a number with nothing but zeros behind its point.
+WHOLE_JSON = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<![\d.])(-?\d++)\.0++(?![\dEe])'
+
+
+def canonical_json(parsed: Column) -> Column:
+    """JSON text of a parsed value with whole numbers written without a point."""
+    return F.regexp_replace(F.to_json(parsed), WHOLE_JSON, "$1$2")
+
+
 def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """One canonical JSON line per message, with calls and results linked.
 
@@ -103,7 +119,7 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     done_calls = calls.join(links.hint("shuffle_hash"), ["conv_id", "call_id"], "left").join(schemas, "tool", "left") \
         .select("conv_id", "turn", (F.col("level") * 2).alias("level"), "role", "call_id",
                 F.concat(F.array_compact(link_faults), argument_faults(parsed, F.col("parameters"))).alias("faults"),
-                F.to_json(F.struct(F.coalesce(F.to_json(parsed), "arguments").alias("arguments"), F.col("call_id"),
+                F.to_json(F.struct(F.coalesce(canonical_json(parsed), "arguments").alias("arguments"), F.col("call_id"),
                                    F.col("text").alias("content"), "role", "tool")).alias("line"))
     done_results = results.drop("tool").join(named.hint("shuffle_hash"), ["conv_id", "call_id"], "left") \
         .select("conv_id", "turn", (F.col("level") * 2 + 1).alias("level"), "role", "call_id",

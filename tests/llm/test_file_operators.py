@@ -55,6 +55,14 @@ def test_records_with_long_addresses_are_read_back():
     assert [type(x) for x in found] == [Record] * 3 and {x.fields["warc-target-uri"] for x in found} == {url}
 
 
+def test_long_headers_behind_damage_are_read_back():
+    # A deliberately damaged archive.
+    long = archives._inflate(archives.write_record(1, "http://x.example/" + "y" * 100_000, b"page", 4, hashlib.sha1(b"page").hexdigest()), 0)[0]
+    cut = plain(2, b"z" * 50)[:60]
+    found = list(salvage(cut + long + plain(3, b"last")))
+    assert [type(f) for f in found] == [Gap, Record, Record] and found[1].block.endswith(b"page")
+
+
 def test_token_counts_across_blocks(spark, scratch):
     draw = np.random.default_rng(8)
     counts = [[0, 5, 0, 0, 40, 1], [7], [300, 2, 0]]
@@ -102,3 +110,17 @@ def test_tool_chats_link_order_and_validate(spark):
     assert json.loads(line)["arguments"] == '{"limit":2,"query":"x"}' and list(json.loads(line)) == sorted(json.loads(line))
     assert json.loads(got[1, "tool", "b"]["line"])["tool"] == "search"
     assert tool_chats.format_tool_chats(messages.where("false"), tools.where("false")).collect() == []
+
+
+def test_whole_numbers_are_integers_in_any_spelling(spark):
+    # Made-up calls with numbers in many spellings.
+    good, bad = ["1", "1.0", "1e2", "-3.000", "12345678901234567890", "0"], ["1.5", '"1"', "1e-2", "true", "[1.0]"]
+    note = 'said "1.0" \\\\ ' * 20_000
+    rows = [(1, i, "assistant", None, str(i), "count", json.dumps({"note": note})[:-1] + f', "limit": {n}}}', None) for i, n in enumerate(good + bad)]
+    tools = spark.createDataFrame([("count", "limit", "integer", True), ("count", "note", "string", True)],
+                                  "tool string, parameter string, type string, required boolean")
+    got = {r["turn"]: r for r in tool_chats.format_tool_chats(spark.createDataFrame(rows, MESSAGES), tools).collect()}
+    assert [("wrong type" in got[i]["faults"]) for i in range(len(rows))] == [False] * len(good) + [True] * len(bad)
+    arguments = [json.loads(got[i]["line"])["arguments"] for i in range(len(rows))]
+    assert all(json.loads(a)["note"] == note for a in arguments)
+    assert [a[:a.index(',"note"')] for a in arguments[:4]] == ['{"limit":1', '{"limit":1', '{"limit":100', '{"limit":-3']

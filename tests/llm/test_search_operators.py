@@ -69,6 +69,13 @@ def test_groups_split_over_several_blocks_lose_no_link(spark, monkeypatch):
     check_near(spark, near_rows())
 
 
+def test_near_duplicates_in_scripts_without_blanks(spark):
+    draw = random.Random(1)
+    chinese = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(300))
+    docs = spark.createDataFrame([(1, chinese), (2, chinese[:150] + "水" + chinese[151:]), (3, chinese[::-1])], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = [(3, "a b c d e f"), (2, "A b c d e f"), (2, "A b c d e f"), (5, "other words here"), (None, "a b c d e f"),
             (7, None), (8, None)]
@@ -145,12 +152,19 @@ def test_items_with_a_fifth_of_their_words_edited_are_found(words):
     assert sum(found) >= 95
 
 
-def test_short_items_are_found_word_for_word():
+def test_short_items_are_found_with_at_most_one_edit():
     index = decontamination.BenchmarkIndex([1, 2, 3, 4], ["What is two plus two?", "Paris", "what is two", ""])
     docs = ["So: what is TWO plus two, Paris? Paris!", "what is two plus one", "what is", "two plus two paris1", None, "what", "is two"]
     found = index.find(pa.array(docs))
-    assert [[(m["item_id"], m["first_word"], m["n_words"], m["distance"]) for m in f] for f in found] \
-        == [[(1, 1, 5, 0), (2, 6, 1, 0), (3, 1, 3, 0)], [(3, 0, 3, 0)], [], [], [], [], []]
+    assert [[(m["item_id"], m["first_word"], m["distance"]) for m in f] for f in found] \
+        == [[(1, 1, 0), (2, 6, 0), (3, 1, 0)], [(1, 0, 1), (3, 0, 0)], [], [], [], [], []]
+    draw = random.Random(4)
+    for size in (5, 6, 7):
+        item = text(draw, size)
+        index = decontamination.BenchmarkIndex([1], [item])
+        edited = [f"{text(draw, 9)} {' '.join(w)} {text(draw, 9)}" for k in range(size) for words in [item.split()]
+                  for w in (words[:k] + ["other"] + words[k + 1:], words[:k] + words[k + 1:], [*words[:k], "more", *words[k:]])]
+        assert all(index.find(pa.array(edited)))
 
 
 def test_items_in_scripts_without_blanks_are_found_by_characters():
@@ -190,6 +204,15 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert hits >= 0.95 * 10 * len(got)
 
 
+def test_equal_vectors_are_ordered_by_id(spark):
+    draw = np.random.default_rng(8)
+    same = draw.normal(size=33)
+    rows = [(i, (same if 100 <= i < 160 else draw.normal(size=33) * 0.1).tolist()) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = neighbours.nearest(table, table.where("vec_id = 120"), 40).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [i for i in range(100, 141) if i != 120]
+
+
 def test_fewer_vectors_than_asked_for(spark):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(3)], "vec_id bigint, embedding array<double>")
     got = neighbours.nearest(table, table.where("vec_id = 0")).collect()

@@ -99,6 +99,14 @@ def test_license_phrases_and_templates(spark):
     assert got[9]["labels"] == "gpl-2"
 
 
+def test_creative_commons_variants_have_labels_of_their_own():
+    names = {"Attribution 3.0 Unported": "cc-by", "Attribution": "cc-by", "Attribution-NonCommercial 4.0 International": "cc-by-nc",
+             "Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa", "Attribution-NonCommercial-NoDerivatives 4.0 International": "cc-by-nc-nd",
+             "Attribution-ShareAlike 2.5 Generic": "cc-by-sa", "Attribution-NoDerivs 3.0 Unported": "cc-by-nd", "Attribution-Whatever": ""}
+    found = licenses.LicenseScanner().scan(pa.array([f"Licensed under a Creative Commons {n} License." for n in names]))
+    assert [f["labels"] for f in found] == list(names.values())
+
+
 def test_replaceable_region_takes_up_to_its_number_of_words():
     a = licenses.Automaton("made by <<var;2>> for all")
     share = lambda t: a.run(phrase_hashes(t).tolist())
