@@ -24,7 +24,8 @@ from martkit.sources.tables import read_table
 
 VERSION = b"WARC/1.1\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-LATER_VERSION_LINE = re.compile(rb"\nWARC/1\.[01]\r\n")
+# Fields that stand once in every header; two of one show that a cut header runs on into the next.
+SINGLE_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 MEMBER = b"\x1f\x8b\x08"
 LEAST_SHARED = 1000
 ARCHIVE_ROWS = 1000
@@ -75,10 +76,13 @@ def parse_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int] |
     if not VERSION_LINE.match(data, start):
         return "no version line"
     head_end = data.find(b"\r\n\r\n", start)
-    if head_end < 0 or LATER_VERSION_LINE.search(data, start, head_end + 2):
+    if head_end < 0:
         return "unfinished header"
     lines = data[start:head_end].decode("utf-8", "replace").split("\r\n")[1:]
-    fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
+    pairs = [(k.strip().lower(), v.strip()) for k, _, v in (x.partition(":") for x in lines)]
+    fields, names = dict(pairs), [k for k, _ in pairs]
+    if any(names.count(k) > 1 for k in SINGLE_FIELDS):
+        return "unfinished header"
     size = fields.get("content-length", "")
     if not (size.isascii() and size.isdigit() and len(size) < 19):
         return "no content length"
