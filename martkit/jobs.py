@@ -25,6 +25,7 @@ from martkit.plans.landing import land
 from martkit.schemas import ORDER_LINES, PROJECTS
 from martkit.session import new_work_dir
 from martkit.snapshots import SnapshotTable
+from martkit.sources.catalog import BucketedTable
 from martkit.sources import files
 from martkit.sources.files import read_monthly_folders, write_monthly_folders
 from martkit.sources.tables import read_table
@@ -208,6 +209,20 @@ def revenue_by_customer_category(spark: SparkSession, folder: str) -> DataFrame:
     return lines.revenue_by_customer_category(_lines(spark, folder), _accounts(spark, folder))
 
 
+def revenue_from_catalog_tables(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+    """Store current lines and accounts by customer as catalog tables, and total revenue per category from these."""
+    root = new_work_dir(spark, "by-customer")
+    run = root.rsplit("-", 1)[-1]
+    stored = []
+    for name, rows in (("order_lines", lines.current_lines(_lines(spark, folder), ["customer_id", "quantity", "unit_price"])),
+                       ("accounts", _accounts(spark, folder).select("customer_id", "customer_category"))):
+        table = BucketedTable(spark, f"{name}_by_customer_{run}", "customer_id", buckets)
+        table.create(rows.schema, f"{root}/{name}")
+        table.insert(rows)
+        stored.append(table.read())
+    return lines.revenue_by_customer_category(*stored, current=True)
+
+
 def customer_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Current-line revenue per customer and month of the last edit."""
     return lines.customer_monthly_revenue(_lines(spark, folder))
