@@ -19,6 +19,7 @@ from martkit.plans import customers
 from martkit.plans import mart as mart_plans
 from martkit.plans import order_lines as lines
 from martkit.plans import sales
+from martkit.plans import orders as order_plans
 from martkit.plans import students as students_plans
 from martkit.plans import uploads
 from martkit.plans.landing import land
@@ -249,6 +250,18 @@ def revenue_by_billing_root(spark: SparkSession, folder: str) -> DataFrame:
     return lines.revenue_by_billing_root(_lines(spark, folder), roots)
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the customers new in a month ordered in each later month."""
+    return order_plans.customer_retention(_lines(spark, folder))
+
+
+def invoice_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice every completely picked order to the account that pays; orders held back say why."""
+    root = new_work_dir(spark, "invoices")
+    return order_plans.invoice_run(_table(spark, root, "invoices"), _table(spark, root, "invoices_held"), _lines(spark, folder),
+                                   bill_to_root_accounts(spark, folder))
+
+
 def approx_distinct_customers_per_item(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per stock item."""
     return lines.approx_distinct_customers_per_item(_lines(spark, folder))
