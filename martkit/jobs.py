@@ -128,6 +128,12 @@ def projects_clean(spark: SparkSession, folder: str) -> DataFrame:
                                         _table(spark, root, "projects_rejected"))
 
 
+def department_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Projects in progress and editors per month and department."""
+    employees, departments, projects = _mart_inputs(spark, folder)
+    return uploads.department_workload(projects, employees, departments)
+
+
 def customer_account_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each customer account, from the first copy and all later deliveries."""
     root = new_work_dir(spark, "account-history")

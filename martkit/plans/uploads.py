@@ -91,6 +91,28 @@ def store_clean_projects(projects: DataFrame, employees: DataFrame, clean: Snaps
     return checked.select(*result, "reason")
 
 
+def department_workload(projects: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Projects in progress and the employees on them, per month and department.
+
+    A clean project is in progress from the month it was created in to that of its last edit, in every department
+    its editor has a row for. Months without projects have 0.
+    """
+    month = lambda day: F.year(day) * 12 + F.month(day) - 1
+    # Projects of one editor with the same months are counted before they are spread over these months.
+    spans = clean_projects(projects, employees).filter(F.col("reason").isNull()) \
+        .groupBy("emp_id", month("created_on").alias("_from"), month("edited_on").alias("_to")).agg(F.count("*").alias("projects"))
+    first, last = spans.agg(F.min("_from"), F.max("_to")).first()
+    codes = departments.filter(F.col("dept_id").isNotNull()).select("dept_id").distinct()
+    months = F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int"))
+    busy = spans.withColumn("_month", F.explode(F.sequence("_from", "_to"))).groupBy("emp_id", "_month").agg(F.sum("projects").alias("projects"))
+    work = busy.join(employees.select("emp_id", "dept_id").distinct(), "emp_id").groupBy("dept_id", "_month").agg(
+        F.sum("projects").alias("projects"), F.count("*").alias("editors"))
+    zero = F.lit(0).cast("bigint")
+    return codes.withColumn("_month", F.explode(months)).join(work, ["dept_id", "_month"], "left").select(
+        F.format_string("%04d-%02d", F.floor(F.col("_month") / 12), F.col("_month") % 12 + 1).alias("month"), "dept_id",
+        F.coalesce("projects", zero).alias("projects"), F.coalesce("editors", zero).alias("editors"))
+
+
 def project_date_checks(projects: DataFrame) -> DataFrame:
     """Project rows whose date text is malformed or whose last edit precedes creation."""
     created = iso_day(F.col("created_when"))
@@ -172,3 +194,15 @@ SELECT proj_code, proj_name, created_on, edited_on, emp_id,
     WHEN edited_on < created_on THEN 'order' WHEN emp_id IS NULL THEN 'editor' END AS reason
 FROM dated LEFT JOIN staff ON editor = lower(trim(last_edited_by))
 """
+
+DEPARTMENT_WORKLOAD_SQL = f"""
+WITH clean AS (SELECT row_number() OVER () AS n, * FROM ({PROJECTS_CLEAN_SQL}) p WHERE reason IS NULL),
+months AS (SELECT unnest(generate_series(date_trunc('month', (SELECT min(created_on) FROM clean)), (SELECT max(edited_on) FROM clean),
+                                         INTERVAL 1 MONTH)) AS m),
+work AS (
+  SELECT m, dept_id, count(*) AS projects, count(DISTINCT emp_id) AS editors
+  FROM clean JOIN (SELECT DISTINCT emp_id, dept_id FROM employees) e USING (emp_id)
+  JOIN months ON m BETWEEN date_trunc('month', created_on) AND edited_on GROUP BY ALL)
+SELECT strftime(m, '%Y-%m') AS month, dept_id, coalesce(projects, 0) AS projects, coalesce(editors, 0) AS editors
+FROM months CROSS JOIN (SELECT DISTINCT dept_id FROM departments WHERE dept_id IS NOT NULL) d LEFT JOIN work USING (m, dept_id)
+"""

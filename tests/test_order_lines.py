@@ -33,6 +33,7 @@ ORACLES = [
     ("project_code_collisions", up.PROJECT_CODE_COLLISIONS_SQL),
     ("project_date_checks", up.PROJECT_DATE_CHECKS_SQL),
     ("projects_clean", up.PROJECTS_CLEAN_SQL),
+    ("department_workload", up.DEPARTMENT_WORKLOAD_SQL),
     ("customer_account_history", customers.ACCOUNT_HISTORY_SQL),
     ("items_ordered_together", ol.ITEMS_ORDERED_TOGETHER_SQL),
 ]
