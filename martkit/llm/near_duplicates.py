@@ -1,10 +1,11 @@
 """Near-duplicate texts: all pairs whose sets of word 5-grams have a Jaccard similarity of 0.8 or more.
 
-Candidates come from MinHash signatures in bands, called trees here: each tree has
-its own part of a text's signature, and two texts meet in a tree if all of that part
-is equal. Its length is the greatest at which similar pairs meet in at least one
-tree with the target recall. Texts that met, directly or through others, are
-then compared exactly, all against all, in blocks of bounded size.
+Candidates come from a forest of MinHash signatures. Each tree has its own signature of
+every text, and its rows are stored in sorted order, so that texts with a common
+prefix of any length lie together, as below one node of a prefix trie. Texts are first
+matched by whole signatures. The similarities of the pairs found that way tell what share
+of all links a shorter prefix would find, and the prefix is shortened until that share
+reaches the target recall. Texts that met are then compared exactly, in blocks of bounded size.
 
 Texts with the same set of 5-grams are collapsed first and counted as copies, so
 large groups of copies cost one comparison.
@@ -27,27 +28,32 @@ NGRAM = 5
 SIMILARITY = 0.8
 TREES = 24
 DEPTH = 12
-RECALL = 0.995
+RECALL = 0.999
 BLOCK_NGRAMS = 300_000
 BLOCK_TEXTS = 1000
 U32, U64 = np.uint32, np.uint64
 
 
-def prefix_length(similarity: float = SIMILARITY, trees: int = TREES, depth: int = DEPTH,
-                  recall: float = RECALL) -> int:
-    """Longest shared prefix to ask for: shortened from ``depth`` until pairs meet with ``recall``."""
-    for length in range(depth, 1, -1):
-        if 1 - (1 - similarity ** length) ** trees >= recall:
-            return length
-    return 1
+def chance_to_meet(similarity, length: int, trees: int = TREES):
+    """Probability that two texts share a prefix of this length in at least one tree; a number or a column."""
+    return 1 - (1 - similarity ** length) ** trees
 
 
-def sketch(texts: pa.Array, trees: int, length: int) -> pa.Array:
-    """Per text: number of distinct n-grams, a hash of their set, and its prefix in every tree."""
+def least_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """Longest prefix by which even pairs of just this similarity meet with the wanted recall."""
+    return next((n for n in range(DEPTH, 1, -1) if chance_to_meet(similarity, n) >= recall), 1)
+
+
+def sketch(texts: pa.Array) -> pa.Array:
+    """Per text: number of distinct n-grams, a hash of their set, and its signatures in all trees.
+
+    A signature is ``DEPTH`` bytes, one for each of as many random orders of all n-grams: a digest
+    of the text's first n-gram in that order.
+    """
     draw = np.random.default_rng(17)
-    flips = draw.integers(0, 1 << 32, trees * length, dtype=np.uint32)
-    factors = draw.integers(0, 1 << 32, trees * length, dtype=np.uint32) | U32(1)
-    size, content, keys = [], [], []
+    flips = draw.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32)
+    factors = draw.integers(0, 1 << 32, TREES * DEPTH, dtype=np.uint32) | U32(1)
+    size, content, signatures = [np.empty(0, np.int64)], [np.empty(0, U64)], []
     for _, piece in pieces(texts):
         grams, bounds = distinct_ngrams(piece)
         counts = np.diff(bounds)
@@ -55,27 +61,36 @@ def sketch(texts: pa.Array, trees: int, length: int) -> pa.Array:
         heads = bounds[:-1][some]
         size.append(counts)
         whole = np.zeros(len(piece), U64)
-        prefix = np.zeros((len(piece), trees), U64)
+        signature = np.zeros((len(piece), TREES * DEPTH), np.uint8)
         if len(some):
             whole[some] = mix(np.add.reduceat(mix(grams), heads))
             short = (grams >> U64(32)).astype(U32)
-            for k in range(trees * length):
+            for k in range(TREES * DEPTH):
                 least = np.minimum.reduceat((short ^ flips[k]) * factors[k], heads)
-                tree = k // length
-                prefix[some, tree] = prefix[some, tree] * U64(0x9E3779B97F4A7C15) + least + U64(1)
-            prefix = mix(prefix + np.arange(trees, dtype=U64) * U64(0xC2B2AE3D27D4EB4F))
+                signature[some, k] = (least * U32(0x9E3779B1)) >> U32(24)
         content.append(whole)
-        keys.append(prefix)
-    if not size:
-        return pa.array([], SKETCH)
-    flat = pa.array(np.concatenate(keys).view(np.int64).ravel())
-    every = pa.array(np.arange(0, len(flat) + 1, trees, dtype=np.int32))
+        signatures += [row.tobytes() for row in signature]
     return pa.StructArray.from_arrays(
         [pa.array(np.concatenate(size).astype(np.int32)), pa.array(np.concatenate(content).view(np.int64)),
-         pa.ListArray.from_arrays(every, flat)], ["size", "node", "keys"])
+         pa.array(signatures, pa.binary())], ["size", "node", "signatures"])
+
+
+def agreement(one: pa.Array, other: pa.Array) -> pa.Array:
+    """Estimated similarity of two texts: the share of equal bytes in their signatures."""
+    a, b = (_signature_matrix(x) for x in (one, other))
+    return pa.array((a == b).mean(axis=1), pa.float64())
+
+
+def _signature_matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), TREES * DEPTH)
 
 
-SKETCH = pa.struct([("size", pa.int32()), ("node", pa.int64()), ("keys", pa.list_(pa.int64()))])
+def _prefixes(signatures: np.ndarray, trees: int, length: int) -> np.ndarray:
+    """Hashed prefixes of every row in the first ``trees`` trees."""
+    wide = np.zeros((len(signatures), trees, 16), np.uint8)
+    wide[:, :, :length] = signatures.reshape(len(signatures), TREES, DEPTH)[:, :trees, :length]
+    halves = wide.view(U64)
+    return mix(halves[:, :, 0] + mix(halves[:, :, 1]))
 
 
 def distinct_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,27 +127,31 @@ def common_ngrams(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     return total
 
 
-def compare_block(table: pa.Table, similarity: float) -> pa.Table:
+def compare_block(table: pa.Table, similarity: float, length: int) -> pa.Table:
     """Exact links inside one unit of work.
 
-    Rows hold ``node``, ``component``, ``block``, ``other`` (the blocks to compare; equal within
-    one block), ``copies`` and ``text``. Returns per node the weight of its links and the
-    smallest node it hangs together with here.
+    Rows hold ``node``; ``group``, the texts to compare with each other; ``own``, the text's block in
+    it; ``first`` and ``second``, the blocks to compare (equal within one block); ``copies``,
+    ``signatures`` and ``text``. If the group is a common prefix, ``tree`` is the number of its
+    tree, and texts that share a prefix in an earlier tree are left to that one, so that each pair counts
+    once. Returns per node the weight of its links and the smallest node it hangs together with here.
     """
-    node, component, block, copies = (table[c].to_numpy() for c in ("node", "component", "own", "copies"))
+    node, group, block, copies, tree = (table[c].to_numpy() for c in ("node", "group", "own", "copies", "tree"))
     across = table["first"].to_numpy() != table["second"].to_numpy()
-    text = table["text"].combine_chunks()
+    signatures = table["signatures"].combine_chunks()
     sets = []
-    for _, piece in pieces(text):
+    for _, piece in pieces(table["text"].combine_chunks()):
         grams, bounds = distinct_ngrams(piece)
         sets += np.split(grams, bounds[1:-1])
     whole = np.array([mix(np.add.reduce(mix(s), keepdims=True))[0] if len(s) else 0 for s in sets], U64)
-    # An id on several rows with other texts brings those along; each node counts once.
+    # An id on several rows with other texts brings those along; each node counts once in a group.
     right = np.flatnonzero(whole.view(np.int64) == node)
-    right = right[np.unique(node[right], return_index=True)[1]]
-    right = right[np.argsort(component[right], kind="stable")]
+    right = right[np.lexsort((node[right], group[right]))]
+    new = np.ones(len(right), bool)
+    new[1:] = (np.diff(node[right]) != 0) | (np.diff(group[right]) != 0)
+    right = right[new]
     found_node, found_links, found_root = [], [], []
-    for rows in np.split(right, np.flatnonzero(np.diff(component[right])) + 1):
+    for rows in np.split(right, np.flatnonzero(np.diff(group[right])) + 1):
         if len(rows) == 0:
             continue
         size = np.array([len(sets[r]) for r in rows], np.float64)
@@ -140,6 +159,9 @@ def compare_block(table: pa.Table, similarity: float) -> pa.Table:
         linked = both >= similarity * (size[:, None] + size[None, :] - both) - 1e-9
         if across[rows[0]]:
             linked &= block[rows][:, None] != block[rows][None, :]
+        if tree[rows[0]]:
+            for earlier in _prefixes(_signature_matrix(signatures.take(pa.array(rows))), tree[rows[0]], length).T:
+                linked &= earlier[:, None] != earlier[None, :]
         np.fill_diagonal(linked, False)
         found_node.append(node[rows])
         found_links.append(linked @ copies[rows])
@@ -159,6 +181,60 @@ def _smallest_reached(node: np.ndarray, linked: np.ndarray) -> np.ndarray:
         root = new
 
 
+def meetings(forest: DataFrame, length: int) -> DataFrame:
+    """Texts that share a prefix with others: ``node``, ``tree``, ``group`` (the prefix) and its smallest node ``first``."""
+    keyed = forest.select("node", "tree", F.xxhash64("tree", F.substring("signature", 1, length)).alias("group"))
+    shared = keyed.groupBy("group").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    return keyed.join(shared.drop("last"), "group")
+
+
+def shortened_length(forest: DataFrame, texts: DataFrame, similarity: float, recall: float) -> int:
+    """Longest prefix by which the texts' links are found with the wanted recall.
+
+    Starts from pairs that share a whole signature. Each of them stands for as many links of its
+    similarity as it takes to find one of them that way. One more pair that is just similar
+    enough counts for what none of them shows; without any pairs it decides alone.
+    """
+    pairs = meetings(forest, DEPTH).where("node > first").select("node", "first").distinct()
+    other = texts.select(F.col("node").alias("first"), F.col("signatures").alias("others"))
+    alike = arrow_udf(agreement, "double")(F.col("signatures"), F.col("others"))
+    found = pairs.join(texts.select("node", "signatures"), "node").join(other, "first") \
+        .select(alike.alias("alike")).where(F.col("alike") >= similarity)
+    stands_for = 1 / chance_to_meet(F.col("alike"), DEPTH)
+    least = least_length(similarity, recall)
+    lengths = range(DEPTH, least, -1)
+    total, *met = found.agg(F.sum(stands_for), *(
+        F.sum(stands_for * chance_to_meet(F.col("alike"), n)).alias(f"met_{n}") for n in lengths)).first()
+    for n, m in zip(lengths, met, strict=True):
+        if (m or 0) + chance_to_meet(similarity, n) >= recall * ((total or 0) + 1):
+            return n
+    return least
+
+
+def _blocks() -> F.Column:
+    """Number of blocks of bounded size for a group of texts."""
+    return F.greatest(F.ceil(F.sum("size") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_TEXTS)).cast("int")
+
+
+def groups_to_compare(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """The groups in which texts are compared, all with all: ``node``, ``group`` and ``tree``.
+
+    Texts that hang together through others are one group if that moves fewer n-grams than to compare
+    them prefix by prefix. So a few texts move once, while a long chain of texts, each
+    similar to the next alone, costs no more than its prefixes.
+    """
+    edges = met.where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    members = connected_components(edges)
+    together = members.join(texts.select("node", "size"), "node")
+    large = together.groupBy("root").agg(_blocks().alias("blocks"), F.sum("size").alias("ngrams")).where("blocks > 1")
+    apart = met.join(together, "node").join(large.select("root"), "root", "left_semi")
+    moved = apart.groupBy("root", "group").agg(_blocks().alias("blocks"), F.sum("size").alias("ngrams")) \
+        .groupBy("root").agg(F.sum(F.col("blocks") * F.col("ngrams")).alias("moved"))
+    by_prefix = large.join(moved, "root").where(F.col("moved") < F.col("blocks") * F.col("ngrams")).select("root").checkpoint()
+    return members.join(by_prefix, "root", "left_anti").select("node", F.col("root").alias("group"), F.lit(0).alias("tree")) \
+        .union(apart.join(by_prefix, "root", "left_semi").select("node", "group", "tree"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Near-duplicate class and number of links of every row with an id.
 
@@ -169,37 +245,36 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "near-duplicates")
-    length = prefix_length(similarity, recall=recall)
-    sketched = arrow_udf(lambda t: sketch(t, TREES, length), "struct<size:int,node:bigint,keys:array<bigint>>")
+    sketched = arrow_udf(sketch, "struct<size:int,node:bigint,signatures:binary>")
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     stored = _store(docs.select("doc_id", sketched(F.col("text")).alias("s")).select("doc_id", "s.*"), work, "sketches")
     texts = _store(stored.where("size > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("size").alias("size"),
-        F.first("keys").alias("keys")), work, "texts")
-
-    # Texts that share a prefix, each tied to the smallest one there.
-    keyed = texts.select("node", F.explode("keys").alias("key"))
-    met = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    edges = keyed.join(met, "key").where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    members = connected_components(edges.distinct()).withColumnsRenamed({"root": "component"})
-
-    members = members.join(texts.drop("keys"), "node")
-    sizes = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.sum("size") / BLOCK_NGRAMS), F.ceil(F.count("*") / BLOCK_TEXTS)).cast("int").alias("blocks"),
-        F.sum("size").alias("ngrams"))
-    sizes = _store(sizes, work, "sizes")
+        F.first("signatures").alias("signatures")), work, "texts")
+
+    # Sorted by signature, so that equal prefixes of any length are neighbours and combine before they move.
+    trees = texts.select("node", "signatures", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    signature = F.col("signatures").substr(F.col("tree") * DEPTH + 1, F.lit(DEPTH))
+    order = ["tree", "signature", "node"]
+    forest = _store(trees.select("node", "tree", signature.alias("signature")).repartitionByRange(*order)
+                    .sortWithinPartitions(*order), work, "forest")
+    length = shortened_length(forest, texts, similarity, recall)
+    met = _store(meetings(forest, length), work, "meetings")
+
+    members = _store(groups_to_compare(met, texts), work, "groups").join(texts, "node")
+    sizes = _store(members.groupBy("group").agg(_blocks().alias("blocks"), F.sum("size").alias("ngrams")), work, "sizes")
     packs = (sizes.where("blocks = 1").agg(F.sum("ngrams")).first()[0] or 0) // (3 * BLOCK_NGRAMS) + 1
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    units = members.join(sizes.drop("ngrams"), "component").withColumn("own", own) \
+    units = members.join(sizes.drop("ngrams"), "group").withColumn("own", own) \
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .withColumns({"first": F.least("own", "with"), "second": F.greatest("own", "with"),
-                      "pack": F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(packs)))
-                      .otherwise(F.col("component"))}) \
-        .select("doc_id", "node", "component", "copies", "own", "first", "second", "pack",
+                      "pack": F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(packs)))
+                      .otherwise(F.col("group"))}) \
+        .select("doc_id", "node", "group", "tree", "copies", "signatures", "own", "first", "second", "pack",
                 (F.col("blocks") > 1).alias("split"))
     compared = _store(
         units.join(docs, "doc_id").groupBy("split", "pack", "first", "second")
-        .applyInArrow(lambda t: compare_block(t, similarity), "node bigint, links bigint, root bigint"),
+        .applyInArrow(lambda t: compare_block(t, similarity, length), "node bigint, links bigint, root bigint"),
         work, "compared")
 
     linked = compared.groupBy("node").agg(F.sum("links").alias("links"))

@@ -5,6 +5,8 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from martkit.llm import decontamination, near_duplicates, neighbours
 from martkit.llm.components import connected_components
@@ -69,6 +71,42 @@ def test_groups_split_over_several_blocks_lose_no_link(spark, monkeypatch):
     check_near(spark, near_rows())
 
 
+def chain_rows(n=150):
+    """Made-up texts, each similar to the next one alone."""
+    draw = random.Random(8)
+    words = [f"w{draw.randrange(10 ** 9)}" for _ in range(100 + 10 * n)]
+    return [(i, " ".join(words[10 * i:10 * i + 100])) for i in range(n)]
+
+
+def test_long_chains_are_compared_by_prefix(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    docs = chain_rows()
+    check_near(spark, docs)
+    nodes = spark.createDataFrame([(i, t) for i, t in docs], "doc_id bigint, text string").select(
+        arrow_udf(near_duplicates.sketch, "struct<size:int,node:bigint,signatures:binary>")("text").alias("s")).select("s.*")
+    forest = nodes.select("node", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("tree"), "signatures").select(
+        "node", "tree", F.expr("substring(signatures, tree * 12 + 1, 12)").alias("signature"))
+    groups = near_duplicates.groups_to_compare(near_duplicates.meetings(forest, 6), nodes)
+    pairs = groups.groupBy("group").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    assert pairs < 40 * len(docs) < len(docs) ** 2 / 3
+
+
+def test_prefixes_are_shortened_only_as_far_as_the_links_need(spark):
+    draw = random.Random(4)
+    exact = near_duplicates.least_length()
+    assert near_duplicates.chance_to_meet(0.8, exact) >= near_duplicates.RECALL > near_duplicates.chance_to_meet(0.8, exact + 1)
+    lengths = []
+    for edits in (1, 10):
+        base = [text(draw, 400) for _ in range(600)]
+        rows = [(t,) for b in base for t in (b, changed(draw, b, edits))]
+        texts = spark.createDataFrame(rows, "text string").select(
+            arrow_udf(near_duplicates.sketch, "struct<size:int,node:bigint,signatures:binary>")("text").alias("s")).select("s.*")
+        forest = texts.select("node", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("tree"), "signatures").select(
+            "node", "tree", F.expr("substring(signatures, tree * 12 + 1, 12)").alias("signature"))
+        lengths.append(near_duplicates.shortened_length(forest, texts, 0.8, near_duplicates.RECALL))
+    assert lengths[0] > lengths[1] >= exact
+
+
 def test_near_duplicates_in_scripts_without_blanks(spark):
     draw = random.Random(1)
     chinese = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(300))
