@@ -14,12 +14,16 @@ from martkit.llm import bpe, decontamination, language, near_duplicates, pii
 from martkit.session import new_work_dir
 from martkit.sources.tables import read_table
 
+# Documents are dropped as foreign from this probability on; short texts in a known language may come near it.
+SURELY_FOREIGN = 0.95
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: those that are null or have no letter."""
-    model = language.train_language_model(docs.where(~language.held_out(F.col("doc_id"))))
+    """Drop documents in none of the languages that the labelled ones are in, and those that are null or have no letter."""
+    model = language.train_language_model(docs.where(~language.held_out(F.col("doc_id"))), reject=True)
     found = language.identify_column(model)(F.col("text"))
-    return docs.where(found["lang"] != language.UNDETERMINED)
+    unsure = (found["score"] > 0) & (found["score"] < SURELY_FOREIGN)
+    return docs.where((found["lang"] != language.UNDETERMINED) | unsure)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +37,15 @@ def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind, and count characters anew."""
+    """Replace personal data in the texts by its kind, and count characters anew where ``n_chars`` has their number."""
     clean = docs.withColumn("text", pii.redact_column(pii.fit_span_classifier(docs))(F.col("text")))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, in place of its text."""
+    """Token ids of every document, in place of its text; columns ``token_ids`` and ``n_tokens`` are replaced."""
     encode = bpe.encode_column(spark, bpe.read_vocabulary())
     return docs.withColumn("token_ids", encode(F.col("text"))).withColumn("n_tokens", F.size("token_ids")).drop("text")
 

@@ -25,6 +25,13 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 PAD = 32
 _LETTER = regex.compile(r"\p{L}")
+# First and last letter of scripts other than Latin, by code point.
+SCRIPTS = {
+    "Greek": (0x3B1, 0x3C9), "Cyrillic": (0x430, 0x44F), "Armenian": (0x561, 0x586), "Hebrew": (0x5D0, 0x5EA),
+    "Arabic": (0x627, 0x64A), "Devanagari": (0x905, 0x939), "Bengali": (0x995, 0x9B9), "Tamil": (0xB95, 0xBB9),
+    "Thai": (0xE01, 0xE2E), "Georgian": (0x10D0, 0x10F0), "Khmer": (0x1780, 0x17B3), "Hiragana": (0x3041, 0x3096),
+    "Katakana": (0x30A1, 0x30FA), "Han": (0x4E00, 0x9FA5), "Hangul": (0xAC00, 0xD7A3),
+}
 
 
 class LanguageModel:
@@ -148,7 +155,7 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def train_language_model(labelled: DataFrame, per_language: int = 1500, most_languages: int = 200,
-                         window_chars: int = WINDOW) -> LanguageModel:
+                         window_chars: int = WINDOW, reject: bool = False) -> LanguageModel:
     """Fit a model on a bounded sample of rows with columns ``text`` and ``lang``.
 
     About ``per_language`` texts of each language take part (of the ``most_languages``
@@ -156,6 +163,8 @@ def train_language_model(labelled: DataFrame, per_language: int = 1500, most_lan
     column or without text are left out; with no row left the model knows no
     language and calls every text undetermined. Training windows also come in
     capitals and cut short, since whole texts can be like that.
+
+    With ``reject`` the model has one more class, ``und``, for texts in none of the learned languages.
     """
     labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND length(text) > 0")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count()
@@ -165,19 +174,40 @@ def train_language_model(labelled: DataFrame, per_language: int = 1500, most_lan
     place = F.floor(F.rand(11) * F.greatest(F.length("text") - window_chars, F.lit(1))) + 1
     sample = labelled.sampleBy("lang", {k: min(1.0, per_language / n) for k, n in counts.items()}, 5)
     rows = sample.select("lang", F.substring("text", place.cast("int"), F.lit(window_chars)).alias("w")).collect()
-    languages = sorted(counts)
+    rows = [(r["lang"], r["w"]) for r in rows]
+    if reject:
+        rows += [(UNDETERMINED, w) for w in foreign_windows(sorted(w for _, w in rows), per_language)]
+    languages = sorted({*counts, UNDETERMINED} if reject else counts)
     index = {k: i for i, k in enumerate(languages)}
     draw = np.random.default_rng(3)
     windows, target = [], []
-    for r in sorted(rows, key=lambda r: (r["lang"], r["w"])):
-        short = r["w"][: int(draw.integers(8, 80))]
-        for text in (r["w"], r["w"].upper(), short):
+    for lang, window in sorted(rows):
+        short = window[: int(draw.integers(8, 80))]
+        for text in (window, window.upper(), short):
             raw = text.encode()[:WINDOW]
             windows.append(np.frombuffer(raw.ljust(WINDOW, b" "), np.uint8))
-            target.append(index[r["lang"]])
+            target.append(index[lang])
     return LanguageModel(languages).fit(np.array(windows), np.array(target))
 
 
+def foreign_windows(learned: list[str], count: int, seed: int = 13) -> list[str]:
+    """Windows in no learned language: random words in scripts that none of these uses, and learned windows
+    whose characters are shuffled."""
+    draw = np.random.default_rng(seed)
+    seen = np.unique([ord(c) for c in "".join(learned).lower()])
+    unused = [(a, b) for a, b in SCRIPTS.values() if not ((seen >= a) & (seen <= b)).any()]
+    windows = []
+    for n in range(count):
+        if unused and n % 2:
+            first, last = unused[n // 2 % len(unused)]
+            letters = draw.integers(first, last + 1, WINDOW)
+            letters[draw.random(WINDOW) < draw.choice([0.02, 0.15])] = ord(" ")
+        else:
+            letters = draw.permutation([ord(c) for c in learned[draw.integers(len(learned))]])
+        windows.append("".join(map(chr, letters)))
+    return windows
+
+
 def identify_column(model: LanguageModel):
     """A column function from text to a struct of ``lang`` and ``score``."""
     return arrow_udf(lambda t: model.predict(t), "struct<lang:string,score:double>")
