@@ -145,7 +145,7 @@ class BenchmarkIndex:
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """Per text, its benchmark items with the best place of each."""
         out: list[list[dict]] = []
-        for _, piece in pieces(texts, 4 << 20):
+        for _, piece in pieces(texts, 1 << 20):
             words = split_words(piece, unspaced=True)
             best: list[dict[int, dict]] = [{} for _ in range(len(piece))]
             found = np.concatenate([self._candidates(words), self._short_candidates(words)])
