@@ -14,15 +14,18 @@ from martkit.llm import bpe, decontamination, language, near_duplicates, pii
 from martkit.session import new_work_dir
 from martkit.sources.tables import read_table
 
-# Documents are dropped as foreign from this probability on; short texts in a known language may come near it.
+# Documents are dropped as foreign from this probability on. Texts that do not fill one window of the network
+# tell less, so they need more.
 SURELY_FOREIGN = 0.95
+SURELY_FOREIGN_IF_SHORT = 0.99999
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in none of the languages that the labelled ones are in, and those that are null or have no letter."""
     model = language.train_language_model(docs.where(~language.held_out(F.col("doc_id"))), reject=True)
     found = language.identify_column(model)(F.col("text"))
-    unsure = (found["score"] > 0) & (found["score"] < SURELY_FOREIGN)
+    short = F.octet_length("text") < language.WINDOW
+    unsure = (found["score"] > 0) & (found["score"] < F.when(short, SURELY_FOREIGN_IF_SHORT).otherwise(SURELY_FOREIGN))
     return docs.where((found["lang"] != language.UNDETERMINED) | unsure)
 
 
