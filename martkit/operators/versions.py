@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.session import shared_root
-from martkit.snapshots import SnapshotTable
+from martkit.snapshots import SnapshotTable, part_column
 
 
 def newest_per_key(df: DataFrame, key: str, order: str, tiebreak: str | None = None) -> DataFrame:
@@ -40,19 +39,22 @@ def upsert_newest(table: SnapshotTable, load: DataFrame, key: str, order: str, p
     change values without giving them a new time.
 
     ``part_by`` says which part of the table a key belongs to; only the parts
-    that the load touches are read and rewritten. The ranked load is used several
-    times, so it is computed once and kept in the shared checkpoint folder.
+    that the load touches are read and rewritten. Stored and loaded rows move
+    once, to the tasks that write their parts. The load is read twice, so it
+    must not change meanwhile.
     """
-    shared_root(table.spark)
-    newest = newest_per_key(load.select(*table.schema.names), key, order).checkpoint()
+    names = table.schema.names
+    # Up to eight tasks share a part.
+    place = {"_place": part_column(part_by), "_slice": F.pmod(F.xxhash64(key), F.lit(8))}
 
     def merge(current: DataFrame) -> DataFrame:
-        stored = (current.select(key, order).join(newest.select(key), key, "left_semi")
-                  .groupBy(key).agg(F.max(order).alias("_stored")))
-        newer = F.col(order) >= F.col("_stored") if replace_ties else F.col(order) > F.col("_stored")
-        incoming = (newest.join(stored, key, "left")
-                    .filter(F.col("_stored").isNull() | newer)
-                    .select(*current.columns))
-        return current.join(incoming.select(key), key, "left_anti").unionByName(incoming)
-
-    return table.merge_parts(newest, merge, part_by, params=params)
+        both = (current.withColumn("_stored", F.lit(True))
+                .unionByName(load.select(*names).withColumn("_stored", F.lit(False))).withColumns(place))
+        wins_tie = F.col("_stored") != (F.lit(replace_ties) | F.col(order).isNull())
+        # Rows without a key are no versions of one another: stored ones all stay.
+        group = Window.partitionBy("_place", "_slice", key, F.col("_stored") & F.col(key).isNull())
+        ranked = (both.repartition("_place", "_slice")
+                  .withColumn("_rank", F.row_number().over(group.orderBy(F.col(order).desc(), wins_tie.desc()))))
+        return ranked.filter((F.col("_rank") == 1) | (F.col("_stored") & F.col(key).isNull())).select(*names)
+
+    return table.merge_parts(load, merge, part_by, params=params, gathered=True)

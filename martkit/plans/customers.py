@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.versions import id_parts, upsert_newest
+from martkit.session import shared_root
 from martkit.snapshots import SnapshotTable
 
 HIGH_WATER = "high_water_mark"
@@ -30,7 +31,8 @@ def copy_changed_rows(table: SnapshotTable, read_since: Callable[[datetime | Non
         marks = [e.params[HIGH_WATER] for e in table.lineage() if HIGH_WATER in e.params]
         if marks:
             mark = datetime.fromisoformat(marks[-1])
-    changed = read_since(mark)
+    shared_root(table.spark)
+    changed = read_since(mark).checkpoint()  # the source may change while the rows are merged
     if not table.exists():
         table.create(changed.schema)
     newest = changed.agg(F.max(version_col)).first()[0]

@@ -9,6 +9,7 @@ from conftest import duck, rows, same_bag, sql_rows
 from martkit import jobs
 from martkit.plans import mart, sales
 from martkit.plans.customers import account_versions, add_versions
+from martkit.schemas import CUSTOMER_ACCOUNTS, ORDER_LINES
 from martkit.snapshots import SnapshotTable
 from martkit.sources.tables import read_table
 
@@ -61,6 +62,32 @@ def test_a_night_that_stopped_midway_is_repeated_without_loss(spark, sf01, scrat
     assert same_bag(rows(run(2)), report) and [t.current_version() for t in tables()] == versions
 
 
+def test_an_account_version_rewrites_only_the_facts_it_changes(spark, scratch):
+    """Two customers with a line each in three parts of the table; all rows are made up."""
+    def frame(schema, found):
+        names = list(found[0])
+        made = spark.createDataFrame([tuple(r.values()) for r in found], ", ".join(f"{n} string" for n in names))
+        return made.select(*(F.col(f.name).cast(f.dataType) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in schema))
+
+    def account(customer, start, category):
+        return {"customer_id": customer, "valid_from": start, "customer_category": category}
+
+    lines = frame(ORDER_LINES, [
+        {"order_line_id": str(part * 1_000_000 + int(customer)), "customer_id": customer, "quantity": "2", "unit_price": "1.50",
+         "last_edited_when": f"2024-0{part + 1}-10"} for part in range(3) for customer in "12"])
+    tables = [SnapshotTable(spark, f"{scratch}/{n}") for n in ("lines", "history", "facts", "report")]
+    first = frame(CUSTOMER_ACCOUNTS, [account("1", "2023-01-01", "A"), account("2", "2023-01-01", "A")])
+    add_versions(tables[1], first, 0)
+    sales.nightly_sales(*tables, lines, first.filter("false"), 1)
+    late = frame(CUSTOMER_ACCOUNTS, [account("1", "2024-02-01", "B")])
+    report = sales.nightly_sales(*tables, lines, late, 2)
+    assert tables[2].version().rows_added == 2  # the lines of February and March, in two parts
+    want = sales.sales_facts(lines, tables[1].read())
+    assert same_bag(rows(tables[2].read()), rows(want)) and tables[2].version().num_rows == 6
+    assert same_bag(rows(report), rows(sales.monthly_sales(want)))
+
+
 def test_report_corrected_by_changed_facts_equals_a_full_count(spark):
     """Facts move to other months and categories, lose their amount, or come late; all are made up."""
     def facts(*found):

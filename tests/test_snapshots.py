@@ -130,3 +130,19 @@ def test_demo_history_and_detail_jobs(spark, sf01):
     detail = jobs.table_detail(spark, sf01).first()
     assert (detail.name, detail.current_version, detail.num_rows) == ("students", 6, merged)
     assert detail.num_files > 0 and detail.location.endswith("/students")
+
+
+def test_replaced_rows_are_read_once_and_cleared_away_when_they_outnumber_the_rest(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/keyed")
+    frame = lambda *found: spark.createDataFrame(found, "id bigint, v string")
+    table.create(frame((1, "a")).schema)
+    table.replace_rows(frame((1, "a"), (2, "a")), "id", 2)
+    for value in "bcdef":
+        table.replace_rows(frame((2, value), (3, value)), "id", 3)
+        assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, value), (3, value)]
+        assert table.detail().first()["num_rows"] == 3
+        assert sum(table.folders().values()) <= 2 * 3 + 2
+    assert "COMPACT" in [v.operation for v in table.versions()]
+    assert sorted(map(tuple, table.read(2).collect())) == [(1, "a"), (2, "b"), (3, "b")]
+    with pytest.raises(ValueError):
+        table.append(frame((4, "g")))
