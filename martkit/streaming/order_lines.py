@@ -22,7 +22,7 @@ from martkit.operators.versions import upsert_newest
 from martkit.plans.order_lines import EDIT_TIME, LINE_KEY, LINE_PARTS
 from martkit.session import shared_root
 from martkit.snapshots import SnapshotTable
-from martkit.streaming.common import file_stream, once_per_batch, run_available
+from martkit.streaming.common import FILES_PER_BATCH, file_stream, once_per_batch, run_available
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
@@ -76,16 +76,17 @@ def hourly_item_totals(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def watermark_item_totals(spark: SparkSession, source: str, schema: T.StructType,
-                          output: str, checkpoint: str, lateness: str = "1 hour",
-                          every: str | None = None) -> DataFrame | StreamingQuery:
+                          output: str, checkpoint: str, lateness: str = "1 hour", every: str | None = None,
+                          files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame | StreamingQuery:
     """Hourly item totals that close each hour once event time passes it by ``lateness``.
 
     Rows later than that are dropped, so the state store only holds the hours
     still open. Closed hours are appended to a Parquet folder by the
-    exactly-once file sink.
+    exactly-once file sink. Lateness is judged against earlier micro-batches:
+    ``files_per_batch`` None takes all waiting files in one, whatever their order.
     """
     # Watermarks need instants; edit times are wall-clock, read as UTC.
-    totals = (file_stream(spark, source, schema)
+    totals = (file_stream(spark, source, schema, files_per_batch)
               .withColumn("_event", wall_clock_as_utc(F.col(EDIT_TIME)))
               .withWatermark("_event", lateness)
               .groupBy(F.window("_event", "1 hour"), "stock_item_id")
